@@ -1,0 +1,6 @@
+SELECT row_number() OVER (
+    ORDER BY file_month, year, month, payment_type_id, hour, pu_location_id, do_location_id, pickup_datetime,
+        vendor_id, dropoff_datetime, passenger_count NULLS FIRST, trip_distance, ratecode_id, fare_amount
+) AS trip_id, file_month, pickup_datetime, dropoff_datetime,
+    pu_location_id::INT AS pu_location_id, do_location_id::INT AS do_location_id, fare_amount::DOUBLE AS fare_amount
+FROM facts
