@@ -43,9 +43,17 @@ def in_years(time: str, years: Years) -> str:
 
 
 def minutes_between(start: str, end: str) -> str:
-    """Signed, fractional minutes on the wall clock."""
-    seconds = f"CAST(try_cast({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE)"
-    return f"(rint({seconds} * 1000000) / 60000000)"
+    """Signed, fractional minutes on the wall clock. Only fractions of a second take the slow way over a decimal."""
+    span = f"({end} - {start})"
+    seconds = f"CAST({span} AS BIGINT)"
+    microseconds = f"rint(CAST(try_cast({span} AS DECIMAL(18, 6)) AS DOUBLE) * 1000000)"
+    return f"IF(CAST({seconds} AS INTERVAL SECOND) = {span}, {seconds} / 60, {microseconds} / 60000000)"
+
+
+def lasts_between(start: str, end: str, minutes: tuple[float, float]) -> str:
+    """Whether the time from ``start`` to ``end`` lies in the inclusive range of minutes."""
+    shortest, longest = (f"INTERVAL '{limit * 60:.6f}' SECOND" for limit in minutes)
+    return f"({end} - {start} BETWEEN {shortest} AND {longest})"
 
 
 def months_of(years: Years) -> list[str]:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.literals import is_in
 from tripmart.functions.numeric import Bounds, percent, present, within
-from tripmart.functions.times import Years, in_years
-from tripmart.operators.derived import DERIVED_COLUMNS, derive
-from tripmart.schemas import CLEAN_TRIP_TYPES, PICKUP
+from tripmart.functions.times import Years, in_years, lasts_between
+from tripmart.operators.derived import derive
+from tripmart.schemas import CLEAN_TRIP_TYPES, DROPOFF, PICKUP
 from tripmart.sources.layouts import nan_to_null
 
 
@@ -34,7 +34,7 @@ class TripRules:
             "fare": within("fare_amount", self.fare),
             "passengers": f"passenger_count > 0 AND {present('passenger_count')}",
             "distance": within("trip_distance", self.distance),
-            "duration": within(DERIVED_COLUMNS["duration_min"], self.duration),
+            "duration": lasts_between(PICKUP, DROPOFF, self.duration),
             "year": in_years(PICKUP, self.years),
             "required": all_of([present("tip_amount"), present("ratecodeid"), *codes]),
         }

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 def look_up(rows: DataFrame, key: str, catalogue: DataFrame, how: str = "left", **labels: str) -> DataFrame:
     """Match ``key`` with the catalogue's first column and add its ``labels``, given as new name = column."""
-    entries = catalogue.selectExpr(f"{catalogue.columns[0]} AS _id", *(f"{old} AS {new}" for new, old in labels.items()))
+    renamed = (f"{column} AS {name}" for name, column in labels.items())
+    entries = catalogue.selectExpr(f"{catalogue.columns[0]} AS _id", *renamed)
     return rows.join(entries, F.expr(f"{key} = _id"), how).drop("_id")
 
 

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from tripmart.functions.literals import literal, quoted
 from tripmart.functions.numeric import percent, round_half_even
 from tripmart.functions.times import label_year
-from tripmart.operators.quantiles import QUARTILES, describe
+from tripmart.operators.quantiles import QUARTILES, describe, value_counts
 from tripmart.schemas import NUMERIC_COLUMNS, PICKUP, PRICE_COLUMNS, TRIP_COLUMNS
+from tripmart.workspace import materialize
 
 # An estimated percentile is off by at most 1 / RANK_ACCURACY in rank.
 RANK_ACCURACY = 1000
 # 2 ** 14 registers give distinct counts a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
 
+_NULL_PCT = round_half_even(percent("null_count", "row_count"), 2)
 _STATISTICS = ("mean", "std", "min", *QUARTILES, "max")
 PRICE_STATISTICS_TYPE = f"map<string, struct<count: bigint, {', '.join(f'{name}: double' for name in _STATISTICS)}>>"
 
@@ -51,28 +53,39 @@ def null_rates(trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataF
         "row_count",
         f"{len(columns)} AS column_count",
         "null_count",
-        f"{round_half_even(percent('null_count', 'row_count'), 2)} AS null_pct",
+        f"{_NULL_PCT} AS null_pct",
     )
 
 
 def price_statistics(trips: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each price column of each file."""
-    prices = trips.unpivot("file_month", list(columns), "column_name", "value")
-    return describe(prices, ["file_month", "column_name"]).drop("sum")
+    return describe(value_counts(trips, columns, ["file_month"]), ["file_month", "column_name"]).drop("sum")
 
 
 def file_profiles(trips: DataFrame) -> DataFrame:
-    """``null_rates`` and ``price_statistics`` (to 4 places) as one row per file, with maps by column name."""
+    """``null_rates`` and ``price_statistics`` (to 4 places) as one row per file, with maps by column name.
 
-    def by_column(value: str, name: str):
-        return F.expr(f"map_from_entries(array_sort(collect_list(struct(column_name, {value})))) AS {name}")
-
-    nulls = null_rates(trips).groupBy("file_month", "row_count")
+    One scan serves both: which columns of a row are null is counted as one more value, with a bit per column.
+    """
+    pattern = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(TRIP_COLUMNS))
+    marked = trips.selectExpr("*", f"double({pattern}) AS null_pattern")
+    counts = materialize(value_counts(marked, [*PRICE_COLUMNS, "null_pattern"], ["file_month"]))
+
+    nulls = ", ".join(f"'{name}', sum(getbit(int(value), {bit}) * count)" for bit, name in enumerate(TRIP_COLUMNS))
+    shapes = (
+        counts.where("column_name = 'null_pattern'")
+        .groupBy("file_month")
+        .agg(F.expr("sum(count) AS row_count"), F.expr(f"map({nulls}) AS null_counts"))
+        .selectExpr("*", f"transform_values(null_counts, (name, null_count) -> {_NULL_PCT}) AS null_pcts")
+    )
     rounded = ", ".join(f"{round_half_even(name, 4)} AS {name}" for name in _STATISTICS)
-    statistics = by_column(f"struct(value_count AS count, {rounded})", "price_statistics")
-    return nulls.agg(by_column("null_count", "null_counts"), by_column("null_pct", "null_pcts")).join(
-        price_statistics(trips).groupBy("file_month").agg(statistics), "file_month"
+    entries = f"array_sort(collect_list(struct(column_name, struct(value_count AS count, {rounded}))))"
+    statistics = (
+        describe(counts.where("column_name <> 'null_pattern'"), ["file_month", "column_name"])
+        .groupBy("file_month")
+        .agg(F.expr(f"map_from_entries({entries}) AS price_statistics"))
     )
+    return shapes.join(statistics, "file_month")
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
@@ -86,11 +99,10 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> Da
         by_type[types[name]].append(name)
 
     def profile(kind: str, names: list[str]) -> DataFrame:
-        counts = rows.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
         is_number = kind.startswith(("tinyint", "smallint", "int", "bigint", "float", "double", "decimal"))
         number = "double(value)" if is_number else "double(NULL)"
         valid = "sum(IF(value IS NULL, 0, count))"
-        return counts.groupBy("column_name").agg(
+        return value_counts(rows, names).groupBy("column_name").agg(
             F.expr(f"{valid} AS valid_count"),
             F.expr("sum(IF(value IS NULL, count, 0)) AS missing_count"),
             F.expr("count(value) AS distinct_count"),
@@ -110,8 +122,7 @@ def value_distribution(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS
     task sorts all values of a column.
     """
     doubles = rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
-    counts = doubles.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value")
-    counts = counts.agg(F.expr("count(*) AS row_count"))
+    counts = value_counts(doubles, columns).withColumnRenamed("count", "row_count")
     ranks = counts.groupBy("column_name", "row_count").count().selectExpr(
         "column_name",
         "row_count",

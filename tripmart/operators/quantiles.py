@@ -11,19 +11,31 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.literals import lookup, quoted
+
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # Rises with the value. Bands are about 1.6% wide, so all doubles together fill fewer than 100,000.
 _BAND = "coalesce(floor(signum(value) * log1p(abs(value)) * 64), 0)"
 
 
-def describe(values: DataFrame, by: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """Per group, describe the column ``value``: value_count, sum, mean, std, min, the named percentiles and max.
+def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of each ``value``, null included, per group and ``column_name``. The columns must share a type."""
+    # Positions hash faster than names. Fresh aliases let Spark see that two uses of the result share one scan.
+    values = [F.expr(quoted(name)).alias(str(position)) for position, name in enumerate(columns)]
+    cells = rows.unpivot([F.expr(f"{key} AS {key}") for key in by], values, "position", "value")
+    name = lookup("int(position)", dict(enumerate(columns)))
+    counts = cells.groupBy(*by, "position", "value").count()
+    return counts.selectExpr(*by, f"nvl({name}, '') AS column_name", "value", "count")
+
+
+def describe(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Per group, from its ``count`` of each ``value``: value_count, sum, mean, std, min, the percentiles and max.
 
     Nulls are skipped, and a group that has only nulls keeps its row. A percentile is interpolated linearly at
     position level * (n - 1); for whole or decimal values the result is an exact decimal.
     """
-    ranked = _rank(values.groupBy(*by, "value").count(), by)
+    ranked = _rank(counts, by)
     positions = {name: f"({Decimal(str(level)):f} * (total - 1))" for name, level in levels.items()}
     neighbours = (
         F.expr(f"min(value) FILTER (WHERE up_to > {side}({position})) AS {name}_{side}")

@@ -25,6 +25,7 @@ SEED = 42
 DRAW_KEY = "draw_key"
 
 _KEY_RANGE = 2**62
+_MAX_RANKED_IN_ONE_TASK = 20_000
 _COPIES_PER_BLOCK = 50_000
 _COPIES_TESTED_ONE_BY_ONE = 64
 _SHORTLIST_BELOW_SHARE = 0.1
@@ -112,10 +113,7 @@ def extend_samples(
     """
     ceiling = _key_ceiling(dict.fromkeys(populations, size), populations, draw)
     candidates = _key_by_identity(arriving, draw).where(f"{DRAW_KEY} <= {ceiling}").selectExpr(*samples.columns)
-    # Neither side has much more than `size` rows per file, which bounds this window.
-    by_key = Window.partitionBy("file_month").orderBy(DRAW_KEY)
-    ranks = {"_rank": F.dense_rank().over(by_key), "_is_first": F.rank().over(by_key) == F.row_number().over(by_key)}
-    return samples.union(candidates).withColumns(ranks).where(f"_is_first AND _rank <= {size}").drop(*ranks)
+    return _first_by_key(samples.union(candidates), str(size), draw)
 
 
 def _sample(rows: DataFrame, size_for: Callable[[int], int], draw: Draw) -> Sample:
@@ -124,17 +122,32 @@ def _sample(rows: DataFrame, size_for: Callable[[int], int], draw: Draw) -> Samp
     if sizes == populations:
         return Sample(rows, sizes, populations)
 
+    ceiling = _key_ceiling(sizes, populations, draw)
     if draw.identity:
         keyed = _key_by_identity(rows, draw)
+    elif sum(sizes.values()) < _SHORTLIST_BELOW_SHARE * sum(populations.values()):
+        keyed = _key_by_content(_shortlist(rows, ceiling, draw), draw)
     else:
-        ceiling = _key_ceiling(sizes, populations, draw)
-        if sum(sizes.values()) < _SHORTLIST_BELOW_SHARE * sum(populations.values()):
-            rows = _shortlist(rows, ceiling, draw)
-        keyed = materialize(_key_by_content(rows, draw).where(f"{DRAW_KEY} <= {ceiling}"))
-    drawn = keyed.where(_among_smallest(keyed, sizes, populations, draw))
+        keyed = _key_by_content(rows, draw)
+    candidates = keyed.where(f"{DRAW_KEY} <= {ceiling}")
+
+    if draw.per_file and max(sizes.values()) <= _MAX_RANKED_IN_ONE_TASK:
+        drawn = _first_by_key(candidates, lookup(draw.stratum, sizes), draw)
+    else:
+        candidates = materialize(candidates)
+        drawn = candidates.where(_among_smallest(candidates, sizes, populations, draw))
     return Sample(drawn.selectExpr(*map(quoted, rows.columns)), sizes, populations)
 
 
+def _first_by_key(candidates: DataFrame, size: str, draw: Draw) -> DataFrame:
+    """Rank candidates directly, of which a stratum has few more than ``size``. A repeated key counts once."""
+    by_key = f"OVER (PARTITION BY {draw.stratum} ORDER BY {DRAW_KEY})"
+    ranked = candidates.selectExpr(
+        "*", f"dense_rank() {by_key} AS _rank", f"rank() {by_key} = row_number() {by_key} AS _new"
+    )
+    return ranked.where(f"_new AND _rank <= {size}").drop("_rank", "_new")
+
+
 def _key_band(size: int, population: int) -> tuple[int, int]:
     """Bounds that the size-th smallest key misses with a chance below 1e-20: ten deviations either way."""
     margin = 10 * math.isqrt(size) + 60

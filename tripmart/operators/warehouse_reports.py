@@ -112,7 +112,7 @@ def tip_percentiles_top_zones(
     best = ranking.orderBy(F.desc("fare_sum"), "pu_location_id").limit(limit).select("pu_location_id")
     named = look_up(best, "pu_location_id", zones, "inner", zone="zone")
     tips = facts.join(F.broadcast(named), "pu_location_id").selectExpr("zone", f"{hundredths('tip_amount')} AS value")
-    report = describe(tips, ["zone"], TIP_PERCENTILES).selectExpr(
+    report = describe(tips.groupBy("zone", "value").count(), ["zone"], TIP_PERCENTILES).selectExpr(
         "zone",
         *(f"{from_hundredths(name)} AS {name}" for name in TIP_PERCENTILES),
         f"{rounded_quotient('sum', 'value_count')} AS avg_tip",

@@ -38,7 +38,8 @@ class Warehouse:
 
         Keys are checked before anything is replaced: if one does not hold, the previous tables stay as they are.
         """
-        facts = assign_trip_ids(conform_facts(clean, self._rules))
+        # Sorting reads its input twice, and the clean trips usually come from CSV, which is slow to parse.
+        facts = assign_trip_ids(materialize(conform_facts(clean, self._rules)))
         integrity = star_schema_integrity(facts.rows, dimensions)
         broken = integrity.where("distinct_keys < row_count OR orphan_rows > 0").drop("revenue").collect()
         if broken:
@@ -74,7 +75,7 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Name the five tables and the labelled facts for ``spark.sql`` in this session."""
-        facts, dimensions = self.fact_table.read(), self.dimensions()
+        facts, dimensions = self.facts(), self.dimensions()
         for name, rows in {FACT_TABLE: facts, **dimensions}.items():
             rows.createOrReplaceTempView(name)
         publish_labelled_view(facts, dimensions)

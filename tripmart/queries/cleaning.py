@@ -24,14 +24,15 @@ def clean_trips_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uncleaned trip with its calendar parts, duration, ratios and distance band."""
-    added = ("hour", "dayofweek", "day_name", "month_year", "duration_min", "tip_pct", "price_per_mile", "distance_band")
-    trips = derive(read_trips(spark, data_dir), *added)
-    return trips.selectExpr(PICKUP, "trip_distance", "fare_amount", "tip_amount", *added)
+    calendar = ("hour", "dayofweek", "day_name", "month_year")
+    measures = ("duration_min", "tip_pct", "price_per_mile", "distance_band")
+    trips = derive(read_trips(spark, data_dir))
+    return trips.selectExpr(PICKUP, "trip_distance", "fare_amount", "tip_amount", *calendar, *measures)
 
 
 def enrich_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uncleaned trip with the names of both its zones and of its payment type."""
-    trips = read_trips(spark, data_dir).selectExpr(PICKUP, "pulocationid", "dolocationid", "payment_type", "fare_amount")
+    trips = read_trips(spark, data_dir).select(PICKUP, "pulocationid", "dolocationid", "payment_type", "fare_amount")
     return label_trips(trips, read_zones(spark, data_dir), read_codes(spark, data_dir, "payment_codes"))
 
 

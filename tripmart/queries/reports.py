@@ -96,7 +96,8 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No table is loaded here, so ``trip_id`` is the fact's place in the scan: unique, but with gaps.
     """
-    return outliers.top_fare_outliers(facts_of(spark, data_dir).withColumn("trip_id", F.monotonically_increasing_id() + 1))
+    facts = facts_of(spark, data_dir).withColumn("trip_id", F.monotonically_increasing_id() + 1)
+    return outliers.top_fare_outliers(facts)
 
 
 def iterative_fare_trimming(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,5 +20,5 @@ SELECT origin, file_month,
     (isodow(tpep_pickup_datetime) - 1)::SMALLINT AS day_of_week,
     month(tpep_pickup_datetime)::SMALLINT AS month,
     year(tpep_pickup_datetime)::SMALLINT AS year
-FROM judged_trips
+FROM checked_trips
 WHERE len(cleaning_faults) + len(key_faults) = 0

@@ -1 +1 @@
-SELECT *, list_concat(cleaning_faults, key_faults) AS faults FROM judged_trips WHERE origin = 'raw_trips'
+SELECT *, list_concat(cleaning_faults, key_faults) AS faults FROM checked_trips WHERE origin = 'raw_trips'

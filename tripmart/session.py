@@ -1,10 +1,16 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM only interprets methods above 8,000 bytes, and a stage that converts every column of a trip generates one.
+# With this limit Spark compiles such a stage operator by operator, which runs several times faster.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **WIDE_ROWS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,3 +27,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tripmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the actions started in a block, and leave the session as it was."""
+    before = {key: spark.conf.get(key) for key in settings}
+    changed = [key for key in settings if before[key] != settings[key]]
+    for key in changed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.set(key, before[key])

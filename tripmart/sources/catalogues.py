@@ -66,8 +66,7 @@ def read_codes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of codes and labels from the input folder, or the standard one if the folder has none."""
     if has_table(spark, data_dir, table):
         return read_table(spark, data_dir, table)
-    types = TABLE_TYPES[table]
-    return small_table(spark, (dict(zip(types, entry)) for entry in enumerate(STANDARD_LABELS[table], 1)), types)
+    return small_table(spark, enumerate(STANDARD_LABELS[table], 1), TABLE_TYPES[table])
 
 
 def read_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.literals import literal
 from tripmart.functions.text import DECIMAL, INTEGER, csv_fields, matches, parse_value
 from tripmart.schemas import ABSENT_COLUMN_DEFAULTS, TRIP_TYPES
-from tripmart.workspace import broadcast_if_small
+from tripmart.workspace import broadcast_if_small, materialize
 
 EXTRACT_TYPES = {**TRIP_TYPES, "year": "int", "month": "int"}
 MAX_BROADCAST_FILES = 200_000
@@ -64,7 +64,7 @@ def parse_extracts(lines: DataFrame, types: Mapping[str, str] = EXTRACT_TYPES) -
 
 def detect_types(lines: DataFrame) -> DataFrame:
     """Count the kinds of value under each header name, and give the narrowest type that holds them all."""
-    headers = _headers(lines)
+    headers = materialize(_headers(lines).selectExpr("*", "xxhash64(names) AS layout"))
     kind = f"""CASE
         WHEN field = '' THEN 'empty'
         WHEN {matches("field", INTEGER)} THEN 'integer'
@@ -73,16 +73,17 @@ def detect_types(lines: DataFrame) -> DataFrame:
         ELSE 'text'
     END"""
     counts = (
-        _split(lines, headers.select("file_name", "width"))
+        _split(lines, headers.select("file_name", "width", "layout"))
         .where("reason IS NULL")
-        .selectExpr("file_name", "posexplode(fields) AS (position, field)")
-        .groupBy("file_name", "position", F.expr(kind).alias("kind"))
+        .selectExpr("layout", "posexplode(fields) AS (position, field)")
+        .groupBy("layout", "position", F.expr(kind).alias("kind"))
         .count()
     )
-    columns = headers.selectExpr("file_name", "posexplode(names) AS (position, column_name)")
+    layouts = headers.select("layout", "names").distinct()
+    columns = layouts.selectExpr("layout", "posexplode(names) AS (position, column_name)")
     kinds = ("empty", "integer", "decimal", "timestamp", "text")
     totals = (
-        columns.join(counts, ["file_name", "position"], "left")
+        columns.join(counts, ["layout", "position"], "left")
         .groupBy("column_name")
         .agg(*(F.expr(f"sum(IF(kind = '{name}', count, 0)) AS {name}_values") for name in kinds))
     )

@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.errors import ReconciliationError
+from tripmart.schemas import ddl
 from tripmart.workspace import runs_in_one_process
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.tripmart.jdbc."
-IN_PROCESS_URL = "jdbc:derby:memory:tripmart;create=true"
 
 _LOAD_ATTEMPTS = 3
 
@@ -27,31 +28,14 @@ class Database:
     connections: int = 8
     batch_rows: int = 10_000
 
-    @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """Connect as the settings ``spark.tripmart.jdbc.<option>`` say.
-
-        Without a ``url`` this is an in-memory Derby. It needs no server, but only a local session can use it,
-        since no other process sees it.
-        """
-        settings = spark.conf.getAll
-        options = {key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)}
-        if "url" not in options:
-            if not runs_in_one_process(spark):
-                raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
-            spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-        connections = int(options.pop("connections", cls.connections))
-        return cls(spark, options.pop("url", IN_PROCESS_URL), options, connections)
-
     def replace_table(self, name: str, rows: DataFrame, row_count: int) -> None:
         """Drop the table, create it with the types of ``rows``, insert them in batches and count what arrived.
 
         Each task is one transaction, so a lost executor normally leaves nothing behind. If it is lost just after
         its commit, the retry doubles its rows; the count shows that, and the table is loaded afresh.
         """
-        writer = rows.write.format("jdbc").mode("overwrite").options(**self._options())
         for _ in range(_LOAD_ATTEMPTS):
-            writer.save(dbtable=name, batchsize=self.batch_rows, numPartitions=self.connections)
+            self._write(name, rows)
             stored = self.count(name)
             if stored == row_count:
                 return
@@ -60,19 +44,52 @@ class Database:
 
     def count(self, name: str) -> int:
         """The rows in a table, counted by the database."""
-        return int(self._read(query=f"SELECT count(*) AS row_count FROM {name}").first()[0])
+        return int(self.read(f"(SELECT count(*) AS row_count FROM {name}) counted").first()[0])
 
-    def read(self, name: str) -> DataFrame:
-        """Read a small table over one connection."""
-        return self._read(dbtable=name)
+    def read(self, name: str, **options) -> DataFrame:
+        """Read a table, over one connection unless the options say otherwise."""
+        reader = self.spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True, **self.options)
+        return reader.load(dbtable=name, fetchsize=self.batch_rows, **options)
 
     def read_in_ranges(self, name: str, key: str, low: int, high: int) -> DataFrame:
-        """Read a whole table over several connections, dividing the span of an integer key among them."""
+        """Read a whole table over all connections, dividing the span of an integer key among them."""
         bounds = {"lowerBound": low, "upperBound": max(low, high) + 1}
-        return self._read(dbtable=name, partitionColumn=key, numPartitions=self.connections, **bounds)
-
-    def _read(self, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").load(fetchsize=self.batch_rows, **self._options(), **options)
-
-    def _options(self) -> dict[str, str]:
-        return {"url": self.url, "preferTimestampNTZ": "true", **self.options}
+        return self.read(name, partitionColumn=key, numPartitions=self.connections, **bounds)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        # Text and times take the type that Spark's dialect for the database names for them.
+        declared = {column: kind for column, kind in rows.dtypes if kind not in ("string", "timestamp_ntz")}
+        if self._would_shift_times():
+            times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+            rows = rows.withColumns({column: F.col(column).cast("string") for column in times})
+            declared |= dict.fromkeys(times, "varchar(26)")
+        writer = rows.write.format("jdbc").mode("overwrite").options(url=self.url, dbtable=name, **self.options)
+        if declared:
+            writer = writer.option("createTableColumnTypes", ddl(declared))
+        writer.save(batchsize=self.batch_rows, numPartitions=self.connections)
+
+    def _would_shift_times(self) -> bool:
+        """Derby passes every timestamp through the JVM's time zone. Unless that is UTC, times are kept as ISO text."""
+        zones = self.spark._jvm.java.util.TimeZone
+        return self.url.startswith("jdbc:derby:") and not zones.getDefault().hasSameRules(zones.getTimeZone("UTC"))
+
+
+def session_database(spark: SparkSession) -> Database:
+    """The database that the settings ``spark.tripmart.jdbc.<option>`` describe.
+
+    Without a ``url`` this is an in-memory Derby. It needs no server, but only a local session can use it, since no
+    other process sees it.
+    """
+    settings = spark.conf.getAll
+    options = {key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)}
+    connections = int(options.pop("connections", Database.connections))
+    url = options.pop("url", None) or _in_process_url(spark)
+    return Database(spark, url, options, connections)
+
+
+def _in_process_url(spark: SparkSession) -> str:
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return "jdbc:derby:memory:tripmart;create=true"

@@ -3,15 +3,18 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import ddl
+from tripmart.session import WIDE_ROWS, using
 from tripmart.sources import folders
 from tripmart.workspace import for_each
 
 _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-CSV_WRITE_OPTIONS = {
+# Options for ``write`` under which ``read_csv`` restores every value exactly.
+AS_CSV = {
+    "format": "csv",
     **_CSV_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
@@ -20,18 +23,30 @@ CSV_WRITE_OPTIONS = {
     "maxRecordsPerFile": 500_000,
 }
 # Naming a marker that never occurs lets a quoted empty text stay apart from a missing one.
-CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
+_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
 
 
-def small_table(spark: SparkSession, records: Iterable[Mapping], types: Mapping[str, str]) -> DataFrame:
-    """A table from a few JSON-like records, built in the JVM without starting Python workers."""
-    parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{ddl(types)}>>")
+def small_table(spark: SparkSession, records: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
+    """A table from a few tuples of plain values, built without starting Python workers. Values left out are null."""
+    document = json.dumps([dict(zip(types, record)) for record in records])
+    parsed = F.from_json(F.lit(document), f"array<struct<{ddl(types)}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def write(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> None:
+    """Write a table, as Parquet unless the options name another ``format``, in place of any at the path."""
+    with using(rows.sparkSession, WIDE_ROWS):
+        rows.write.save(path, mode="overwrite", partitionBy=list(partition_by), **{"format": "parquet", **options})
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], **options) -> None:
+    """Replace the partitions that occur in ``rows`` and leave all others alone."""
+    write(rows, path, partition_by, partitionOverwriteMode="dynamic", **options)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return the stored rows, with any partition columns last."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    write(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -40,11 +55,6 @@ def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str)
     return dict(zip(tables, for_each(spark, tables, lambda name: store(tables[name], f"{folder}/{name}"))))
 
 
-def replacing_partitions(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """A writer that replaces the partitions occurring in ``rows`` and leaves all others alone."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-
-
 def read_or_empty(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """A Parquet table that a job keeps between runs; empty before the first one."""
     if not folders.exists(spark, path):
@@ -52,17 +62,12 @@ def read_or_empty(spark: SparkSession, path: str, types: Mapping[str, str]) -> D
     return spark.read.schema(ddl(types)).parquet(path).selectExpr(*types)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV files with a header, from which ``read_csv`` restores every value exactly."""
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-
-
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read CSV files that a job wrote. A value that does not fit its declared type is an error."""
-    return spark.read.schema(ddl(types)).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(ddl(types)).options(**_CSV_READ_OPTIONS).csv(path)
 
 
 def store_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV files and return the stored rows."""
-    write_csv(rows, path)
+    write(rows, path, **AS_CSV)
     return read_csv(rows.sparkSession, path, dict(rows.dtypes))

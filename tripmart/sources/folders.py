@@ -63,3 +63,8 @@ def count_files(spark: SparkSession, path: str) -> int:
     """The number of files at or below an existing path."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getFileCount()
+
+
+def encoded_name(spark: SparkSession, path: str) -> str:
+    """The last part of a path as it reads in a scan's ``_metadata``, where a space is ``%20``."""
+    return _locate(spark, path)[1].toUri().getRawPath().rpartition("/")[2]

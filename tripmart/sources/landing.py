@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.literals import is_in
+from tripmart.functions.literals import is_in, lookup
 from tripmart.functions.times import Years, label_year
 from tripmart.schemas import RAW_TRIP_TYPES, TRIP_COLUMNS
 from tripmart.sources import folders
-from tripmart.sources.files import small_table
+from tripmart.sources.files import small_table, write
 from tripmart.sources.layouts import conform, nan_to_null
 from tripmart.workspace import for_each
 
@@ -25,10 +25,11 @@ READ_ERRORS = (PySparkException, Py4JJavaError)
 LANDED_TRIP_TYPES = {**RAW_TRIP_TYPES, "source_year": "int", "source_file": "string", "source_row": "bigint"}
 
 # Trips have no key, but their place in a delivered file tells even identical ones apart.
-ROW_IDENTITY = ("source_file", "source_row")
+ROW_IDENTITY = ("file_month", "source_file", "source_row")
 
 _YEAR_FOLDER = r"(?:source_year=)?([0-9]{4})"
 _MONTH_IN_NAME = r"([0-9]{4}-(?:0[1-9]|1[0-2]))"
+_PARENT_NAME = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
 
 
 class Landing(Protocol):
@@ -48,7 +49,7 @@ class Landing(Protocol):
 
 
 def with_row_identity(scan: DataFrame, file: str = "_metadata.file_path") -> DataFrame:
-    """Add the ``ROW_IDENTITY`` columns to a batch or streaming Parquet scan."""
+    """Add ``source_file`` and ``source_row`` to a batch or streaming Parquet scan."""
     return scan.selectExpr("*", f"{file} AS source_file", "_metadata.row_index AS source_row")
 
 
@@ -73,12 +74,13 @@ class LandingFolder:
         return self.read(self._paths)
 
     def read(self, months: Collection[str]) -> DataFrame:
-        """One scan per distinct layout, with each row's month and year taken from its file's location."""
-        paths = [path for month in months for path in self._paths[month]]
-        alike = defaultdict(list)
-        for path, layout in zip(paths, for_each(self._spark, paths, self._layout)):
-            alike[layout, folders.is_folder(self._spark, path)].append(path)
-        scans = [self._scan(group, layout, in_parts) for (layout, in_parts), group in alike.items()]
+        """One scan per year and layout, with each row's month and year taken from its file's location."""
+        month_at = {path: month for month in months for path in self._paths[month]}
+        alike = defaultdict(dict)
+        for path, layout in zip(month_at, for_each(self._spark, month_at, self._layout)):
+            year = int(path.rpartition("/")[0][-4:])
+            alike[year, layout, folders.is_folder(self._spark, path)][path] = month_at[path]
+        scans = [self._scan(files, *kind) for kind, files in alike.items()]
         return nan_to_null(reduce(DataFrame.union, scans or [small_table(self._spark, [], LANDED_TRIP_TYPES)]))
 
     def column_count(self, month: str) -> int:
@@ -95,14 +97,12 @@ class LandingFolder:
             self._layouts[path] = self._spark.read.parquet(path).schema
         return self._layouts[path]
 
-    def _scan(self, paths: Iterable[str], layout: StructType, in_parts: bool) -> DataFrame:
-        below_root = f"substring_index(_metadata.file_path, '/', {-3 if in_parts else -2})"
-        source = {
-            "file_month": F.regexp_extract(F.expr(below_root), _MONTH_IN_NAME, 1),
-            "source_year": F.expr(f"right(substring_index({below_root}, '/', 1), 4)"),
-        }
-        scan = self._spark.read.schema(layout).parquet(*paths)
-        return conform(with_row_identity(scan.withColumns(source), below_root), LANDED_TRIP_TYPES)
+    def _scan(self, month_at: Mapping[str, str], year: int, layout: StructType, in_parts: bool) -> DataFrame:
+        month_by_name = {folders.encoded_name(self._spark, path): month for path, month in month_at.items()}
+        month = lookup(_PARENT_NAME if in_parts else "_metadata.file_name", month_by_name)
+        scan = self._spark.read.schema(layout).parquet(*month_at)
+        located = scan.withColumns({"file_month": F.expr(month), "source_year": F.lit(year)})
+        return conform(with_row_identity(located, "_metadata.file_name"), LANDED_TRIP_TYPES)
 
     def _read_error(self, month: str, read_rows: bool) -> str | None:
         try:
@@ -139,9 +139,8 @@ class LandedTable:
 
 
 def write_monthly_files(trips: DataFrame, folder: str) -> None:
-    """Lay trips out in year and month folders for ``LandingFolder``. A large month is split into parts."""
-    dated = trips.withColumn("source_year", F.substring("file_month", 1, 4)).hint("rebalance", "file_month")
-    dated.write.parquet(folder, mode="overwrite", partitionBy=["source_year", "file_month"])
+    """Lay trips out in year and month folders for ``LandingFolder``. Each task writes its own parts, unshuffled."""
+    write(trips.withColumn("source_year", F.substring("file_month", 1, 4)), folder, ["source_year", "file_month"])
 
 
 def _list_monthly_files(spark: SparkSession, folder: str, years: Years | None) -> dict[str, list[str]]:

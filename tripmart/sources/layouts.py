@@ -20,9 +20,8 @@ def conform(
     nulls in a column that exists are never filled.
     """
     found = {name.lower(): quoted(name) for name in rows.columns}
-    return rows.selectExpr(
-        *(f"try_cast({found.get(name, literal(defaults.get(name)))} AS {kind}) AS {name}" for name, kind in types.items())
-    )
+    sources = {name: found.get(name, literal(defaults.get(name))) for name in types}
+    return rows.selectExpr(*(f"try_cast({sources[name]} AS {kind}) AS {name}" for name, kind in types.items()))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.functions.times import label_month, label_year
 from tripmart.operators.cleaning import DEFAULT_RULES, TripRules
 from tripmart.operators.facts import as_stored, build_facts
 from tripmart.operators.outliers import FareBaseline, flag_fare_outliers
 from tripmart.schemas import FACT_TYPES
 from tripmart.sources.files import read_or_empty
-from tripmart.streaming.sinks import appending_to, start
+from tripmart.streaming.sinks import append_stream
 
 _STREAMED_FACT_TYPES = {"file_month": "string", **FACT_TYPES}
 
@@ -17,9 +18,13 @@ def load_facts(
     arrivals: DataFrame, output_dir: str, rules: TripRules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
     """Append every fact among the arriving trips to ``facts``, partitioned by pickup year and month."""
-    # Every input file has a few late rows for many months. Rebalancing gathers those and splits a large month.
-    facts = as_stored(build_facts(arrivals, rules).hint("rebalance", "year", "month"))
-    return start(appending_to(facts, f"{output_dir}/facts").partitionBy("year", "month"), output_dir, interval)
+    facts = build_facts(arrivals, rules)
+    # Rows of the file's own month are written where they were read. Only the few of other months are shuffled
+    # together, since every task would otherwise leave a tiny file in each of those months.
+    on_time = f"year = {label_year('file_month')} AND month = {label_month('file_month')}"
+    strays = facts.where(f"({on_time}) IS NOT TRUE").hint("rebalance", "year", "month")
+    placed = as_stored(facts.where(on_time).union(strays))
+    return append_stream(placed, output_dir, "facts", interval, partition_by=["year", "month"])
 
 
 def read_facts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -36,7 +41,7 @@ def watch_fares(
 ) -> StreamingQuery:
     """Append to ``outliers`` the arriving facts that are outliers against a fixed baseline. No state is kept."""
     outliers = flag_fare_outliers(as_stored(build_facts(arrivals, rules)), baseline)
-    return start(appending_to(outliers, f"{output_dir}/outliers"), output_dir, interval)
+    return append_stream(outliers, output_dir, "outliers", interval)
 
 
 def read_outliers(spark: SparkSession, output_dir: str) -> DataFrame:

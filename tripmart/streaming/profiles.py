@@ -17,6 +17,13 @@ from tripmart.streaming.arrivals import ARRIVING_TRIP_TYPES
 from tripmart.streaming.sinks import rewrite_partitions, start
 
 _DRAW = Draw("monthly sample", per_file=True, identity=ROW_IDENTITY)
+_PART_STATISTICS = {
+    "row_count": "count(*)",
+    "value_count": "count({0})",
+    "min": "min({0})",
+    "max": "max({0})",
+    "sum": "sum({0})",
+}
 _PART_TYPES = {
     "file_month": "string",
     "column_name": "string",
@@ -39,12 +46,8 @@ def track_files(
 def absorb_batch(output_dir: str, sample_size: int, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's own statistics under its number, and merge its rows into their months' samples."""
     spark = batch.sparkSession
-    numbers = batch.selectExpr(
-        "file_month",
-        *(f"double({name if name in NUMERIC_COLUMNS else f'nvl2({name}, 0, NULL)'}) AS {name}" for name in TRIP_COLUMNS),
-    )
-    statistics = {"row_count": "count(*)", "value_count": "count({0})", "min": "min({0})", "max": "max({0})", "sum": "sum({0})"}
-    part = store(per_column(numbers.groupBy("file_month"), TRIP_COLUMNS, **statistics), f"{output_dir}/profile_parts/batch={batch_id}")
+    files = batch.selectExpr("file_month", *map(_as_number, TRIP_COLUMNS)).groupBy("file_month")
+    part = store(per_column(files, TRIP_COLUMNS, **_PART_STATISTICS), f"{output_dir}/profile_parts/batch={batch_id}")
     populations = dict(part.select("file_month", "row_count").collect())
 
     def merged() -> DataFrame:
@@ -84,3 +87,8 @@ def read_overview(spark: SparkSession, output_dir: str) -> DataFrame:
     )
     sizes = read_samples(spark, output_dir).groupBy("file_month").agg(F.expr("count(*) AS sample_rows"))
     return profiles.join(sizes, "file_month", "left").fillna({"sample_rows": 0})
+
+
+def _as_number(name: str) -> str:
+    """Of times and text, the profile needs to know only whether they are there."""
+    return f"double({name}) AS {name}" if name in NUMERIC_COLUMNS else f"nvl2({name}, 0D, NULL) AS {name}"

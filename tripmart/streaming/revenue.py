@@ -9,15 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.operators.cleaning import DEFAULT_RULES, TripRules
 from tripmart.operators.facts import build_facts
 from tripmart.operators.warehouse_reports import monthly_borough_revenue
+from tripmart.session import using
 from tripmart.sources.files import read_or_empty
 from tripmart.streaming.sinks import rewrite_partitions, start
+from tripmart.workspace import materialize
 
 _TYPES = {"year": "int", "month": "int", "borough": "string", "trips": "bigint", "revenue": "double", "tips": "double"}
 
 # The state has one row per month and borough. Spread over a cluster's usual thousands of shuffle partitions, it
 # would commit thousands of empty files with every batch.
-_STATE_PARTITIONS = 4
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def track_revenue(
@@ -30,21 +31,19 @@ def track_revenue(
     """Keep running totals in Spark's state, and upsert those that a batch changed into ``revenue``."""
     totals = monthly_borough_revenue(build_facts(arrivals, rules), zones)
     writer = totals.writeStream.outputMode("update").foreachBatch(partial(upsert_totals, output_dir))
-    settings = arrivals.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
-    try:
+    with using(arrivals.sparkSession, _SMALL_STATE):
         return start(writer, output_dir, interval)
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def upsert_totals(output_dir: str, changed: DataFrame, batch_id: int) -> None:
     """Put changed totals in place of the stored ones, rewriting only the years that they fall in."""
     spark = changed.sparkSession
+    # Computing the batch is what commits the state, so it must happen even if the merge below is saved already.
+    changed = materialize(changed)
 
     def merged() -> DataFrame:
-        versions = changed.selectExpr("*", "true AS fresh").union(read_revenue(spark, output_dir).selectExpr("*", "false"))
+        stored = read_revenue(spark, output_dir)
+        versions = changed.selectExpr("*", "true AS fresh").union(stored.selectExpr("*", "false AS fresh"))
         current = versions.groupBy("year", "month", "borough").agg(
             F.expr("max_by(struct(trips, revenue, tips), fresh) AS totals"), F.expr("bool_or(fresh) AS fresh")
         )

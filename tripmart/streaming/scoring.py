@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.operators.cleaning import DEFAULT_RULES, TripRules, clean_trips
 from tripmart.operators.tip_model import LABEL, PREDICTION, error_metrics, predict, training_population
 from tripmart.sources.files import read_or_empty
-from tripmart.streaming.sinks import appending_to, start
+from tripmart.streaming.sinks import append_stream
 
 
 def score_tips(
@@ -19,7 +19,7 @@ def score_tips(
 ) -> StreamingQuery:
     """Append each clean card trip with a plausible tip to ``scored_trips``, with its prediction."""
     scored = predict(model, training_population(clean_trips(arrivals, rules)))
-    return start(appending_to(scored, f"{output_dir}/scored_trips"), output_dir, interval)
+    return append_stream(scored, output_dir, "scored_trips", interval)
 
 
 def read_errors_by_file(spark: SparkSession, output_dir: str) -> DataFrame:

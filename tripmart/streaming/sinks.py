@@ -1,13 +1,14 @@
 """Ways to store a stream such that a batch which is run twice counts once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripmart.session import WIDE_ROWS, using
 from tripmart.sources import folders
-from tripmart.sources.files import replacing_partitions
+from tripmart.sources.files import replace_partitions, write
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -16,9 +17,13 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None = None
     return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
 
 
-def appending_to(rows: DataFrame, path: str) -> DataStreamWriter:
+def append_stream(
+    rows: DataFrame, output_dir: str, table: str, interval: str | None = None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append to a Parquet table exactly once: Spark's readers see only the files of committed batches."""
-    return rows.writeStream.format("parquet").option("path", path)
+    writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{table}").partitionBy(*partition_by)
+    with using(rows.sparkSession, WIDE_ROWS):
+        return start(writer, output_dir, interval)
 
 
 def rewrite_partitions(
@@ -33,6 +38,6 @@ def rewrite_partitions(
     pending = f"{path}_pending"
     saved = f"{pending}/batch={batch_id}"
     if not (folders.is_finished(spark, pending) and folders.exists(spark, saved)):
-        new_content().withColumn("batch", F.lit(batch_id)).write.parquet(pending, mode="overwrite", partitionBy="batch")
+        write(new_content().withColumn("batch", F.lit(batch_id)), pending, ["batch"])
     if folders.exists(spark, saved):
-        replacing_partitions(spark.read.parquet(saved).repartition(partition_by), partition_by).parquet(path)
+        replace_partitions(spark.read.parquet(saved).repartition(partition_by), path, [partition_by])

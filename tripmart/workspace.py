@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.session import WIDE_ROWS, using
+
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -42,7 +44,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint and continue from there."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with using(rows.sparkSession, WIDE_ROWS):
+        return rows.checkpoint()
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
