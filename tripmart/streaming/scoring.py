@@ -1,18 +1,17 @@
 """Score arriving card trips with a fitted tip model, to see when it stops fitting new data."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.cleaning import DEFAULT_RULES, TripRules, clean_trips
-from tripmart.operators.tip_model import LABEL, PREDICTION, error_metrics, predict, training_population
+from tripmart.operators.tip_model import LABEL, PREDICTION, TipModel, error_metrics, predict, training_population
 from tripmart.sources.files import read_or_empty
 from tripmart.streaming.sinks import append_stream
 
 
 def score_tips(
     arrivals: DataFrame,
-    model: PipelineModel,
+    model: TipModel,
     output_dir: str,
     rules: TripRules = DEFAULT_RULES,
     interval: str | None = None,
