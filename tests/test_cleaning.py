@@ -84,7 +84,7 @@ def test_stored_fact_values(spark, changes, column, stored):
 
 
 def test_export_reads_back_exactly_and_replaces_the_previous_one(spark, tmp_path):
-    path = str(tmp_path / "clean")
+    path = str(tmp_path)
     export_clean_trips(frame(spark, [trip()] * 5), path)
     records = awkward_trips(seed=3)
     trips = frame(spark, records)
@@ -95,13 +95,14 @@ def test_export_reads_back_exactly_and_replaces_the_previous_one(spark, tmp_path
 
 
 def test_export_without_clean_trips_is_empty_but_readable(spark, tmp_path):
-    path = str(tmp_path / "clean")
+    path = str(tmp_path)
     assert export_clean_trips(frame(spark, [trip(fare_amount=-1.0)]), path) == (1, 0)
     assert read_clean_trips(spark, path).count() == 0
 
 
 def test_unfinished_export_is_refused(spark, tmp_path):
-    (tmp_path / "part-0.csv").write_text("file_month\n")
+    (tmp_path / "clean_trips").mkdir()
+    (tmp_path / "clean_trips/part-0.csv").write_text("file_month\n")
     with pytest.raises(FileNotFoundError, match="no finished export"):
         read_clean_trips(spark, str(tmp_path))
 

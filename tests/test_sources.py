@@ -8,7 +8,7 @@ from tests.awkward import DELIVERY_TYPES
 from tests.builders import NAN, frame, rows, trip, values, write_table
 from tripmart.schemas import PICKUP, TRIP_TYPES
 from tripmart.session import using
-from tripmart.sources.catalogues import has_zones, read_dimensions
+from tripmart.sources.catalogues import read_dimensions, read_zones_if_any
 from tripmart.sources.csv_extracts import parse_extracts, read_lines
 from tripmart.sources.exchange_rates import current_quote, read_snapshots
 from tripmart.sources.landing import LandingFolder
@@ -74,7 +74,7 @@ def test_a_csv_folder_is_combined_by_each_files_own_header(spark, tmp_path):
 
 
 def test_catalogues_fall_back_to_a_zone_csv_and_the_standard_codes(spark, tmp_path):
-    assert not has_zones(spark, str(tmp_path))
+    assert read_zones_if_any(spark, str(tmp_path)) is None
     (tmp_path / "zone_lookup.csv").write_text('"LocationID","Borough","Zone","service_zone"\n7,"N/A","Mill, Old",""\n')
     dimensions = read_dimensions(spark, str(tmp_path))
     assert rows(dimensions["dim_zone"]) == [(7, None, "Mill, Old", None)]

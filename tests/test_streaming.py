@@ -129,9 +129,11 @@ def test_each_trip_is_scored_once(spark, feed):
     assert rows(errors, "file_month", "trips", "avg_predicted", "rmse") == [("2023-01", 2, 2.0, 3.0)]
 
 
-def test_a_replayed_table_arrives_whole_in_several_batches(spark, feed):
-    table = frame(spark, [trip(fare_amount=float(fare)) for fare in range(60)])
-    query = facts.load_facts(replay(table, str(feed.arrivals)), feed.output_dir)
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_replayed_table_arrives_whole_in_several_batches(spark, feed, files):
+    for first in range(files):
+        feed.deliver(*(trip(fare_amount=float(fare)) for fare in range(first, 60, files)))
+    query = facts.load_facts(replay(spark, str(feed.arrivals)), feed.output_dir)
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 2
     assert sorted(values(facts.read_facts(spark, feed.output_dir), "int(fare_amount)")) == list(range(60))

@@ -14,7 +14,7 @@ from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import build_facts
 from tripmart.plans import fact_table
 from tripmart.plans.fact_table import FactTable, picked_up_between
-from tripmart.plans.warehouse import Warehouse
+from tripmart.plans.warehouse import StarSchema, Warehouse
 from tripmart.schemas import FACT_TABLE_TYPES
 from tripmart.sources.catalogues import read_dimensions
 
@@ -70,7 +70,7 @@ def test_an_interrupted_append_is_redone_without_doubling(spark, table, tmp_path
     delivery = frame(spark, [trip(APRIL), trip(APRIL)])
     stop_after_writing_facts(monkeypatch, table.append_new_files, delivery)
     with pytest.raises(IntegrityError, match="2023-04 was interrupted"):
-        Warehouse(spark, str(tmp_path)).facts()
+        StarSchema(spark, str(tmp_path)).facts()
     table.append_new_files(delivery)
     assert stored(table)[4:] == [(5, "2023-04", 4), (6, "2023-04", 4)]
     assert table.unfinished_files() == []
@@ -118,9 +118,9 @@ def test_a_time_range_opens_only_its_own_months(table):
 def test_a_loaded_star_schema_answers_sql_and_loads_again_to_the_same(spark, tmp_path, dimensions):
     warehouse = Warehouse(spark, str(tmp_path))
     clean = clean_trips(frame(spark, [trip(fare_amount=1.005, pulocationid=56), trip(vendorid=9)]))
-    for _ in range(2):
+    for _ in range(3):
         warehouse.load(clean, dimensions)
-        warehouse.register_in_catalog("taxi")
+        warehouse.current().register_in_catalog("taxi")
         assert dict(spark.table("fact_trips").dtypes) == FACT_TABLE_TYPES
         labelled = "SELECT trip_id, pickup_zone, vendor_name FROM labelled_trips"
         assert rows(spark.sql(labelled)) == [(1, "Twin", "Vendor 1")]
@@ -128,17 +128,18 @@ def test_a_loaded_star_schema_answers_sql_and_loads_again_to_the_same(spark, tmp
         assert rows(spark.sql(joined)) == [("Twin", Decimal("1.01"))]
 
 
-def test_broken_keys_leave_the_previous_load_in_place(spark, tmp_path, dimensions):
+def test_broken_keys_are_counted_and_leave_the_previous_load_published(spark, tmp_path, dimensions):
     warehouse = Warehouse(spark, str(tmp_path))
-    clean = clean_trips(frame(spark, [trip()]))
-    warehouse.load(clean, dimensions)
+    warehouse.load(clean_trips(frame(spark, [trip()])), dimensions)
     before = files_in(tmp_path)
-    lacks_a_zone = zones(spark, (1, "East", "A"))
-    repeats_a_zone = zones(spark, (1, "East", "A"), (2, "East", "B"), (2, "East", "C"))
-    for catalogue, culprit in ((lacks_a_zone, "fact_trips"), (repeats_a_zone, "dim_zone")):
-        with pytest.raises(IntegrityError, match=culprit):
-            warehouse.load(clean, dimensions | {"dim_zone": catalogue})
-    assert files_in(tmp_path) == before
+
+    repeats_one_zone_and_lacks_another = zones(spark, (1, "East", "A"), (1, "East", "B"))
+    clean = clean_trips(frame(spark, [trip(), trip(), trip(dolocationid=1)]))
+    result = warehouse.load(clean, dimensions | {"dim_zone": repeats_one_zone_and_lacks_another})
+    assert result.broken_tables == ["fact_trips", "dim_zone"]
+    assert {("fact_trips", 3, 3, 2, 30.0), ("dim_zone", 2, 1, 0, None)} < set(rows(result.integrity))
+    assert before.items() <= files_in(tmp_path).items()
+    assert warehouse.current().facts().count() == spark.table("fact_trips").count() == 1
 
 
 def test_integrity_counts_repeated_and_missing_trip_ids(spark, dimensions):

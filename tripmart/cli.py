@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tripmart.errors import IntegrityError, ReconciliationError
 from tripmart.operators.tip_model import FULL_FOREST, ForestSettings
-from tripmart.plans.stages import STAGES, WAREHOUSE, Stages
+from tripmart.plans.stages import MAIN_STAGES, STAGES, WAREHOUSE, Stages
 from tripmart.plans.warehouse import Warehouse
 from tripmart.queries import (
     cleaning,
@@ -60,15 +60,16 @@ def named_queries() -> dict[str, Callable]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     forest = ForestSettings(trees=options.trees, max_depth=options.max_depth)
-    stages = Stages(spark, options.input, options.output, options.years, forest, options.model_fraction)
+    fractions = {"file_fraction": options.file_fraction, "model_fraction": options.model_fraction}
+    stages = Stages(spark, options.input, options.output, options.years, forest, **fractions)
     stages.run(options.stages)
-    if set(options.stages) == set(STAGES):
+    if set(options.stages) >= set(MAIN_STAGES):
         stages.reconcile().show(options.rows)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     stages = Stages(spark, options.input, options.output, options.years)
-    table, delivery = stages.warehouse.fact_table, read_trips(spark, options.input, options.years)
+    table, delivery = stages.warehouse.current().fact_table, read_trips(spark, options.input, options.years)
     months = table.append_new_files(delivery) if options.only_new else table.replace_files(delivery)
     stages.report()
     print(f"Loaded: {', '.join(months) or 'nothing'}")
@@ -83,7 +84,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    Warehouse(spark, f"{options.output}/{WAREHOUSE}").register_views()
+    Warehouse(spark, f"{options.output}/{WAREHOUSE}").current().register_views()
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -106,9 +107,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="the input folder")
         command.add_argument("output", help="the output folder")
         command.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="the period to work on")
-    run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
+    run.add_argument("--stages", nargs="+", choices=STAGES, default=MAIN_STAGES, help="the stages to run")
     run.add_argument("--trees", type=int, default=FULL_FOREST.trees, help="the number of trees in the tip model")
     run.add_argument("--max-depth", type=int, default=FULL_FOREST.max_depth, help="the depth of those trees")
+    run.add_argument("--file-fraction", type=float, default=1.0, help="the share of each file that is cleaned")
     run.add_argument("--model-fraction", type=float, default=1.0, help="the share of card trips that the model uses")
     refresh.add_argument("--only-new", action="store_true", help="skip files that are loaded instead of replacing them")
 

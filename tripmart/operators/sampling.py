@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.hashing import row_hash
 from tripmart.functions.literals import literal, lookup, quoted
 from tripmart.workspace import broadcast_if_small, materialize
 
@@ -184,22 +185,15 @@ def _key_by_identity(rows: DataFrame, draw: Draw) -> DataFrame:
     return rows.withColumn(DRAW_KEY, F.expr(draw.key(*map(quoted, draw.identity))))
 
 
-def _fingerprint(rows: DataFrame, draw: Draw) -> str:
-    # The hash skips nulls, so their places are hashed too: (null, 1) must differ from (1, null).
-    columns = [quoted(name) for name in rows.columns]
-    return draw.key(*columns, *(f"{name} IS NULL" for name in columns))
-
-
 def _key_by_content(rows: DataFrame, draw: Draw) -> DataFrame:
     """Collapse identical rows before the shuffle, then number the copies again, a block at a time."""
     columns = [quoted(name) for name in rows.columns]
-    marked = rows.selectExpr(f"{_fingerprint(rows, draw)} AS _fingerprint", "*")
+    marked = rows.selectExpr(f"{row_hash(rows.columns)} AS _fingerprint", "*")
     groups = marked.groupBy("_fingerprint", *columns).agg(F.expr("count(*) AS _copies"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     further_blocks = (
         groups.where(f"_copies > {_COPIES_PER_BLOCK}")
         .selectExpr("*", f"explode(sequence({_COPIES_PER_BLOCK + 1}L, _copies, {_COPIES_PER_BLOCK}L)) AS _start")
-        .repartition(tasks, "_fingerprint", "_start")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_fingerprint", "_start")
     )
     copies = f"explode(sequence(_start, least(_start + {_COPIES_PER_BLOCK - 1}, _copies))) AS _copy"
     numbered = groups.selectExpr("*", "1L AS _start").union(further_blocks).selectExpr("*", copies)
@@ -208,7 +202,7 @@ def _key_by_content(rows: DataFrame, draw: Draw) -> DataFrame:
 
 def _shortlist(rows: DataFrame, ceiling: str, draw: Draw) -> DataFrame:
     """Discard content of which no copy can be drawn, shuffling eight-byte fingerprints in place of whole rows."""
-    marked = rows.selectExpr("*", f"{_fingerprint(rows, draw)} AS _fingerprint")
+    marked = rows.selectExpr("*", f"{row_hash(rows.columns)} AS _fingerprint")
     has_chance = f"""CASE
         WHEN count = 1 THEN {draw.key("_fingerprint", "1L")} <= ceiling
         WHEN count > {_COPIES_TESTED_ONE_BY_ONE} THEN true

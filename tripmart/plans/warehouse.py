@@ -1,6 +1,8 @@
 """The star schema (one fact table, four dimensions) and the reports that are stored from it."""
 
+import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,44 +11,30 @@ from tripmart.functions.literals import literal, quoted
 from tripmart.operators import warehouse_reports as reports
 from tripmart.operators.audits import star_schema_integrity
 from tripmart.operators.cleaning import DEFAULT_RULES, TripRules
-from tripmart.operators.facts import assign_trip_ids, conform_facts
+from tripmart.operators.facts import conform_facts
 from tripmart.operators.lookups import label_facts
 from tripmart.operators.outliers import top_fare_outliers
-from tripmart.plans.fact_table import PARTITIONS, FactTable
+from tripmart.plans.fact_table import FACT_TABLE, PARTITIONS, FactTable
+from tripmart.plans.run_log import last_run
 from tripmart.schemas import DIMENSION_TYPES, FACT_TABLE_TYPES, ddl
 from tripmart.sources import folders
-from tripmart.sources.files import store_all
+from tripmart.sources.files import small_table, store, store_all
 from tripmart.sources.layouts import conform
 from tripmart.sources.tables import file_months
 from tripmart.workspace import materialize
 
-FACT_TABLE = "fact_trips"
+log = logging.getLogger(__name__)
+
 LABELLED_VIEW = "labelled_trips"
 
 
-class Warehouse:
+class StarSchema:
     """A folder that holds the five tables under their names."""
 
-    def __init__(self, spark: SparkSession, warehouse_dir: str, rules: TripRules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES):
         self._spark = spark
-        self._folder = warehouse_dir
-        self._rules = rules
-        self.fact_table = FactTable(spark, warehouse_dir, rules)
-
-    def load(self, clean: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
-        """Recreate all tables from clean trips and name them for SQL.
-
-        Keys are checked before anything is replaced: if one does not hold, the previous tables stay as they are.
-        """
-        # Sorting reads its input twice, and the clean trips usually come from CSV, which is slow to parse.
-        facts = assign_trip_ids(materialize(conform_facts(clean, self._rules)))
-        integrity = star_schema_integrity(facts.rows, dimensions)
-        broken = integrity.where("distinct_keys < row_count OR orphan_rows > 0").drop("revenue").collect()
-        if broken:
-            raise IntegrityError(f"Keys do not hold: {[table.asDict() for table in broken]}")
-        self.store_dimensions(dimensions)
-        self.fact_table.overwrite(facts, file_months(facts.rows))
-        self.register_views()
+        self._folder = folder
+        self.fact_table = FactTable(spark, folder, rules)
 
     def store_dimensions(self, dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace each dimension, giving it its declared types, and return the stored tables."""
@@ -62,23 +50,14 @@ class Warehouse:
         return {name: self.dimension(name) for name in DIMENSION_TYPES}
 
     def facts(self) -> DataFrame:
-        """The stored facts. A warehouse that is missing or half loaded is an error."""
-        if not folders.exists(self._spark, self.fact_table.path):
-            raise FileNotFoundError(f"No star schema is loaded in {self._folder}.")
+        """The stored facts. A table with a half-loaded file is an error."""
         if unfinished := self.fact_table.unfinished_files():
             raise IntegrityError(f"The load of {', '.join(unfinished)} was interrupted; run it again.")
         return self.fact_table.read()
 
-    def integrity(self) -> DataFrame:
-        """Row and key counts of the five tables as they are stored."""
-        return star_schema_integrity(self.facts(), self.dimensions())
-
     def register_views(self) -> None:
         """Name the five tables and the labelled facts for ``spark.sql`` in this session."""
-        facts, dimensions = self.facts(), self.dimensions()
-        for name, rows in {FACT_TABLE: facts, **dimensions}.items():
-            rows.createOrReplaceTempView(name)
-        publish_labelled_view(facts, dimensions)
+        _register_views(self.facts(), self.dimensions())
 
     def register_in_catalog(self, database: str) -> None:
         """Drop and recreate the five tables as external tables, for every session that shares the metastore."""
@@ -92,18 +71,64 @@ class Warehouse:
         self._spark.catalog.recoverPartitions(f"{quoted(database)}.{FACT_TABLE}")
 
 
+class LoadResult(NamedTuple):
+    """Row and key counts of the five tables as written, and any tables whose keys prevented publishing them."""
+
+    integrity: DataFrame
+    broken_tables: list[str]
+
+
+class Warehouse:
+    """Two star schemas that take turns. A load fills the idle one and publishes it only if its keys hold.
+
+    Readers therefore keep the previous tables while a load runs, and after one that stops or fails its checks.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, rules: TripRules = DEFAULT_RULES):
+        self._spark = spark
+        self._sides = [StarSchema(spark, f"{warehouse_dir}/{side}", rules) for side in ("even", "odd")]
+        self._published = f"{warehouse_dir}/published"
+
+    def current(self) -> StarSchema:
+        """The star schema that was published last."""
+        number = last_run(self._spark, self._published)
+        if not number:
+            raise FileNotFoundError(f"No load is recorded in {self._published}.")
+        return self._sides[number % 2]
+
+    def load(self, clean: DataFrame, dimensions: Mapping[str, DataFrame]) -> LoadResult:
+        """Recreate all tables from clean trips and check them. If they pass, publish them and name them for SQL."""
+        number = last_run(self._spark, self._published) + 1
+        idle = self._sides[number % 2]
+        dimensions = idle.store_dimensions(dimensions)
+        # The facts are read three times, and the clean trips usually come from CSV, which is slow to parse.
+        conformed = materialize(conform_facts(clean, idle.fact_table.rules))
+        idle.fact_table.overwrite(conformed, file_months(conformed))
+
+        facts = idle.fact_table.read()
+        checks = star_schema_integrity(facts, dimensions)
+        tables = checks.collect()
+        integrity = small_table(self._spark, tables, dict(checks.dtypes))
+        if broken := [table for table in tables if table.distinct_keys < table.row_count or table.orphan_rows]:
+            log.error("The load is not published, because keys do not hold: %s", broken)
+            return LoadResult(integrity, [table.table_name for table in broken])
+        integrity = store(integrity, f"{self._published}/run={number}")
+        _register_views(facts, dimensions)
+        return LoadResult(integrity, [])
+
+
 def publish_labelled_view(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Name the facts with all their labels ``labelled_trips`` for ``spark.sql``, and return that view."""
     label_facts(facts, dimensions).createOrReplaceTempView(LABELLED_VIEW)
     return facts.sparkSession.table(LABELLED_VIEW)
 
 
-def store_reports(warehouse: Warehouse, output_dir: str) -> dict[str, DataFrame]:
+def store_reports(star: StarSchema, output_dir: str) -> dict[str, DataFrame]:
     """Store the ten analytical reports under their names, replacing earlier ones.
 
     All read one listing of the fact files. Totals by zone and month are computed once and serve seven of them.
     """
-    facts, zones = warehouse.facts(), warehouse.dimension("dim_zone")
+    facts, zones = star.facts(), star.dimension("dim_zone")
     totals = materialize(reports.totals(facts, "pu_location_id", "year", "month"))
     results = {
         "tip_percentiles_top_zones": reports.tip_percentiles_top_zones(facts, zones, zone_totals=totals),
@@ -118,3 +143,9 @@ def store_reports(warehouse: Warehouse, output_dir: str) -> dict[str, DataFrame]
         "borough_by_year": reports.borough_by_year(totals, zones),
     }
     return store_all(facts.sparkSession, results, output_dir)
+
+
+def _register_views(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
+    for name, rows in {FACT_TABLE: facts, **dimensions}.items():
+        rows.createOrReplaceTempView(name)
+    publish_labelled_view(facts, dimensions)

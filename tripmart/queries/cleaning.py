@@ -17,9 +17,9 @@ _IDENTIFYING_COLUMNS = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocation
 
 def clean_trips_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean trips as CSV and return them as read back."""
-    path = new_folder(spark, "clean-trips")
-    export_clean_trips(scan_trips(spark, data_dir), path)
-    return read_clean_trips(spark, path).drop("file_month", "store_and_fwd_flag")
+    folder = new_folder(spark, "export")
+    export_clean_trips(scan_trips(spark, data_dir), folder)
+    return read_clean_trips(spark, folder).drop("file_month", "store_and_fwd_flag")
 
 
 def derive_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import exploration
 from tripmart.plans.exploration import chart_points, explore
-from tripmart.sources.catalogues import has_zones, read_zones
+from tripmart.sources.catalogues import read_zones, read_zones_if_any
 from tripmart.sources.tables import read_trips, scan_trips
 from tripmart.workspace import new_folder
 
 
 def explore_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the data of all six figures and return it as one table of chart points."""
-    zones = read_zones(spark, data_dir) if has_zones(spark, data_dir) else None
+    zones = read_zones_if_any(spark, data_dir)
     return chart_points(explore(read_trips(spark, data_dir), zones, new_folder(spark, "figures")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import outliers, warehouse_reports
 from tripmart.operators.currency import monthly_revenue_in_pesos
-from tripmart.plans.warehouse import Warehouse, store_reports
+from tripmart.plans.warehouse import StarSchema, store_reports
 from tripmart.queries.inputs import facts_of
 from tripmart.sources.catalogues import read_zones
 from tripmart.sources.exchange_rates import peso_rates, read_snapshots
@@ -33,10 +33,10 @@ CONTROL_COLUMNS = {
 def run_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store facts and zones, store all ten reports from them, and give each report's rows and control total."""
     folder = new_folder(spark, "reports")
-    warehouse = Warehouse(spark, f"{folder}/warehouse")
-    warehouse.store_dimensions({"dim_zone": read_zones(spark, data_dir)})
-    warehouse.fact_table.rebuild(scan_trips(spark, data_dir))
-    stored = store_reports(warehouse, f"{folder}/reports")
+    star = StarSchema(spark, f"{folder}/warehouse")
+    star.store_dimensions({"dim_zone": read_zones(spark, data_dir)})
+    star.fact_table.rebuild(scan_trips(spark, data_dir))
+    stored = store_reports(star, f"{folder}/reports")
     controls = (
         stored[name].selectExpr(
             f"'{name}' AS report", "count(*) AS row_count", f"round(nvl(sum(double({column})), 0), 2) AS control_total"

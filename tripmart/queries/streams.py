@@ -7,7 +7,7 @@ from tripmart.operators.outliers import fare_baseline, outlier_details
 from tripmart.operators.tip_model import SMALL_FOREST, ForestSettings
 from tripmart.queries.inputs import facts_of, saved_model_of
 from tripmart.sources.catalogues import read_zones
-from tripmart.sources.tables import read_table, scan_trips
+from tripmart.sources.tables import table_path
 from tripmart.streaming import facts, profiles, revenue, scoring
 from tripmart.streaming.arrivals import replay
 from tripmart.workspace import new_folder
@@ -16,14 +16,14 @@ from tripmart.workspace import new_folder
 def stream_ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a profile and a sample of each file current as its trips arrive, and describe the end state."""
     folder = new_folder(spark, "stream-profiles")
-    profiles.track_files(replay(scan_trips(spark, data_dir), f"{folder}/arrivals"), folder).awaitTermination()
+    profiles.track_files(replay(spark, table_path(data_dir, "raw_trips")), folder).awaitTermination()
     return profiles.read_overview(spark, folder)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the facts among arriving trips exactly once, and return them from the stored table."""
     folder = new_folder(spark, "stream-facts")
-    facts.load_facts(replay(scan_trips(spark, data_dir), f"{folder}/arrivals"), folder).awaitTermination()
+    facts.load_facts(replay(spark, table_path(data_dir, "raw_trips")), folder).awaitTermination()
     keys = ("file_month", "pickup_datetime", "pu_location_id", "do_location_id", "payment_type_id")
     measures = ("duration_min", "trip_distance", "fare_amount", "tip_amount")
     return with_double_measures(facts.read_facts(spark, folder).selectExpr(*keys, *measures, "year", "month"))
@@ -32,7 +32,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue per borough current, late rows included, and return the final totals."""
     folder = new_folder(spark, "stream-revenue")
-    arrivals = replay(scan_trips(spark, data_dir), f"{folder}/arrivals")
+    arrivals = replay(spark, table_path(data_dir, "raw_trips"))
     revenue.track_revenue(arrivals, read_zones(spark, data_dir), folder).awaitTermination()
     return revenue.read_revenue(spark, folder)
 
@@ -40,7 +40,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the fares of the later delivery that are outliers against the facts known before it."""
     folder = new_folder(spark, "stream-outliers")
-    arrivals = replay(read_table(spark, data_dir, "incoming_trips"), f"{folder}/arrivals")
+    arrivals = replay(spark, table_path(data_dir, "incoming_trips"))
     facts.watch_fares(arrivals, fare_baseline(facts_of(spark, data_dir)), folder).awaitTermination()
     return outlier_details(facts.read_outliers(spark, folder), "file_month")
 
@@ -48,6 +48,6 @@ def stream_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tip_scoring(spark: SparkSession, data_dir: str, forest: ForestSettings = SMALL_FOREST) -> DataFrame:
     """Score the later delivery with a saved model as it arrives, and give the error on each file."""
     folder = new_folder(spark, "stream-scores")
-    arrivals = replay(read_table(spark, data_dir, "incoming_trips"), f"{folder}/arrivals")
+    arrivals = replay(spark, table_path(data_dir, "incoming_trips"))
     scoring.score_tips(arrivals, saved_model_of(spark, data_dir, forest).load(), folder).awaitTermination()
     return scoring.read_errors_by_file(spark, folder).select("file_month", "trips", "avg_tip", "avg_predicted", "rmse")

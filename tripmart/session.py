@@ -32,7 +32,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the actions started in a block, and leave the session as it was."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     changed = [key for key in settings if before[key] != settings[key]]
     for key in changed:
         spark.conf.set(key, settings[key])
@@ -40,4 +40,7 @@ def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key in changed:
-            spark.conf.set(key, before[key])
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -44,11 +44,6 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     return split_zone_lines(lines).where(f"field_count = {ZONE_FIELDS}").drop("field_count")
 
 
-def has_zones(spark: SparkSession, data_dir: str) -> bool:
-    """Whether the input folder has a zone catalogue in either form."""
-    return has_table(spark, data_dir, "zone_lookup") or folders.exists(spark, f"{data_dir}/{ZONE_CSV}")
-
-
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension, from the ``zone_lookup`` table or else from its CSV file."""
     csv_path = f"{data_dir}/{ZONE_CSV}"
@@ -62,6 +57,14 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_zones_if_any(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The zone dimension, or None if the input folder has no catalogue in either form."""
+    try:
+        return read_zones(spark, data_dir)
+    except FileNotFoundError:
+        return None
+
+
 def read_codes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of codes and labels from the input folder, or the standard one if the folder has none."""
     if has_table(spark, data_dir, table):

@@ -23,7 +23,7 @@ AS_CSV = {
     "maxRecordsPerFile": 500_000,
 }
 # Naming a marker that never occurs lets a quoted empty text stay apart from a missing one.
-_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
+_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0", "mode": "FAILFAST", "enforceSchema": False}
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
@@ -63,7 +63,7 @@ def read_or_empty(spark: SparkSession, path: str, types: Mapping[str, str]) -> D
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read CSV files that a job wrote. A value that does not fit its declared type is an error."""
+    """Read CSV files that a job wrote. A header or value that does not fit the declared types is an error."""
     return spark.read.schema(ddl(types)).options(**_CSV_READ_OPTIONS).csv(path)
 
 

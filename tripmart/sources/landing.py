@@ -17,7 +17,7 @@ from tripmart.functions.literals import is_in, lookup
 from tripmart.functions.times import Years, label_year
 from tripmart.schemas import RAW_TRIP_TYPES, TRIP_COLUMNS
 from tripmart.sources import folders
-from tripmart.sources.files import small_table, write
+from tripmart.sources.files import replace_partitions, small_table
 from tripmart.sources.layouts import conform, nan_to_null
 from tripmart.workspace import for_each
 
@@ -140,7 +140,8 @@ class LandedTable:
 
 def write_monthly_files(trips: DataFrame, folder: str) -> None:
     """Lay trips out in year and month folders for ``LandingFolder``. Each task writes its own parts, unshuffled."""
-    write(trips.withColumn("source_year", F.substring("file_month", 1, 4)), folder, ["source_year", "file_month"])
+    dated = trips.withColumn("source_year", F.substring("file_month", 1, 4))
+    replace_partitions(dated, folder, ["source_year", "file_month"])
 
 
 def _list_monthly_files(spark: SparkSession, folder: str, years: Years | None) -> dict[str, list[str]]:

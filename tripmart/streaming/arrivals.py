@@ -9,6 +9,7 @@ from tripmart.schemas import RAW_TRIP_TYPES, ddl
 from tripmart.sources import folders
 from tripmart.sources.landing import LANDED_TRIP_TYPES, ROW_IDENTITY, with_row_identity
 from tripmart.sources.layouts import conform, nan_to_null
+from tripmart.workspace import new_folder
 
 ARRIVING_TRIP_TYPES = {**RAW_TRIP_TYPES, **{name: LANDED_TRIP_TYPES[name] for name in ROW_IDENTITY}}
 
@@ -25,9 +26,14 @@ def read_arrivals(
     return nan_to_null(conform(with_row_identity(scan), ARRIVING_TRIP_TYPES))
 
 
-def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Backfill a streaming job from a stored table: copy its rows, unchanged, into files that arrive in batches."""
-    rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_REPLAYED_BATCH))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = folders.count_files(table.sparkSession, folder)
-    return read_arrivals(table.sparkSession, folder, table.schema, math.ceil(files / batches))
+def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+    """Backfill a streaming job from a stored Parquet table, whose files arrive in about that many batches.
+
+    A table of too few files is first copied, unchanged, into smaller ones on shared storage.
+    """
+    table = spark.read.parquet(path)
+    if folders.count_files(spark, path) <= batches:
+        path = new_folder(spark, "replay")
+        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    return read_arrivals(spark, path, table.schema, math.ceil(folders.count_files(spark, path) / batches))
