@@ -28,6 +28,7 @@ def trip_scans(plan: str) -> list[str]:
     "name",
     [
         "approx_distinct_profile",
+        "approx_price_quartiles",
         "borough_summary",
         "borough_year_over_year",
         "cleaning_retention",

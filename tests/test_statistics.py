@@ -11,6 +11,7 @@ from tests.comparison import assert_same_table, run_sql
 from tripmart.operators import exploration
 from tripmart.operators.facts import build_facts
 from tripmart.operators.outliers import fare_baseline, flag_fare_outliers, trim_fares
+from tripmart.operators.profiling import approx_distinct_counts, approx_price_quartiles
 from tripmart.operators.quantiles import describe, value_counts
 from tripmart.queries import profiling, reports, sampling
 from tripmart.queries.sql import expected_sql
@@ -132,6 +133,20 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, larger_data_di
         assert distinct == pytest.approx(years[year][column].nunique(), rel=0.05)
 
 
+def test_sketches_of_nothing_give_no_estimate(spark):
+    no_fares = frame(spark, [trip(fare_amount=None)])
+    quartiles = approx_price_quartiles(no_fares.limit(0), ["fare_amount"])
+    assert rows(quartiles) == [("all", "fare_amount", 0, None, None, None)]
+    assert rows(approx_price_quartiles(no_fares, ["fare_amount"]), "value_count", "p50") == [(0, None)] * 2
+    assert rows(approx_distinct_counts(no_fares, ["fare_amount"])) == [(2023, "fare_amount", 0, 0)]
+
+
+def test_distinct_counts_stay_close_beyond_the_size_of_the_sketch(spark):
+    many = spark.range(600_000).selectExpr("'2023-01' AS file_month", "id DIV 2 AS a", "IF(id < 5, -0D, 0D) AS b")
+    estimates = dict(rows(approx_distinct_counts(many, ["a", "b"]), "column_name", "approx_distinct"))
+    assert estimates == {"a": pytest.approx(300_000, rel=0.05), "b": 1}
+
+
 def test_revenue_estimated_from_a_sample_is_within_six_deviations(spark, larger_data_dir):
     facts = relation("build_fact_trips", larger_data_dir)
     estimates = rows(sampling.sampled_revenue_estimate(spark, larger_data_dir))

@@ -26,6 +26,8 @@ LOAD_ORDER = (
     "pickup_datetime",
 )
 
+_DECIMAL = re.compile(r"decimal\((?P<digits>\d+),(?P<places>\d+)\)")
+
 
 def with_warehouse_names(rows: DataFrame) -> DataFrame:
     """Rename raw or clean columns to the warehouse's spelling."""
@@ -54,7 +56,7 @@ def assign_trip_ids(facts: DataFrame, first_id: int = 1) -> Numbered:
 
 def as_stored(facts: DataFrame) -> DataFrame:
     """Give the columns the types that the warehouse declares."""
-    return facts.selectExpr(*(f"CAST({name} AS {FACT_TABLE_TYPES[name]}) AS {name}" for name in facts.columns))
+    return facts.selectExpr(*(f"{_stored_value(name)} AS {name}" for name in facts.columns))
 
 
 def with_double_measures(facts: DataFrame) -> DataFrame:
@@ -70,7 +72,17 @@ def _fact_value(name: str) -> str:
         return clamp(name, RATIO_LIMITS[name])
     if kind == "smallint":
         return f"try_cast(coalesce({name}, 0) AS SMALLINT)"
-    if amount := re.fullmatch(r"decimal\((\d+),2\)", kind):
-        too_large = 10 ** (int(amount[1]) - 2) - 0.005
+    if amount := _DECIMAL.fullmatch(kind):
+        too_large = 10 ** (int(amount["digits"]) - 2) - 0.005
         return f"IF(abs({name}) < {literal(too_large)}, {round_to_cents(name)}, NULL)"
     return name
+
+
+def _stored_value(name: str) -> str:
+    kind = FACT_TABLE_TYPES[name]
+    if measure := _DECIMAL.fullmatch(kind):
+        # Spark casts a double to a decimal by way of text. Going through whole units takes half the time.
+        places = int(measure["places"])
+        units = f"CAST(bigint(rint(double({name}) * {10**places})) AS DECIMAL({measure['digits']}, 0))"
+        return f"CAST({units} * {10**-places:.{places}f} AS {kind})"
+    return f"CAST({name} AS {kind})"

@@ -12,12 +12,14 @@ from tripmart.functions.numeric import percent, round_half_even
 from tripmart.functions.times import label_year
 from tripmart.operators.quantiles import QUARTILES, describe, value_counts
 from tripmart.schemas import NUMERIC_COLUMNS, PICKUP, PRICE_COLUMNS, TRIP_COLUMNS
+from tripmart.sources.files import small_table
 from tripmart.workspace import materialize
 
-# An estimated percentile is off by at most 1 / RANK_ACCURACY in rank.
-RANK_ACCURACY = 1000
-# 2 ** 14 registers give distinct counts a standard error below 1%.
+# A quantile sketch of this size is off by about 0.15% in rank.
+QUANTILE_SKETCH_SIZE = 2048
+# A distinct count is exact up to 2 ** 14 values, and beyond has a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
+_TASKS_PER_FIRST_MERGE = 500
 
 _NULL_PCT = round_half_even(percent("null_count", "row_count"), 2)
 _STATISTICS = ("mean", "std", "min", *QUARTILES, "max")
@@ -147,17 +149,37 @@ def quality_findings(trips: DataFrame) -> DataFrame:
 
 
 def approx_price_quartiles(trips: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
-    """Quartiles from mergeable sketches, per file and, as file ``all``, for the whole table."""
-    estimate = f"percentile_approx({{0}}, array({', '.join(map(literal, QUARTILES.values()))}), {RANK_ACCURACY})"
-    aggregates = {"value_count": "count({0})", "estimates": estimate}
-    overall = per_column(trips.groupBy(), columns, **aggregates).selectExpr("'all' AS file_month", "*")
-    estimates = per_column(trips.groupBy("file_month"), columns, **aggregates).union(overall)
-    quartiles = (f"estimates[{index}] AS {name}" for index, name in enumerate(QUARTILES))
-    return estimates.selectExpr("file_month", "column_name", "value_count", *quartiles)
+    """Quartiles from KLL sketches, per file and, as file ``all``, for the whole table, from one scan."""
+    sketches = _partial_sketches(trips, "file_month", columns, f"kll_sketch_agg_double({{0}}, {QUANTILE_SKETCH_SIZE})")
+    placeholders = small_table(trips.sparkSession, (("all", name, 0) for name in columns), dict(sketches.dtypes))
+    merged = (
+        sketches.withColumn("file_month", F.expr("explode(array(file_month, 'all'))"))
+        .union(placeholders)
+        .groupBy("file_month", "column_name")
+        .agg(
+            F.expr("sum(value_count) AS value_count"),
+            F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
+    )
+    quartiles = (
+        f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {literal(level)}), NULL) AS {name}"
+        for name, level in QUARTILES.items()
+    )
+    return merged.selectExpr("file_month", "column_name", "value_count", *quartiles)
 
 
 def approx_distinct_counts(trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-    """HyperLogLog estimates of the distinct values in each column, per year of the source files."""
-    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {DISTINCT_SKETCH_BITS})"
-    years = trips.groupBy(F.expr(label_year("file_month")).alias("source_year"))
-    return per_column(years, columns, valid_count="count({0})", approx_distinct=f"hll_sketch_estimate({sketch})")
+    """The distinct values in each column per year of the source files, estimated with Theta sketches."""
+    hashes = (f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, columns))
+    hashed = trips.selectExpr(f"{label_year('file_month')} AS source_year", *hashes)
+    sketches = _partial_sketches(hashed, "source_year", columns, f"theta_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS})")
+    return sketches.groupBy("source_year", "column_name").agg(
+        F.expr("sum(value_count) AS valid_count"),
+        F.expr(f"theta_sketch_estimate(theta_union_agg(sketch, {DISTINCT_SKETCH_BITS})) AS approx_distinct"),
+    )
+
+
+def _partial_sketches(rows: DataFrame, key: str, columns: Sequence[str], sketch: str) -> DataFrame:
+    """Sketches per key and column for each few hundred input tasks, so that no reducer merges those of all."""
+    tasks = rows.withColumn("_tasks", F.expr(f"spark_partition_id() DIV {_TASKS_PER_FIRST_MERGE}"))
+    return per_column(tasks.groupBy(key, "_tasks"), columns, value_count="count({0})", sketch=sketch).drop("_tasks")

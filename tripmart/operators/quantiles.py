@@ -21,11 +21,11 @@ _BAND = "coalesce(floor(signum(value) * log1p(abs(value)) * 64), 0)"
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` of each ``value``, null included, per group and ``column_name``. The columns must share a type."""
-    # Positions hash faster than names. Fresh aliases let Spark see that two uses of the result share one scan.
-    values = [F.expr(quoted(name)).alias(str(position)) for position, name in enumerate(columns)]
-    cells = rows.unpivot([F.expr(f"{key} AS {key}") for key in by], values, "position", "value")
-    name = lookup("int(position)", dict(enumerate(columns)))
-    counts = cells.groupBy(*by, "position", "value").count()
+    cells = rows.selectExpr(*by, f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)")
+    # Round amounts differ only in their high bits and collide in Spark's first-level hash table; this key mixes them.
+    counts = cells.groupBy(F.hash("value", "position"), *by, "position", "value").count()
+    name = lookup("position", dict(enumerate(columns)))
+    # A name that cannot be null draws no inferred filter, so two uses of these counts still share one scan.
     return counts.selectExpr(*by, f"nvl({name}, '') AS column_name", "value", "count")
 
 

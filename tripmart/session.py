@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A few hundred month folders are listed faster directly than through a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # One run of all stages generates several hundred classes, and those evicted are compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
