@@ -1,5 +1,6 @@
 """Every query that SQL can state must agree with that statement, on generated and on awkward input."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -27,14 +28,28 @@ ORDERED = {
 }
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """Small queries mostly wait for planning, so the selected ones run side by side, each in its own session."""
+
+    def compare(name):
+        result = STATED[name](spark.newSession(), folder)
+        assert_same_table(result, run_sql(sql.expected_sql(name), folder), name in ORDERED)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, name, folder):
-    assert_same_table(STATED[name](spark, folder), run_sql(sql.expected_sql(name), folder), name in ORDERED)
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_fare_outliers_agree_with_their_sql_and_have_distinct_ids(spark, folder):

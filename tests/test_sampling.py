@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import bag, frame, rows, values
 from tests.comparison import assert_same_table, run_sql
+from tripmart.operators.lookups import label_trips
+from tripmart.operators.operational_reports import breakdowns
 from tripmart.operators.sampling import DRAW_KEY, Draw, extend_samples, sample_fraction, sample_n, train_test_split
 from tripmart.queries import sampling, tips
 from tripmart.queries.sql import expected_sql
+from tripmart.sources.catalogues import read_codes, read_zones
 from tripmart.sources.tables import read_trips
 
 PER_FILE = Draw("test", per_file=True)
@@ -126,6 +129,12 @@ def test_monthly_samples_query_prices_every_row_of_small_files(spark, awkward_di
     assert_same_table(sampling.monthly_samples_mxn(spark, awkward_dir).select(expected.column_names), expected)
 
 
+def test_reports_on_samples_of_small_files_equal_those_on_the_trips_themselves(spark, awkward_dir):
+    catalogues = read_zones(spark, awkward_dir), read_codes(spark, awkward_dir, "payment_codes")
+    expected = breakdowns(label_trips(read_trips(spark, awkward_dir), *catalogues))
+    assert_same_table(sampling.report_on_monthly_samples(spark, awkward_dir), expected.toArrow())
+
+
 def test_split_query_divides_exactly_the_training_set(spark, awkward_dir):
     split, population = tips.train_test_split(spark, awkward_dir), bag(tips.tip_training_set(spark, awkward_dir))
     assert bag(split.drop("split")) == population

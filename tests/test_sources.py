@@ -13,7 +13,7 @@ from tripmart.sources.csv_extracts import parse_extracts, read_lines
 from tripmart.sources.exchange_rates import current_quote, read_snapshots
 from tripmart.sources.landing import LandingFolder
 from tripmart.sources.layouts import conform
-from tripmart.sources.tables import TABLE_TYPES, read_trips
+from tripmart.sources.tables import TABLE_TYPES, read_extract_lines, read_trips
 
 
 def test_monthly_files_of_different_layouts_read_as_one_table(spark, tmp_path):
@@ -65,9 +65,10 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_pa
 
 
 def test_a_csv_folder_is_combined_by_each_files_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Fare_Amount,Airport_fee\n10.5,\n7\n", encoding="utf-8-sig")
-    (tmp_path / "b.csv").write_text('tip_amount,"fare_amount"\n"1,5",8\n')
-    trips, rejected = parse_extracts(read_lines(spark, str(tmp_path)))
+    (tmp_path / "extracts").mkdir()
+    (tmp_path / "extracts/a.csv").write_text("Fare_Amount,Airport_fee\n10.5,\n7\n", encoding="utf-8-sig")
+    (tmp_path / "extracts/b.csv").write_text('tip_amount,"fare_amount"\n"1,5",8\n')
+    trips, rejected = parse_extracts(read_extract_lines(spark, str(tmp_path)))
     expected = [(10.5, None, None), (8.0, None, 0.0)]
     assert rows(trips.orderBy("file_name"), "fare_amount", "tip_amount", "airport_fee") == expected
     assert rows(rejected, "line_no", "reason", "line_text") == [(3, "field_count", "7")]

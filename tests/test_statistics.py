@@ -11,7 +11,7 @@ from tests.comparison import assert_same_table, run_sql
 from tripmart.operators import exploration
 from tripmart.operators.facts import build_facts
 from tripmart.operators.outliers import fare_baseline, flag_fare_outliers, trim_fares
-from tripmart.operators.profiling import approx_distinct_counts, approx_price_quartiles
+from tripmart.operators.profiling import approx_distinct_counts, approx_price_quartiles, column_profile
 from tripmart.operators.quantiles import describe, value_counts
 from tripmart.queries import profiling, reports, sampling
 from tripmart.queries.sql import expected_sql
@@ -133,6 +133,14 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, larger_data_di
         assert distinct == pytest.approx(years[year][column].nunique(), rel=0.05)
 
 
+def test_an_empty_table_still_has_a_profile_for_each_column(spark):
+    assert sorted(rows(column_profile(frame(spark, []), ["fare_amount", "store_and_fwd_flag"]))) == [
+        ("fare_amount", 0, 0, 0, 0, None, None, None),
+        ("store_and_fwd_flag", 0, 0, 0, 0, None, None, None),
+    ]
+    assert rows(exploration.medians(frame(spark, []), ["fare_amount"])) == [("fare_amount", 0, None)]
+
+
 def test_sketches_of_nothing_give_no_estimate(spark):
     no_fares = frame(spark, [trip(fare_amount=None)])
     quartiles = approx_price_quartiles(no_fares.limit(0), ["fare_amount"])

@@ -51,7 +51,7 @@ def build_facts(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame
 
 def assign_trip_ids(facts: DataFrame, first_id: int = 1) -> Numbered:
     """Number facts in load order, so that each file owns one unbroken range of ``trip_id``."""
-    return number_rows(facts, [name for name in LOAD_ORDER if name in facts.columns], "trip_id", first_id)
+    return number_rows(facts, LOAD_ORDER, "trip_id", first_id)
 
 
 def as_stored(facts: DataFrame) -> DataFrame:

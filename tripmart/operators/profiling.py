@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.literals import literal, quoted
 from tripmart.functions.numeric import percent, round_half_even
 from tripmart.functions.times import label_year
-from tripmart.operators.quantiles import QUARTILES, describe, value_counts
+from tripmart.operators.quantiles import QUARTILES, describe, table_value_counts, value_counts
 from tripmart.schemas import NUMERIC_COLUMNS, PICKUP, PRICE_COLUMNS, TRIP_COLUMNS
 from tripmart.sources.files import small_table
 from tripmart.workspace import materialize
@@ -104,7 +104,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> Da
         is_number = kind.startswith(("tinyint", "smallint", "int", "bigint", "float", "double", "decimal"))
         number = "double(value)" if is_number else "double(NULL)"
         valid = "sum(IF(value IS NULL, 0, count))"
-        return value_counts(rows, names).groupBy("column_name").agg(
+        return table_value_counts(rows, names).groupBy("column_name").agg(
             F.expr(f"{valid} AS valid_count"),
             F.expr("sum(IF(value IS NULL, count, 0)) AS missing_count"),
             F.expr("count(value) AS distinct_count"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.literals import lookup, quoted
+from tripmart.sources.files import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -29,6 +30,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return counts.selectExpr(*by, f"nvl({name}, '') AS column_name", "value", "count")
 
 
+def table_value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``value_counts`` of a whole table, plus a count of 0 per column so that an empty table still names them all."""
+    counts = value_counts(rows, columns)
+    return counts.union(small_table(rows.sparkSession, ((name, None, 0) for name in columns), dict(counts.dtypes)))
+
+
 def describe(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Per group, from its ``count`` of each ``value``: value_count, sum, mean, std, min, the percentiles and max.
 

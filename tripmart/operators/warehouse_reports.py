@@ -112,6 +112,7 @@ def tip_percentiles_top_zones(
     ranking = totals(facts if zone_totals is None else zone_totals, "pu_location_id")
     best = ranking.orderBy(F.desc("fare_sum"), "pu_location_id").limit(limit).select("pu_location_id")
     named = look_up(best, "pu_location_id", zones, "inner", zone="zone")
+    # The broadcast side has at most `limit` rows.
     tips = facts.join(F.broadcast(named), "pu_location_id").selectExpr("zone", f"{hundredths('tip_amount')} AS value")
     report = describe(tips.groupBy("zone", "value").count(), ["zone"], TIP_PERCENTILES).selectExpr(
         "zone",

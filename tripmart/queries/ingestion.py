@@ -14,9 +14,10 @@ from tripmart.queries.inputs import quote_of
 from tripmart.schemas import PICKUP, PRICE_COLUMNS
 from tripmart.sources import csv_extracts, exchange_rates
 from tripmart.sources.catalogues import parse_zone_lines
+from tripmart.sources.files import store
 from tripmart.sources.landing import LandingFolder, write_monthly_files
 from tripmart.sources.layouts import union_layouts
-from tripmart.sources.tables import read_table, read_trips, scan_trips
+from tripmart.sources.tables import read_extract_lines, read_table, read_trips, scan_trips
 from tripmart.workspace import new_folder
 
 
@@ -47,17 +48,18 @@ def union_drifted_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV extracts as one typed table. Broken lines are stored apart."""
-    return combine_extracts(read_table(spark, data_dir, "trip_csv_lines"), new_folder(spark, "extracts"))["trips"]
+    folder = new_folder(spark, "extracts")
+    return store(combine_extracts(read_extract_lines(spark, data_dir), folder), f"{folder}/trips")
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV extracts that give no trip, whole and with the reason, to send back to their source."""
-    return csv_extracts.parse_extracts(read_table(spark, data_dir, "trip_csv_lines"))[1]
+    return csv_extracts.parse_extracts(read_extract_lines(spark, data_dir))[1]
 
 
 def detect_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column across all CSV extracts, and how many values speak for each type."""
-    return csv_extracts.detect_types(read_table(spark, data_dir, "trip_csv_lines"))
+    return csv_extracts.detect_types(read_extract_lines(spark, data_dir))
 
 
 def scan_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:

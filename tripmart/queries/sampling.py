@@ -8,9 +8,11 @@ from tripmart.operators.derived import derive
 from tripmart.operators.facts import build_facts
 from tripmart.operators.sampling import SEED, Draw, sample_fraction
 from tripmart.operators.warehouse_reports import estimate_monthly_revenue
+from tripmart.plans.extract_reports import refresh_reports
 from tripmart.plans.samples import MonthlySamples
 from tripmart.queries.inputs import quote_of
 from tripmart.schemas import DROPOFF, PICKUP, PRICE_COLUMNS
+from tripmart.sources.catalogues import read_codes, read_zones
 from tripmart.sources.tables import read_trips, scan_trips
 from tripmart.workspace import new_folder
 
@@ -21,12 +23,18 @@ _WHEN_AND_WHERE = (PICKUP, DROPOFF, "pulocationid", "dolocationid")
 
 def monthly_samples_mxn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a CSV sample of up to 10,000 trips per file, with peso prices, and return the stored rows."""
-    samples = MonthlySamples(spark, new_folder(spark, "samples"))
-    samples.write(read_trips(spark, data_dir), quote_of(spark, data_dir).rate)
+    samples = _stored_samples(spark, data_dir)
     prices = (*PRICE_COLUMNS, *(f"{name}_mxn" for name in PRICE_COLUMNS))
     return samples.read().selectExpr("year", "month", *_WHEN_AND_WHERE, *prices, "usd_mxn_rate", "sampled_at")
 
 
+def report_on_monthly_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly samples, then combine their CSV files into totals by place, hour and payment."""
+    trips = _stored_samples(spark, data_dir).read()
+    zones, payments = read_zones(spark, data_dir), read_codes(spark, data_dir, "payment_codes")
+    return refresh_reports(trips, zones, payments, new_folder(spark, "sample-reports"))
+
+
 def sample_fraction_per_file(spark: SparkSession, data_dir: str, fraction: float = EXPLORATION_FRACTION) -> DataFrame:
     """Exactly that share of each file's rows, for exploring with tools that cannot hold them all."""
     columns = ("vendorid", *_WHEN_AND_WHERE, "trip_distance", "fare_amount", "tip_amount", "total_amount")
@@ -51,3 +59,9 @@ def sampled_revenue_estimate(spark: SparkSession, data_dir: str, fraction: float
     """Monthly trips and revenue scaled up from a sample. Its size need not be exact, so no row is shuffled."""
     sampled_facts = build_facts(scan_trips(spark, data_dir).sample(fraction=fraction, seed=SEED))
     return estimate_monthly_revenue(sampled_facts, fraction, DEFAULT_RULES.years)
+
+
+def _stored_samples(spark: SparkSession, data_dir: str) -> MonthlySamples:
+    samples = MonthlySamples(spark, new_folder(spark, "samples"))
+    samples.write(read_trips(spark, data_dir), quote_of(spark, data_dir).rate)
+    return samples

@@ -5,4 +5,5 @@ SELECT this.borough, this.year, this.month, this.cents / 100 AS revenue, base.ce
     sign(this.cents - base.cents)
         * ((20000 * abs(this.cents - base.cents) + base.cents) // nullif(2 * base.cents, 0)) / 100 AS yoy_pct_change
 FROM months AS this
-LEFT JOIN months AS base ON base.borough IS NOT DISTINCT FROM this.borough AND base.year = this.year - 1 AND base.month = this.month
+LEFT JOIN months AS base ON base.borough IS NOT DISTINCT
+FROM this.borough AND base.year = this.year - 1 AND base.month = this.month

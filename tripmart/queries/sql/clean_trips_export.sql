@@ -1,4 +1,5 @@
-SELECT file_month[:4]::INT AS source_year, vendorid, tpep_pickup_datetime AS pickup_dt, tpep_dropoff_datetime AS dropoff_dt,
+SELECT file_month[:4]::INT AS source_year, vendorid, tpep_pickup_datetime AS pickup_dt,
+    tpep_dropoff_datetime AS dropoff_dt,
     passenger_count, trip_distance, ratecodeid, pulocationid, dolocationid, payment_type, fare_amount, extra, mta_tax,
     tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee,
     hour(pickup_dt)::INT AS hour, (isodow(pickup_dt) - 1)::INT AS dayofweek, dayname(pickup_dt) AS day_name,

@@ -6,7 +6,8 @@ LEFT JOIN (
         if(payment_type = 1, 'card', NULL),
         if(payment_type = 2, 'cash', NULL),
         if(payment_type = 1 AND tip_amount = 0, 'card_no_tip', NULL),
-        if(isodow(tpep_pickup_datetime) <= 5 AND hour(tpep_pickup_datetime) IN (16, 17, 18, 19), 'weekday_evening', NULL),
+        if(isodow(tpep_pickup_datetime) <= 5 AND hour(tpep_pickup_datetime) IN (16, 17, 18, 19), 'weekday_evening',
+            NULL),
         if(trip_distance >= 10 AND passenger_count >= 3, 'long_group', NULL)
     ]) AS segment
     FROM uncleaned_trips

@@ -6,7 +6,8 @@ SELECT later.name AS column_a, earlier.name AS column_b, coalesce(pairs, 0) AS r
 FROM places AS later JOIN places AS earlier ON later.place > earlier.place
 LEFT JOIN (
     SELECT a.place AS place_a, b.place AS place_b, count(*) AS pairs,
-        if(min(a.number) < max(a.number) AND min(b.number) < max(b.number), corr(a.number, b.number), NULL) AS correlation
+        if(min(a.number) < max(a.number) AND min(b.number) < max(b.number), corr(a.number, b.number),
+            NULL) AS correlation
     FROM cells AS a JOIN cells AS b USING (row_id)
     GROUP BY a.place, b.place
 ) ON place_a = later.place AND place_b = earlier.place

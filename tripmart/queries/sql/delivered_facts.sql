@@ -12,7 +12,8 @@ SELECT origin, file_month,
     payment_type::SMALLINT AS payment_type_id,
     try_cast(try_cast(COLUMNS(['fare_amount', 'tip_amount', 'tolls_amount', 'total_amount'])::VARCHAR
         AS DECIMAL(18, 2)) AS DECIMAL(10, 2)),
-    try_cast(try_cast(COLUMNS(['extra', 'mta_tax', 'improvement_surcharge', 'congestion_surcharge', 'airport_fee'])::VARCHAR
+    try_cast(try_cast(COLUMNS(['extra', 'mta_tax', 'improvement_surcharge', 'congestion_surcharge',
+        'airport_fee'])::VARCHAR
         AS DECIMAL(18, 2)) AS DECIMAL(8, 2)),
     least(greatest(tip_pct, 0), 99999.99)::DECIMAL(10, 2) AS tip_pct,
     least(greatest(price_per_mile, 0), 99999999.9999)::DECIMAL(12, 4) AS price_per_mile,

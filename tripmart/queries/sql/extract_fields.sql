@@ -1,5 +1,6 @@
 SELECT *, if(len(regexp_extract_all(line_text, '"')) % 2 = 0, list_transform(
-    regexp_extract_all(if(line_no = 1, lower(ltrim(line_text, chr(65279))), line_text) || ',', '((?:"[^"]*"|[^,"])*),', 1),
+    regexp_extract_all(if(line_no = 1, lower(ltrim(line_text, chr(65279))), line_text) || ',', '((?:"[^"]*"|[^,"])*),',
+        1),
     lambda field: if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
 ), NULL) AS fields
 FROM trip_csv_lines

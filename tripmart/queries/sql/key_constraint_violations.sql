@@ -10,4 +10,5 @@ SELECT line_no, 'borough_too_long', zone_id, length(borough) FROM scan_zone_csv
 UNION ALL
 SELECT line_no, 'zone_too_long', zone_id, length(zone) FROM scan_zone_csv WHERE length(zone) > 60
 UNION ALL
-SELECT line_no, 'service_zone_too_long', zone_id, length(service_zone) FROM scan_zone_csv WHERE length(service_zone) > 30
+SELECT line_no, 'service_zone_too_long', zone_id, length(service_zone)
+FROM scan_zone_csv WHERE length(service_zone) > 30

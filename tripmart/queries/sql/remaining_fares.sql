@@ -4,6 +4,7 @@ UNION ALL
 SELECT round_no + 1, fare
 FROM (
     SELECT *, bool_or(outlying) OVER () AS any_outlying
-    FROM (SELECT *, abs(fare - avg(fare) OVER ()) > 3 * nullif(stddev_samp(fare) OVER (), 0) AS outlying FROM remaining_fares)
+    FROM (SELECT *, abs(fare - avg(fare) OVER ()) > 3 * nullif(stddev_samp(fare) OVER (), 0) AS outlying
+    FROM remaining_fares)
 )
 WHERE any_outlying AND NOT outlying

@@ -1,5 +1,6 @@
 SELECT *
 FROM (SELECT dayofweek, printf('h%02d', hour) AS cell, trips FROM weekday_hour_counts)
 PIVOT (max(trips) FOR cell IN (
-    h00, h01, h02, h03, h04, h05, h06, h07, h08, h09, h10, h11, h12, h13, h14, h15, h16, h17, h18, h19, h20, h21, h22, h23
+    h00, h01, h02, h03, h04, h05, h06, h07, h08, h09, h10, h11, h12, h13, h14, h15, h16, h17, h18, h19, h20, h21, h22,
+    h23
 ))

@@ -1,6 +1,7 @@
 """The input folder: one Parquet file or folder per table, named ``<table>.parquet``.
 
-In place of the ``raw_trips`` table, the folder may hold the monthly files themselves under ``raw/<year>/``.
+In place of the ``raw_trips`` table, the folder may hold the monthly files themselves under ``raw/<year>/``, and
+in place of ``trip_csv_lines`` the CSV files under ``extracts/``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from tripmart.functions.literals import is_in
 from tripmart.functions.times import Years, months_of
 from tripmart.schemas import DIMENSION_TYPES, RAW_TRIP_TYPES, ddl
 from tripmart.sources import folders
+from tripmart.sources.csv_extracts import read_lines
 from tripmart.sources.landing import LandedTable, Landing, LandingFolder
 from tripmart.sources.layouts import conform, nan_to_null
 
 MONTHLY_FILES = "raw"
+CSV_EXTRACTS = "extracts"
 
 TABLE_TYPES = {
     "raw_trips": RAW_TRIP_TYPES,
@@ -73,6 +76,14 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(conform(read_table(spark, data_dir, "incoming_trips")))
 
 
+def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the CSV extracts."""
+    folder = f"{data_dir}/{CSV_EXTRACTS}"
+    if folders.is_folder(spark, folder) and not has_table(spark, data_dir, "trip_csv_lines"):
+        return read_lines(spark, folder)
+    return read_table(spark, data_dir, "trip_csv_lines")
+
+
 def open_landing(spark: SparkSession, data_dir: str, years: Years | None = None) -> Landing:
     """The monthly files of the given years, or of all, for an ingest."""
     if _holds_monthly_files(spark, data_dir):
