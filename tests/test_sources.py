@@ -55,12 +55,13 @@ def test_text_that_is_no_time_becomes_null(spark):
     assert values(conform(texts), PICKUP) == [datetime(2024, 3, 10, 2, 30), None]
 
 
-def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_path):
+def test_lines_keep_their_numbers_however_files_are_split_among_tasks(spark, tmp_path):
     content = {"a.csv": [f"line {number}" if number % 50 else "" for number in range(1, 2000)], "b.csv": ["only"]}
     for name, lines in content.items():
         (tmp_path / name).write_text("\r\n".join(lines))
     with using(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        found = rows(read_lines(spark, str(tmp_path)), "substring_index(file_name, '/', -1)", "line_no", "line_text")
+        numbered = read_lines(spark, str(tmp_path))
+    found = rows(numbered, "substring_index(file_name, '/', -1)", "line_no", "line_text")
     assert sorted(found) == [(name, *line) for name, lines in content.items() for line in enumerate(lines, 1)]
 
 

@@ -17,6 +17,11 @@ from tripmart.queries import profiling, reports, sampling
 from tripmart.queries.sql import expected_sql
 
 
+@pytest.fixture(params=["larger_data_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def numbers(spark, *columns):
     return frame(spark, list(zip(*columns)), dict.fromkeys("abc"[: len(columns)], "double"))
 
@@ -31,6 +36,9 @@ def relation(name, folder):
 
 def assert_within_one_percent_of_rank(estimates, levels, observed):
     observed = np.sort(observed.dropna().astype(float))
+    if not len(observed):
+        assert estimates == [None] * len(levels)
+        return
     for estimate, level in zip(estimates, levels):
         low = max(math.floor((level - 0.01) * len(observed)), 1)
         high = min(math.ceil((level + 0.01) * len(observed)) + 1, len(observed))
@@ -104,29 +112,29 @@ def test_trimming_matches_a_plain_loop(spark):
     assert len(fares) == 90 and trimmed[-1][-1] == 0
 
 
-def test_estimated_price_quartiles_are_close_in_rank(spark, larger_data_dir):
-    trips = relation("uncleaned_trips", larger_data_dir)
+def test_estimated_price_quartiles_are_close_in_rank(spark, folder):
+    trips = relation("uncleaned_trips", folder)
     files = {"all": trips, **dict(list(trips.groupby("file_month")))}
-    estimates = rows(profiling.approx_price_quartiles(spark, larger_data_dir))
+    estimates = rows(profiling.approx_price_quartiles(spark, folder))
     assert len(estimates) == 9 * len(files)
     for month, column, count, *quartiles in estimates:
         assert count == files[month][column].count()
         assert_within_one_percent_of_rank(quartiles, (0.25, 0.5, 0.75), files[month][column])
 
 
-def test_estimated_tip_percentiles_are_close_in_rank(spark, larger_data_dir):
-    tips = dict(list(relation("facts", larger_data_dir).groupby(["pu_location_id", "year"]).tip_amount))
-    estimates = rows(reports.approx_tip_percentiles(spark, larger_data_dir))
+def test_estimated_tip_percentiles_are_close_in_rank(spark, folder):
+    tips = dict(list(relation("facts", folder).groupby(["pu_location_id", "year"]).tip_amount))
+    estimates = rows(reports.approx_tip_percentiles(spark, folder))
     assert len(estimates) == len(tips)
     for zone, year, trips, *percentiles in estimates:
         assert trips == len(tips[zone, year])
         assert_within_one_percent_of_rank(percentiles, (0.25, 0.5, 0.75, 0.9), tips[zone, year])
 
 
-def test_estimated_distinct_counts_are_within_five_percent(spark, larger_data_dir):
-    trips = relation("uncleaned_trips", larger_data_dir)
+def test_estimated_distinct_counts_are_within_five_percent(spark, folder):
+    trips = relation("uncleaned_trips", folder)
     years = dict(list(trips.groupby(trips.file_month.str[:4].astype(int))))
-    estimates = rows(profiling.approx_distinct_profile(spark, larger_data_dir))
+    estimates = rows(profiling.approx_distinct_profile(spark, folder))
     assert len(estimates) == 19 * len(years)
     for year, column, valid, distinct in estimates:
         assert valid == years[year][column].count()
@@ -155,9 +163,9 @@ def test_distinct_counts_stay_close_beyond_the_size_of_the_sketch(spark):
     assert estimates == {"a": pytest.approx(300_000, rel=0.05), "b": 1}
 
 
-def test_revenue_estimated_from_a_sample_is_within_six_deviations(spark, larger_data_dir):
-    facts = relation("build_fact_trips", larger_data_dir)
-    estimates = rows(sampling.sampled_revenue_estimate(spark, larger_data_dir))
+def test_revenue_estimated_from_a_sample_is_within_six_deviations(spark, folder):
+    facts = relation("build_fact_trips", folder)
+    estimates = rows(sampling.sampled_revenue_estimate(spark, folder))
     assert len(estimates) == 36
     for year, month, trips, revenue in estimates:
         fares = facts.fare_amount[(facts.year == year) & (facts.month == month)]
@@ -165,6 +173,16 @@ def test_revenue_estimated_from_a_sample_is_within_six_deviations(spark, larger_
         assert abs(revenue - fares.sum()) <= 6 * math.sqrt(3 * (fares**2).sum())
 
 
-def test_sampled_correlations_are_exact_when_the_sample_holds_every_row(spark, data_dir):
-    expected = run_sql(expected_sql("correlation_matrix"), data_dir)
-    assert_same_table(sampling.sampled_correlation_matrix(spark, data_dir), expected)
+def test_sampled_correlations_are_exact_when_the_sample_holds_every_row(spark, folder):
+    expected = run_sql(expected_sql("correlation_matrix"), folder)
+    assert_same_table(sampling.sampled_correlation_matrix(spark, folder), expected)
+
+
+def test_correlation_from_a_true_sample_is_close_to_that_of_all_complete_rows(spark):
+    chance = np.random.default_rng(3)
+    a = chance.normal(size=6000)
+    b = a + chance.normal(size=6000)
+    table = numbers(spark, [*a.tolist(), *[9e9] * 3000], [*b.tolist(), *[None] * 3000])
+    sample = exploration.sample_complete_rows(table, table.columns, size=2000)
+    expected = [("b", "a", 2000, pytest.approx(np.corrcoef(a, b)[0, 1], abs=0.05))]
+    assert rows(exploration.correlations(sample.rows, table.columns)) == expected

@@ -39,8 +39,8 @@ def table_value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Per group, from its ``count`` of each ``value``: value_count, sum, mean, std, min, the percentiles and max.
 
-    Nulls are skipped, and a group that has only nulls keeps its row. A percentile is interpolated linearly at
-    position level * (n - 1); for whole or decimal values the result is an exact decimal.
+    A value's count may come in several rows. Nulls are skipped, and a group that has only nulls keeps its row. A
+    percentile is interpolated linearly at position level * (n - 1), exactly so for whole or decimal values.
     """
     ranked = _rank(counts, by)
     positions = {name: f"({Decimal(str(level)):f} * (total - 1))" for name, level in levels.items()}

@@ -4,7 +4,7 @@ Every row gets a pseudo-random ``draw_key``, and a draw of k rows takes those wi
 uniform, so the k-th smallest is known in advance to within a narrow band; only the keys in that band are sorted,
 and the draw itself is a plain filter.
 
-A key is a hash of the seed and the row's ``identity``. Rows that have identity columns are never shuffled.
+A key is a hash of the seed and the row's ``identity``. Given identity columns, only likely winners are shuffled.
 Otherwise a row's identity is its content together with which copy of that content it is, so that identical rows
 are drawn independently.
 """
@@ -26,10 +26,13 @@ SEED = 42
 DRAW_KEY = "draw_key"
 
 _KEY_RANGE = 2**62
+# Per-file samples up to this size rank their candidates directly, one file per task.
 _MAX_RANKED_IN_ONE_TASK = 20_000
+# A group of identical rows is numbered in blocks of this size, which go to different tasks.
 _COPIES_PER_BLOCK = 50_000
-_COPIES_TESTED_ONE_BY_ONE = 64
+# A draw of less than this share of the rows first shortlists them by fingerprint.
 _SHORTLIST_BELOW_SHARE = 0.1
+_COPIES_TESTED_ONE_BY_ONE = 64
 _MAX_BROADCAST_FINGERPRINTS = 5_000_000
 
 
@@ -114,7 +117,7 @@ def extend_samples(
     """
     ceiling = _key_ceiling(dict.fromkeys(populations, size), populations, draw)
     candidates = _key_by_identity(arriving, draw).where(f"{DRAW_KEY} <= {ceiling}").selectExpr(*samples.columns)
-    return _first_by_key(samples.union(candidates), str(size), draw)
+    return _first_by_key(samples.union(candidates), str(size), len(populations))
 
 
 def _sample(rows: DataFrame, size_for: Callable[[int], int], draw: Draw) -> Sample:
@@ -133,17 +136,17 @@ def _sample(rows: DataFrame, size_for: Callable[[int], int], draw: Draw) -> Samp
     candidates = keyed.where(f"{DRAW_KEY} <= {ceiling}")
 
     if draw.per_file and max(sizes.values()) <= _MAX_RANKED_IN_ONE_TASK:
-        drawn = _first_by_key(candidates, lookup(draw.stratum, sizes), draw)
+        drawn = _first_by_key(candidates, lookup("file_month", sizes), len(sizes))
     else:
         candidates = materialize(candidates)
         drawn = candidates.where(_among_smallest(candidates, sizes, populations, draw))
     return Sample(drawn.selectExpr(*map(quoted, rows.columns)), sizes, populations)
 
 
-def _first_by_key(candidates: DataFrame, size: str, draw: Draw) -> DataFrame:
-    """Rank candidates directly, of which a stratum has few more than ``size``. A repeated key counts once."""
-    by_key = f"OVER (PARTITION BY {draw.stratum} ORDER BY {DRAW_KEY})"
-    ranked = candidates.selectExpr(
+def _first_by_key(candidates: DataFrame, size: str, files: int) -> DataFrame:
+    """Rank candidates directly, of which a file has few more than ``size``. A repeated key counts once."""
+    by_key = f"OVER (PARTITION BY file_month ORDER BY {DRAW_KEY})"
+    ranked = candidates.repartition(max(files, 1), "file_month").selectExpr(
         "*", f"dense_rank() {by_key} AS _rank", f"rank() {by_key} = row_number() {by_key} AS _new"
     )
     return ranked.where(f"_new AND _rank <= {size}").drop("_rank", "_new")

@@ -14,6 +14,7 @@ from tripmart.functions.times import SPANISH_DAYS, Years, day_name
 from tripmart.functions.trips import distance_band_name, distance_band_number
 from tripmart.operators.lookups import look_up
 from tripmart.operators.quantiles import describe
+from tripmart.workspace import materialize
 
 TIP_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 # An estimated percentile is off by at most 1 / RANK_ACCURACY in rank.
@@ -102,19 +103,19 @@ def month_over_month(facts: DataFrame) -> DataFrame:
     return report.orderBy("year", "month")
 
 
-def tip_percentiles_top_zones(
-    facts: DataFrame, zones: DataFrame, limit: int = 10, zone_totals: DataFrame | None = None
-) -> DataFrame:
+def tip_percentiles_top_zones(facts: DataFrame, zones: DataFrame, limit: int = 10) -> DataFrame:
     """Exact tip percentiles and the mean tip, by zone name, for the pickup ids with most revenue.
 
-    ``zone_totals`` saves the first of two scans if totals by pickup id exist already.
+    Trips and fares per pickup id and tip, from one scan, give both the ranking and the percentiles.
     """
-    ranking = totals(facts if zone_totals is None else zone_totals, "pu_location_id")
-    best = ranking.orderBy(F.desc("fare_sum"), "pu_location_id").limit(limit).select("pu_location_id")
-    named = look_up(best, "pu_location_id", zones, "inner", zone="zone")
+    by_tip = totals(facts.selectExpr("*", f"{hundredths('tip_amount')} AS value"), "pu_location_id", "value")
+    by_tip = materialize(by_tip.select("pu_location_id", "value", "trips", "fare_sum"))
+    revenues = by_tip.groupBy("pu_location_id").agg(F.expr("sum(fare_sum) AS fare_sum"))
+    best = revenues.orderBy(F.desc("fare_sum"), "pu_location_id").limit(limit)
     # The broadcast side has at most `limit` rows.
-    tips = facts.join(F.broadcast(named), "pu_location_id").selectExpr("zone", f"{hundredths('tip_amount')} AS value")
-    report = describe(tips.groupBy("zone", "value").count(), ["zone"], TIP_PERCENTILES).selectExpr(
+    in_best = by_tip.join(F.broadcast(best), "pu_location_id", "left_semi")
+    named = look_up(in_best, "pu_location_id", zones, "inner", zone="zone").withColumnRenamed("trips", "count")
+    report = describe(named, ["zone"], TIP_PERCENTILES).selectExpr(
         "zone",
         *(f"{from_hundredths(name)} AS {name}" for name in TIP_PERCENTILES),
         f"{rounded_quotient('sum', 'value_count')} AS avg_tip",

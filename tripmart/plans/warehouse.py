@@ -126,12 +126,12 @@ def publish_labelled_view(facts: DataFrame, dimensions: Mapping[str, DataFrame])
 def store_reports(star: StarSchema, output_dir: str) -> dict[str, DataFrame]:
     """Store the ten analytical reports under their names, replacing earlier ones.
 
-    All read one listing of the fact files. Totals by zone and month are computed once and serve seven of them.
+    All read one listing of the fact files. Totals by zone and month are computed once and serve six of them.
     """
     facts, zones = star.facts(), star.dimension("dim_zone")
     totals = materialize(reports.totals(facts, "pu_location_id", "year", "month"))
     results = {
-        "tip_percentiles_top_zones": reports.tip_percentiles_top_zones(facts, zones, zone_totals=totals),
+        "tip_percentiles_top_zones": reports.tip_percentiles_top_zones(facts, zones),
         "fare_outliers": top_fare_outliers(facts),
         "hour_rank_by_weekday": reports.hour_rank_by_weekday(facts),
         "distance_segments": reports.distance_segments(facts),

@@ -27,17 +27,19 @@ END"""
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of a CSV file, or of all below a folder, without moving them.
+    """Number the lines of a CSV file, or of all below a folder, without shuffling them.
 
-    Each task numbers the block it reads; a first pass tells it how many lines come before that block.
+    Each task numbers the block it reads, and the blocks' sizes then say where each starts. The blocks are
+    checkpointed first, because a second scan could cut the files elsewhere once executors have come or gone.
     """
     block = ["file_name", "block_start"]
-    lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv*").selectExpr(
+    scan = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv*").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
+    lines = materialize(scan)
     blocks = lines.groupBy(block).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = blocks.select(*block, (last_line - F.col("last_serial")).alias("shift"))
