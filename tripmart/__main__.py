@@ -1,3 +1,5 @@
+"""Runs the command line, as ``python -m tripmart`` or as the script given to spark-submit."""
+
 import sys
 
 from tripmart.cli import main
