@@ -54,8 +54,8 @@ def signatures(text: Column, spots: Spots = Spots()) -> Column:
         return F.when(F.size(content) > 0, found).otherwise(F.array(F.xxhash64(text)))
 
     def spot(words: Column) -> Column:
-        places = F.transform(words, lambda word, place: F.when(~word.isin("", *spots.anchors), place))
-        return let(F.array_compact(places), lambda content: chains(words, content))
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda place: ~words[place].isin("", *spots.anchors))
+        return let(places, lambda content: chains(words, content))
 
     spotted = let(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), spot)
     return F.when(text != "", spotted).otherwise(F.array().cast("array<long>"))
@@ -68,6 +68,11 @@ def likeness(first: Column, second: Column, floor: float = 0.0) -> Column:
     return F.when(first == second, 1.0).when(F.least(*sizes) / F.greatest(*sizes) < floor, 0.0).otherwise(jaccard)
 
 
+def fingerprint_likeness(first: Column, second: Column, floor: float = 0.0) -> Column:
+    """The ``likeness`` of two fingerprints as ``add_fingerprints`` writes them."""
+    return let(F.array(F.split(first, " "), F.split(second, " ")), lambda sets: likeness(sets[0], sets[1], floor))
+
+
 def add_fingerprints(docs: DataFrame, compare_with: Mapping[str, str] = {}, spots: Spots = Spots()) -> DataFrame:
     """Add ``fingerprint``: the signatures of ``text`` in hexadecimal, joined by spaces.
 
