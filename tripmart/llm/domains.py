@@ -1,4 +1,4 @@
-"""A classifier that gives each text a posterior over domains: softmax regression on hashed words and word endings."""
+"""A classifier that gives each text a posterior over domains: softmax regression on telling words and endings."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -9,29 +9,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import as_lists, hash_each, split_words, text_slices
+from tripmart.llm.batches import as_lists, hash_each, split_words, tally, text_slices
 from tripmart.llm.columns import ids_and_texts
-from tripmart.llm.examples import Features, featurized, label_counts, sample_per_label, unit_features, unpack
+from tripmart.llm.examples import Features, featurized, label_counts, sample_per_label, unpack
 
-FEATURE_BITS = 17
+FEATURE_BITS = 30
+FEATURES_PER_DOMAIN = 100
 
-_EPOCHS = 8
-_LEARNING_RATE = 4.0
+_STEPS = 1000
+_PENALTY = 0.005
+_FITTED = "features array<int>, weights array<double>, bias array<double>"
 
 
 class DomainModel(NamedTuple):
-    """The domains in order, a column of feature weights for each, and their biases."""
+    """The domains in order, the sorted hashes of the features, a row of weights for each, and the biases."""
 
     domains: list[str]
+    features: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
-    def posterior(self, features: Features) -> np.ndarray:
-        """The probability of each domain."""
-        indices, values = features
-        scores = values @ self.weights.take(indices, axis=0) + self.bias
-        odds = np.exp(scores - scores.max())
-        return odds / odds.sum()
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Inside a task: each text's number of words, and its row of probabilities."""
+        sizes, scores = [], []
+        for size, features in _word_features(texts):
+            sizes.append(size)
+            scores.append(_present(self.features, features) @ self.weights)
+        return np.array(sizes), _softmax(np.array(scores) + self.bias)
 
 
 def train_domain_model(
@@ -47,18 +51,18 @@ def train_domain_model(
     rows = rows.join(ids_and_texts(docs), "doc_id", "left_semi")
     counts = label_counts(rows, "doc_id")
     if not counts:
-        return DomainModel(["unlabelled"], np.zeros((1 << FEATURE_BITS, 1), np.float32), np.zeros(1))
+        return DomainModel(["unlabelled"], np.zeros(0, np.int32), np.zeros((0, 1)), np.zeros(1))
     chosen = F.broadcast(sample_per_label(rows, "doc_id", counts, examples_per_domain, seed))
     sample = ids_and_texts(docs).join(chosen, "doc_id").groupBy("label", "rank").agg(F.max("text").alias("text"))
 
     def fit(examples: pa.Table) -> pa.Table:
-        model = _fit(examples.sort_by([("label", "ascending"), ("rank", "ascending")]), counts, seed)
-        return pa.table({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+        model = _fit(examples.sort_by([("label", "ascending"), ("rank", "ascending")]), counts)
+        return pa.table({"features": [model.features], "weights": [model.weights.ravel()], "bias": [model.bias]})
 
     examples = featurized(sample, lambda texts: (features for _, features in _word_features(texts)))
-    fitted = examples.groupBy().applyInArrow(fit, "weights binary, bias array<double>").collect()[0]
-    weights = np.frombuffer(fitted.weights, np.float32).reshape(-1, len(counts))
-    return DomainModel(list(counts), weights, np.array(fitted.bias))
+    (fitted,) = examples.groupBy().applyInArrow(fit, _FITTED).collect()
+    features, weights, bias = map(np.array, fitted)
+    return DomainModel(list(counts), features.astype(np.int32), weights.reshape(-1, len(counts)), bias)
 
 
 def membership(text: Column, model: DomainModel) -> Column:
@@ -66,8 +70,8 @@ def membership(text: Column, model: DomainModel) -> Column:
 
     @F.arrow_udf("n_tokens long, posterior array<double>")
     def classify(texts: pa.Array) -> pa.Array:
-        sizes, posteriors = zip(*((size, model.posterior(features)) for size, features in _word_features(texts)))
-        lists = as_lists(np.concatenate(posteriors), np.arange(len(texts) + 1) * len(model.domains))
+        sizes, posteriors = model.classify(texts)
+        lists = as_lists(posteriors.ravel(), np.arange(len(texts) + 1) * len(model.domains))
         return pa.StructArray.from_arrays([pa.array(sizes), lists], ["n_tokens", "posterior"])
 
     return classify(text)
@@ -79,27 +83,49 @@ def _word_features(texts: pa.Array) -> Iterator[tuple[int, Features]]:
         hashes = np.stack([hash_each(words.spellings), hash_each(word[-2:] + b" " for word in words.spellings)], 1)
         buckets = (hashes & ((1 << FEATURE_BITS) - 1)).astype(np.int32).take(words.codes, axis=0)
         for start, end in pairwise(words.offsets.tolist()):
-            yield end - start, unit_features(buckets[start:end].ravel())
-
-
-def _fit(table: pa.Table, counts: dict[str, int], seed: int) -> DomainModel:
-    """Stochastic gradient descent, on features scaled by how unevenly the domains use them (Wang and Manning, 2012)."""
-    domains, examples = list(counts), unpack(table)
-    truths = [domains.index(label) for label in table["label"].to_pylist()]
-    sampled = np.maximum(np.bincount(truths, minlength=len(domains)), 1)
-    usage = np.zeros((1 << FEATURE_BITS, len(domains)), np.float32)
-    for (indices, _), truth in zip(examples, truths):
-        usage[indices, truth] += 1 / sampled[truth]
-    pace = np.ptp(np.log(usage + 3 / sampled.min()), axis=1) ** 2
-
-    model = DomainModel(domains, np.zeros_like(usage), np.zeros(len(domains)))
-    random = np.random.default_rng(seed)
-    for epoch in range(_EPOCHS):
-        rate = _LEARNING_RATE / (1 + epoch)
-        for example in random.permutation(len(examples)):
-            indices, values = examples[example]
-            error = model.posterior(examples[example])
-            error[truths[example]] -= 1
-            model.weights[indices] -= np.outer(rate * pace[indices] * values, error)
-            model.bias[:] -= 0.1 * rate * error
-    return model._replace(bias=model.bias + np.log(np.array(list(counts.values())) / sampled))
+            yield end - start, _binary(buckets[start:end].ravel())
+
+
+def _binary(buckets: np.ndarray) -> Features:
+    indices, _ = tally(buckets)
+    return indices, np.ones(len(indices), np.float32)
+
+
+def _present(wanted: np.ndarray, features: Features) -> np.ndarray:
+    indices, _ = features
+    return np.searchsorted(indices, wanted, "right") - np.searchsorted(indices, wanted, "left")
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
+
+
+def _fit(table: pa.Table, counts: dict[str, int]) -> DomainModel:
+    """Accelerated gradient descent on the penalised log loss. A feature is scaled by how telling it is."""
+    examples = unpack(table)
+    truth = table["label"].to_numpy()[:, None] == np.array(list(counts))
+    features, scale = _telling_features(examples, truth)
+    design = np.array([[*_present(features, example) * scale, 1.0] for example in examples])
+    rate = 1 / (np.linalg.norm(design.T @ design, 2) / 2 + _PENALTY)
+    weights = ahead = np.zeros((design.shape[1], len(counts)))
+    for step in range(_STEPS):
+        gradient = design.T @ (_softmax(design @ ahead) - truth) + _PENALTY * ahead
+        weights, previous = ahead - rate * gradient, weights
+        ahead = weights + step / (step + 3) * (weights - previous)
+    undersampling = np.array(list(counts.values())) / np.maximum(truth.sum(axis=0), 1)
+    return DomainModel(list(counts), features, weights[:-1] * scale[:, None], weights[-1] + np.log(undersampling))
+
+
+def _telling_features(examples: list[Features], truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each domain the features whose presence correlates most with it, and each one's largest squared correlation."""
+    features, codes = np.unique(np.concatenate([indices for indices, _ in examples]), return_inverse=True)
+    owners = np.repeat(np.arange(len(examples)), [len(indices) for indices, _ in examples])
+    usage = np.bincount(codes) / len(examples)
+    strength = np.zeros(len(features))
+    for member in truth.T:
+        covariance = np.bincount(codes, member[owners]) / len(examples) - usage * member.mean()
+        squared = covariance**2 / np.maximum(usage * (1 - usage) * member.var(), 1e-12)
+        best = np.argsort(-squared, kind="stable")[:FEATURES_PER_DOMAIN]
+        strength[best] = np.maximum(strength[best], squared[best])
+    return features[strength > 0], strength[strength > 0]

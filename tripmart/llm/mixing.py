@@ -20,15 +20,18 @@ from tripmart.llm.columns import ids_and_texts, uniform_draw, whole_text
 from tripmart.llm.domains import DomainModel, membership
 from tripmart.llm.scratch import Scratch, keep
 
-# A step of length 1 always descends. Longer ones are tried in the same pass, for when most rates sit at a bound.
-_STEP_LENGTHS = 2.0 ** np.arange(8)
+# A plain step of length 1 always descends. Longer ones, and ones that carry on a share of the step before, are tried in
+# the same pass; they help when many rates sit at a bound.
+_STEP_LENGTHS = (1, 2, 4, 8, 16, 32)
+_MOMENTA = (0, 0.5, 1)
+_LEAST_GAIN = 0.02
 
 
 class Mixture(NamedTuple):
     """The wanted mix. Weights are relative, and a domain that has none is unwanted.
 
     Without ``total_tokens``, the mix is as large as the corpus, or as large as its scarcest domain allows. The fit
-    ends when every domain is within ``tolerance`` of that total from its target, or no step comes closer.
+    ends when every domain is within ``tolerance`` of that total from its target, or no step comes notably closer.
     """
 
     weights: Mapping[str, float]
@@ -48,12 +51,12 @@ class Rates(NamedTuple):
     expected: np.ndarray
     targets: np.ndarray
 
-    def of(self, posteriors: np.ndarray) -> np.ndarray:
-        """The rate for each row of posteriors."""
+    def of(self, sizes: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
+        """The rate of each document, from its tokens and its row of posteriors."""
         rates = np.full(len(posteriors), self.start)
         for step in self.steps:
             rates = np.clip(rates + posteriors @ step, 0, self.max_rate)
-        return rates
+        return rates * (sizes > 0)
 
 
 def plan_mixture(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataFrame:
@@ -66,7 +69,12 @@ def plan_mixture(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataF
     """
     members = keep(_members(docs, model, mixture.seed), "domain-members")
     rates = fit_rates(members, model.domains, mixture)
-    rated = members.withColumn("rate", _rate(F.col("n_tokens"), F.col("posterior"), rates))
+
+    @F.arrow_udf("double")
+    def rate(sizes: pa.Array, posteriors: pa.Array) -> pa.Array:
+        return pa.array(rates.of(sizes.to_numpy(), _as_matrix(posteriors)))
+
+    rated = members.withColumn("rate", rate("n_tokens", "posterior"))
     return rated.withColumn("copies", F.floor(F.col("rate") + F.col("draw"))).drop("draw")
 
 
@@ -74,10 +82,13 @@ def mix_documents(docs: DataFrame, model: DomainModel, mixture: Mixture) -> Data
     """Every row, unchanged, as often as ``plan_mixture`` says. Texts are classified twice and never shuffled."""
     with Scratch(docs.sparkSession) as scratch:
         rates = fit_rates(scratch.save(_members(docs, model, mixture.seed)), model.domains, mixture)
-    row = F.struct(*map(quoted, docs.columns)).alias("row")
-    members = docs.select(row, _draw(mixture.seed), F.inline(F.array(membership(whole_text(), model))))
-    copies = F.floor(_rate(F.col("n_tokens"), F.col("posterior"), rates) + F.col("draw")).cast("int")
-    return members.select(F.inline(F.array_repeat("row", copies)))
+
+    @F.arrow_udf("double")
+    def rate(texts: pa.Array) -> pa.Array:
+        return pa.array(rates.of(*model.classify(texts)))
+
+    copies = F.floor(rate(whole_text()) + _draw(mixture.seed)).cast("int")
+    return docs.select(F.inline(F.array_repeat(F.struct(*map(quoted, docs.columns)), copies)))
 
 
 def fit_rates(members: DataFrame, domains: list[str], mixture: Mixture) -> Rates:
@@ -98,47 +109,41 @@ def fit_rates(members: DataFrame, domains: list[str], mixture: Mixture) -> Rates
         missing = rates.targets - rates.expected
         if np.abs(missing).max() <= mixture.tolerance * total:
             break
-        trials = np.outer(_STEP_LENGTHS, missing / supply)
+        last = rates.steps[-1] if rates.steps else 0
+        trials = np.array([length * missing / supply + share * last for share in _MOMENTA for length in _STEP_LENGTHS])
         outcomes = _expected_tokens(members, rates, trials)
         losses = ((outcomes - rates.targets) ** 2 / supply).sum(axis=1)
         best = losses.argmin()
-        if losses[best] > (1 - mixture.tolerance) * (missing**2 / supply).sum():
+        if losses[best] > (1 - _LEAST_GAIN) * (missing**2 / supply).sum():
             break
         rates = rates._replace(steps=(*rates.steps, trials[best]), expected=outcomes[best])
     return rates
 
 
 def _draw(seed: int) -> Column:
-    return uniform_draw(seed, F.col("doc_id").cast("long"), whole_text()).alias("draw")
+    return uniform_draw(seed, F.col("doc_id").cast("long"), whole_text())
 
 
 def _members(docs: DataFrame, model: DomainModel, seed: int) -> DataFrame:
-    return ids_and_texts(docs).select("doc_id", _draw(seed), F.inline(F.array(membership(F.col("text"), model))))
+    classified = F.inline(F.array(membership(F.col("text"), model)))
+    return ids_and_texts(docs).select("doc_id", _draw(seed).alias("draw"), classified)
 
 
 def _as_matrix(posteriors: pa.Array) -> np.ndarray:
     return posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
 
 
-def _rate(n_tokens: Column, posterior: Column, rates: Rates) -> Column:
-    @F.arrow_udf("double")
-    def replay(sizes: pa.Array, posteriors: pa.Array) -> pa.Array:
-        return pa.array(rates.of(_as_matrix(posteriors)) * (sizes.to_numpy() > 0))
-
-    return replay(n_tokens, posterior)
-
-
 def _expected_tokens(members: DataFrame, rates: Rates, trials: np.ndarray) -> np.ndarray:
     """The expected tokens of each domain after each trial step, from one pass."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros_like(trials)
         for batch in batches:
-            posteriors = _as_matrix(batch["posterior"])
-            tried = np.clip(rates.of(posteriors) + trials @ posteriors.T, 0, rates.max_rate)
-            totals += (tried * batch["n_tokens"].to_numpy()) @ posteriors
-        yield pa.record_batch({"cell": np.arange(totals.size), "tokens": totals.ravel()})
-
-    partial = members.select("n_tokens", "posterior").mapInArrow(add_up, "cell long, tokens double")
-    totals = dict(partial.groupBy("cell").sum("tokens").collect())
-    return np.array([totals.get(cell, 0.0) for cell in range(trials.size)]).reshape(trials.shape)
+            sizes, posteriors = batch["n_tokens"].to_numpy(), _as_matrix(batch["posterior"])
+            tried = np.clip(rates.of(sizes, posteriors) + trials @ posteriors.T, 0, rates.max_rate)
+            totals += (tried * sizes) @ posteriors
+        yield pa.record_batch({"tokens": [totals.ravel()]})
+
+    partial = members.select("n_tokens", "posterior").mapInArrow(add_up, "tokens array<double>")
+    sums = ", ".join(f"nvl(sum(tokens[{cell}]), 0)" for cell in range(trials.size))
+    return np.reshape(partial.selectExpr(f"array({sums})").first()[0], trials.shape)
