@@ -10,7 +10,8 @@ _NUMBER = r"\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD_AND_COMMA = r'((?:"[^"]*+"|[^,"]++)*+),'
+_QUOTED = r'(?:"[^"]*+")*+'
+_FIELD = rf'{_QUOTED}(?:[^",][^,]*+)?+'
 
 
 def matches(text: str, pattern: str) -> str:
@@ -19,12 +20,17 @@ def matches(text: str, pattern: str) -> str:
 
 
 def csv_fields(line: str) -> str:
-    """The unquoted, untrimmed fields of a line; null if a quote is left open."""
-    unquoted = """IF(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+    """The unquoted, untrimmed fields of a line; null if a quote is left open.
+
+    A quote opens only at the start of a field. Anywhere else it is plain text, as is what follows a closing quote.
+    """
+    quoted = f"regexp_extract(field, r'{_QUOTED}', 0)"
+    inside = f"""replace(substring(field, 2, length({quoted}) - 2), '""', '"')"""
+    unquoted = f"""IF(field LIKE '"%', {inside} || substring(field, length({quoted}) + 1), field)"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN regexp_count({line}, '"') % 2 = 0
-        THEN transform(regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}'), field -> {unquoted})
+        WHEN {matches(line, f"{_FIELD}(?:,{_FIELD})*+")}
+        THEN transform(regexp_extract_all({line} || ',', r'({_FIELD}),'), field -> {unquoted})
     END"""
 
 

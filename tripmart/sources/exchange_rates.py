@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.literals import literal
 from tripmart.functions.text import matches
+from tripmart.session import using
 from tripmart.sources import folders
 from tripmart.sources.files import small_table
 from tripmart.sources.tables import TABLE_TYPES, has_table, read_table
+from tripmart.workspace import materialize
 
 SNAPSHOT_FILE = "exchange_rate.json"
 
@@ -17,6 +19,9 @@ SNAPSHOT_FILE = "exchange_rate.json"
 CURRENCY = "MXN"
 FALLBACK_RATE = 17.5
 
+# JSON may repeat a key, and then its last value counts. This must hold both while planning and while running.
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 @dataclass(frozen=True)
 class Quote:
@@ -78,11 +83,14 @@ def current_quote(snapshots: DataFrame, fallback: float = FALLBACK_RATE) -> Quot
 
 
 def _parse(snapshots: DataFrame) -> DataFrame:
-    # The JSON reader stops after the first value. Reaching a marker behind the body proves that nothing trails it.
-    wrapped = snapshots.selectExpr("*", """try_parse_json(concat('[', body, ', "end"]')) AS wrapped""")
-    answers = wrapped.selectExpr(
-        "*", "IF(try_variant_get(wrapped, '$[1]', 'string') = 'end', try_variant_get(wrapped, '$[0]'), NULL) AS answer"
-    )
+    # The JSON reader stops after the first value. Reaching a marker behind the body proves that nothing trails it,
+    # and no body can forge its own digest as that marker.
+    marker = "sha2(body, 256)"
+    with using(snapshots.sparkSession, _REPEATED_KEYS):
+        parsed = f"""try_parse_json(concat('[', body, ', "', {marker}, '"]')) AS wrapped"""
+        wrapped = materialize(snapshots.selectExpr("*", parsed))
+    whole = f"try_variant_get(wrapped, '$[1]', 'string') = {marker}"
+    answers = wrapped.selectExpr("*", f"IF({whole}, try_variant_get(wrapped, '$[0]'), NULL) AS answer")
     date = _text("try_variant_get(answer, '$.date')")
     base = _text("try_variant_get(answer, '$.base')")
     is_date = matches(date, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
