@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tripmart.schemas import DIMENSION_TYPES, DROPOFF, PICKUP, RAW_TRIP_TYPES, ddl
 
@@ -84,3 +85,10 @@ def bag(result, *columns) -> Counter:
 def files_in(folder) -> dict[str, bytes]:
     """The content of every data file below a folder, to show that a job left it alone."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("part-*")}
+
+
+def metered(table):
+    """The same rows, and an accumulator that counts how many of them are read."""
+    read = table.sparkSession.sparkContext.accumulator(0)
+    passes = F.udf(lambda: read.add(1) is None, "boolean", useArrow=False).asNondeterministic()
+    return table.where(passes()), read

@@ -8,6 +8,12 @@ from tripmart.session import build_session
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def generated_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone has daylight saving, so that any dependence on the zone shows."""
@@ -32,13 +38,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """An input folder with a few thousand trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir():
     """An input folder with enough trips to test estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import bag, frame, rows, values
@@ -93,6 +94,13 @@ def test_an_identity_that_does_not_identify_is_an_error(spark):
         sample_n(files_of(spark, {"a": 10}), 5, Draw("test", identity=["file_month"]))
 
 
+@pytest.mark.parametrize("size", [20_000, 20_001])
+def test_repeated_identities_never_shrink_a_sample_silently(spark, size):
+    table = spark.range(90_000).selectExpr("'a' AS file_month", "id DIV 7 AS id")
+    with pytest.raises((ValueError, PySparkException), match="tell all rows apart"):
+        sample_n(table, size, Draw("test", per_file=True, identity=["id"])).rows.count()
+
+
 @pytest.mark.parametrize(("population", "test_size"), [(1, 1), (10, 2), (11, 3), (15, 3)])
 def test_split_rounds_the_test_set_up(spark, population, test_size):
     table = files_of(spark, {"a": population})

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripmart.functions.literals import literal, quoted
+from tripmart.functions.literals import is_in, literal, quoted
 from tripmart.functions.numeric import percent, round_half_even
 from tripmart.functions.times import label_year
 from tripmart.operators.quantiles import QUARTILES, describe, table_value_counts, value_counts
@@ -20,10 +20,11 @@ QUANTILE_SKETCH_SIZE = 2048
 # A distinct count is exact up to 2 ** 14 values, and beyond has a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
 _TASKS_PER_FIRST_MERGE = 500
+_BITS_PER_PATTERN = 30
 
 _NULL_PCT = round_half_even(percent("null_count", "row_count"), 2)
-_STATISTICS = ("mean", "std", "min", *QUARTILES, "max")
-PRICE_STATISTICS_TYPE = f"map<string, struct<count: bigint, {', '.join(f'{name}: double' for name in _STATISTICS)}>>"
+STATISTICS = ("mean", "std", "min", *QUARTILES, "max")
+PRICE_STATISTICS_TYPE = f"map<string, struct<count: bigint, {', '.join(f'{name}: double' for name in STATISTICS)}>>"
 
 
 def per_column(groups: GroupedData, columns: Sequence[str], **aggregates: str) -> DataFrame:
@@ -64,30 +65,46 @@ def price_statistics(trips: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -
     return describe(value_counts(trips, columns, ["file_month"]), ["file_month", "column_name"]).drop("sum")
 
 
-def file_profiles(trips: DataFrame) -> DataFrame:
-    """``null_rates`` and ``price_statistics`` (to 4 places) as one row per file, with maps by column name.
+def file_profiles(trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """``null_rates`` and ``price_statistics`` (to 4 places) of the columns as one row per file, with maps by name.
 
-    One scan serves both: which columns of a row are null is counted as one more value, with a bit per column.
+    ``exact_statistics`` are unrounded. One scan serves all: which columns of a row are null is counted as one more
+    value, with a bit per column.
     """
-    pattern = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(TRIP_COLUMNS))
-    marked = trips.selectExpr("*", f"double({pattern}) AS null_pattern")
-    counts = materialize(value_counts(marked, [*PRICE_COLUMNS, "null_pattern"], ["file_month"]))
+    groups = [columns[start : start + _BITS_PER_PATTERN] for start in range(0, len(columns), _BITS_PER_PATTERN)]
+    patterns = {f"_nulls_{number}": group for number, group in enumerate(groups)}
+    prices = [name for name in PRICE_COLUMNS if name in columns]
 
-    nulls = ", ".join(f"'{name}', sum(getbit(int(value), {bit}) * count)" for bit, name in enumerate(TRIP_COLUMNS))
+    def pattern(names: Sequence[str]) -> str:
+        return " + ".join(f"IF({quoted(name)} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(names))
+
+    marked = trips.selectExpr("*", *(f"double({pattern(names)}) AS {label}" for label, names in patterns.items()))
+    counts = materialize(value_counts(marked, [*prices, *patterns], ["file_month"]))
+
+    nulls = ", ".join(
+        f"{literal(name)}, sum(IF(column_name = '{label}', getbit(int(value), {bit}) * count, 0))"
+        for label, names in patterns.items()
+        for bit, name in enumerate(names)
+    )
     shapes = (
-        counts.where("column_name = 'null_pattern'")
+        counts.where(is_in("column_name", patterns))
         .groupBy("file_month")
-        .agg(F.expr("sum(count) AS row_count"), F.expr(f"map({nulls}) AS null_counts"))
+        .agg(F.expr(f"sum(count) DIV {len(patterns)} AS row_count"), F.expr(f"map({nulls}) AS null_counts"))
         .selectExpr("*", f"transform_values(null_counts, (name, null_count) -> {_NULL_PCT}) AS null_pcts")
     )
-    rounded = ", ".join(f"{round_half_even(name, 4)} AS {name}" for name in _STATISTICS)
-    entries = f"array_sort(collect_list(struct(column_name, struct(value_count AS count, {rounded}))))"
+    entries = f"array_sort(collect_list(struct(column_name, struct(value_count AS count, {', '.join(STATISTICS)}))))"
+    rounded = ", ".join(f"{round_half_even(f'exact.{name}', 4)} AS {name}" for name in STATISTICS)
     statistics = (
-        describe(counts.where("column_name <> 'null_pattern'"), ["file_month", "column_name"])
+        describe(counts.where(is_in("column_name", prices)), ["file_month", "column_name"])
         .groupBy("file_month")
-        .agg(F.expr(f"map_from_entries({entries}) AS price_statistics"))
+        .agg(F.expr(f"map_from_entries({entries}) AS exact_statistics"))
+        .selectExpr(
+            "*",
+            f"transform_values(exact_statistics, (name, exact) -> struct(exact.count AS count, {rounded}))"
+            " AS price_statistics",
+        )
     )
-    return shapes.join(statistics, "file_month")
+    return shapes.join(statistics, "file_month", "left")
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:

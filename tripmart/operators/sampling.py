@@ -34,6 +34,7 @@ _COPIES_PER_BLOCK = 50_000
 _SHORTLIST_BELOW_SHARE = 0.1
 _COPIES_TESTED_ONE_BY_ONE = 64
 _MAX_BROADCAST_FINGERPRINTS = 5_000_000
+_INEXACT = "No key separates a draw of the exact size. Do the identity columns tell all rows apart?"
 
 
 @dataclass(frozen=True)
@@ -81,11 +82,14 @@ class Split(NamedTuple):
         return self.rows.where("split = 'test'").drop("split")
 
 
-def sample_n(rows: DataFrame, size: int, draw: Draw) -> Sample:
-    """Draw ``size`` rows without replacement, or all if there are fewer."""
+def sample_n(rows: DataFrame, size: int, draw: Draw, populations: Mapping[str, int] | None = None) -> Sample:
+    """Draw ``size`` rows without replacement, or all if there are fewer.
+
+    A caller that knows the ``populations`` of all strata saves the pass that counts them.
+    """
     if size < 0:
         raise ValueError(f"A sample cannot have {size} rows.")
-    return _sample(rows, lambda population: min(size, population), draw)
+    return _sample(rows, lambda population: min(size, population), draw, populations)
 
 
 def sample_fraction(rows: DataFrame, fraction: float, draw: Draw) -> Sample:
@@ -117,11 +121,15 @@ def extend_samples(
     """
     ceiling = _key_ceiling(dict.fromkeys(populations, size), populations, draw)
     candidates = _key_by_identity(arriving, draw).where(f"{DRAW_KEY} <= {ceiling}").selectExpr(*samples.columns)
-    return _first_by_key(samples.union(candidates), str(size), len(populations))
+    ranked = _ranked(samples.union(candidates), len(populations))
+    return ranked.where(f"_new AND _rank <= {size}").selectExpr(*samples.columns)
 
 
-def _sample(rows: DataFrame, size_for: Callable[[int], int], draw: Draw) -> Sample:
-    populations = dict(rows.groupBy(F.expr(draw.stratum)).count().collect())
+def _sample(
+    rows: DataFrame, size_for: Callable[[int], int], draw: Draw, populations: Mapping[str, int] | None = None
+) -> Sample:
+    counts = rows.groupBy(F.expr(draw.stratum)).count().collect() if populations is None else populations.items()
+    populations = {stratum: population for stratum, population in counts if population}
     sizes = {stratum: size_for(population) for stratum, population in populations.items()}
     if sizes == populations:
         return Sample(rows, sizes, populations)
@@ -133,23 +141,29 @@ def _sample(rows: DataFrame, size_for: Callable[[int], int], draw: Draw) -> Samp
         keyed = _key_by_content(_shortlist(rows, ceiling, draw), draw)
     else:
         keyed = _key_by_content(rows, draw)
-    candidates = keyed.where(f"{DRAW_KEY} <= {ceiling}")
+    # The highest ceiling dismisses nearly all rows before their own has to be looked up.
+    highest = max(_key_band(size, populations[stratum])[1] for stratum, size in sizes.items())
+    candidates = keyed.where(f"{DRAW_KEY} <= {highest} AND {DRAW_KEY} <= {ceiling}")
 
     if draw.per_file and max(sizes.values()) <= _MAX_RANKED_IN_ONE_TASK:
-        drawn = _first_by_key(candidates, lookup("file_month", sizes), len(sizes))
+        size = lookup("file_month", sizes)
+        exact = f"IF(_new AND _candidates >= {size}, _rank <= {size}, raise_error({literal(_INEXACT)}))"
+        drawn = _ranked(candidates, len(sizes)).where(exact)
     else:
         candidates = materialize(candidates)
         drawn = candidates.where(_among_smallest(candidates, sizes, populations, draw))
     return Sample(drawn.selectExpr(*map(quoted, rows.columns)), sizes, populations)
 
 
-def _first_by_key(candidates: DataFrame, size: str, files: int) -> DataFrame:
-    """Rank candidates directly, of which a file has few more than ``size``. A repeated key counts once."""
+def _ranked(candidates: DataFrame, files: int) -> DataFrame:
+    """Rank the distinct keys of each file, which has few more candidates than its sample has rows."""
     by_key = f"OVER (PARTITION BY file_month ORDER BY {DRAW_KEY})"
-    ranked = candidates.repartition(max(files, 1), "file_month").selectExpr(
-        "*", f"dense_rank() {by_key} AS _rank", f"rank() {by_key} = row_number() {by_key} AS _new"
+    return candidates.repartition(max(files, 1), "file_month").selectExpr(
+        "*",
+        f"dense_rank() {by_key} AS _rank",
+        f"rank() {by_key} = row_number() {by_key} AS _new",
+        "count(*) OVER (PARTITION BY file_month) AS _candidates",
     )
-    return ranked.where(f"_new AND _rank <= {size}").drop("_rank", "_new")
 
 
 def _key_band(size: int, population: int) -> tuple[int, int]:
@@ -180,7 +194,7 @@ def _among_smallest(keyed: DataFrame, sizes: Mapping[str, int], populations: Map
     ranked = counts.withColumn("rank", F.sum("count").over(Window.partitionBy("stratum").orderBy("key")))
     cuts = dict(ranked.where(f"rank = {lookup('stratum', sizes)}").select("stratum", "key").collect())
     if cuts.keys() != bands.keys():
-        raise ValueError("No key separates a draw of the exact size. Do the identity columns tell all rows apart?")
+        raise ValueError(_INEXACT)
     return f"{DRAW_KEY} <= {lookup(draw.stratum, cuts)}"
 
 

@@ -16,16 +16,26 @@ from tripmart.sources import csv_extracts, exchange_rates
 from tripmart.sources.catalogues import parse_zone_lines
 from tripmart.sources.files import store
 from tripmart.sources.landing import LandingFolder, write_monthly_files
-from tripmart.sources.layouts import union_layouts
-from tripmart.sources.tables import read_extract_lines, read_table, read_trips, scan_trips
+from tripmart.sources.layouts import scan_by_layout, union_layouts
+from tripmart.sources.tables import open_table, read_extract_lines, read_table, read_trips, scan_trips, table_path
 from tripmart.workspace import new_folder
 
+_DELIVERIES = ("raw_trips", "incoming_trips")
+
 
 def ingest_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the files listed in ``landing_files`` and tell, per expected month, what was done."""
     return summarize_outcome(_run_over_listed_files(spark, data_dir).execute())
 
 
+def ingest_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the latest file of every month with its own columns, and describe each column and each missing month."""
+    first, later = (open_table(spark, table_path(data_dir, name)) for name in _DELIVERIES)
+    output = IngestOutput(spark, new_folder(spark, "ingest"))
+    IngestRun(first.updated_by(later), output, quote_of(spark, data_dir), months_of(DEFAULT_RULES.years)).execute()
+    return output.column_report()
+
+
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the new listed files, write the run's JSON manifest, and summarise the document as stored."""
     run = _run_over_listed_files(spark, data_dir)
@@ -42,7 +52,7 @@ def scan_monthly_files(spark: SparkSession, data_dir: str, years: Years = (2023,
 
 def union_drifted_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the later delivery as one table with the warehouse's names, every row kept."""
-    deliveries = {name: read_table(spark, data_dir, name) for name in ("raw_trips", "incoming_trips")}
+    deliveries = {name: scan_by_layout(spark, table_path(data_dir, name)) for name in _DELIVERIES}
     return with_warehouse_names(union_layouts(deliveries))
 
 
@@ -85,7 +95,6 @@ def convert_prices_mxn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_over_listed_files(spark: SparkSession, data_dir: str) -> IngestRun:
-    inventory, rows = (read_table(spark, data_dir, name) for name in ("landing_files", "raw_trips"))
-    landing, progress = from_inventory(inventory, rows)
+    landing, progress = from_inventory(spark, data_dir)
     output = IngestOutput(spark, new_folder(spark, "ingest"))
     return IngestRun(landing, output, quote_of(spark, data_dir), months_of(DEFAULT_RULES.years), progress)

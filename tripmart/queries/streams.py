@@ -6,6 +6,7 @@ from tripmart.operators.facts import with_double_measures
 from tripmart.operators.outliers import fare_baseline, outlier_details
 from tripmart.operators.tip_model import SMALL_FOREST, ForestSettings
 from tripmart.queries.inputs import facts_of, saved_model_of
+from tripmart.schemas import DELIVERY_TYPES
 from tripmart.sources.catalogues import read_zones
 from tripmart.sources.tables import table_path
 from tripmart.streaming import facts, profiles, revenue, scoring
@@ -40,7 +41,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the fares of the later delivery that are outliers against the facts known before it."""
     folder = new_folder(spark, "stream-outliers")
-    arrivals = replay(spark, table_path(data_dir, "incoming_trips"))
+    arrivals = replay(spark, table_path(data_dir, "incoming_trips"), DELIVERY_TYPES)
     facts.watch_fares(arrivals, fare_baseline(facts_of(spark, data_dir)), folder).awaitTermination()
     return outlier_details(facts.read_outliers(spark, folder), "file_month")
 
@@ -48,6 +49,6 @@ def stream_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tip_scoring(spark: SparkSession, data_dir: str, forest: ForestSettings = SMALL_FOREST) -> DataFrame:
     """Score the later delivery with a saved model as it arrives, and give the error on each file."""
     folder = new_folder(spark, "stream-scores")
-    arrivals = replay(spark, table_path(data_dir, "incoming_trips"))
+    arrivals = replay(spark, table_path(data_dir, "incoming_trips"), DELIVERY_TYPES)
     scoring.score_tips(arrivals, saved_model_of(spark, data_dir, forest).load(), folder).awaitTermination()
     return scoring.read_errors_by_file(spark, folder).select("file_month", "trips", "avg_tip", "avg_predicted", "rmse")

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from tripmart.functions.literals import quoted
+
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
@@ -37,6 +39,13 @@ NUMERIC_COLUMNS = tuple(name for name, kind in TRIP_TYPES.items() if kind in ("b
 # file_month (yyyy-MM) names the monthly file that held a row, which need not be the pickup's month.
 RAW_TRIP_TYPES = {"file_month": "string", **TRIP_TYPES}
 
+# The layout of later deliveries: whole passenger counts and rate codes, and no airport fee.
+DELIVERY_TYPES = {
+    name: {"passenger_count": "int", "ratecodeid": "bigint"}.get(name, kind)
+    for name, kind in RAW_TRIP_TYPES.items()
+    if name != "airport_fee"
+}
+
 # What a column holds when a file lacks it. Older files predate the airport fee.
 ABSENT_COLUMN_DEFAULTS = {"airport_fee": 0.0}
 
@@ -117,6 +126,9 @@ DIMENSION_TYPES = {
     "dim_zone": {"zone_id": "bigint", "borough": "string", "zone": "string", "service_zone": "string"},
 }
 
+# The most characters that each text column of the dimensions may hold.
+TEXT_LIMITS = {"vendor_name": 50, "payment_desc": 30, "ratecode_desc": 40, "borough": 30, "zone": 60, "service_zone": 30}
+
 # Each foreign key of the fact table and the dimension it points to.
 FOREIGN_KEYS = {
     "vendor_id": "dim_vendor",
@@ -129,4 +141,4 @@ FOREIGN_KEYS = {
 
 def ddl(types: Mapping[str, str]) -> str:
     """Spell a column-to-type mapping as the schema text that Spark's readers accept."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())

@@ -7,9 +7,11 @@ from tripmart.sources import folders
 from tripmart.sources.csv_extracts import read_lines
 from tripmart.sources.files import small_table
 from tripmart.sources.tables import TABLE_TYPES, has_table, read_table
+from tripmart.workspace import broadcast_if_small
 
 ZONE_CSV = "zone_lookup.csv"
 ZONE_FIELDS = 4
+MAX_BROADCAST_ZONES = 100_000
 
 # The labels of codes 1, 2, ... in the public yellow-taxi data dictionary, for input without its own tables.
 STANDARD_LABELS = {
@@ -45,10 +47,13 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone dimension, from the ``zone_lookup`` table or else from its CSV file."""
+    """The zone dimension, from the ``zone_lookup`` table or else from its CSV file.
+
+    Spark knows the size of the table but badly overrates that of the parsed file, which is therefore counted here.
+    """
     csv_path = f"{data_dir}/{ZONE_CSV}"
     if folders.exists(spark, csv_path) and not has_table(spark, data_dir, "zone_lookup"):
-        return parse_zone_lines(read_lines(spark, csv_path)).drop("line_no")
+        return broadcast_if_small(parse_zone_lines(read_lines(spark, csv_path)).drop("line_no"), MAX_BROADCAST_ZONES)
     return read_table(spark, data_dir, "zone_lookup").selectExpr(
         "locationid AS zone_id",
         f"{_unless_missing('borough')} AS borough",

@@ -4,6 +4,7 @@ The work starts from a table of lines (``file_name``, ``line_no`` from 1, ``line
 they lie: only the headers travel, so a huge file is shared among tasks like any other.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 from tripmart.functions.literals import literal
 from tripmart.functions.text import DECIMAL, INTEGER, csv_fields, matches, parse_value
 from tripmart.schemas import ABSENT_COLUMN_DEFAULTS, TRIP_TYPES
+from tripmart.sources import folders
 from tripmart.workspace import broadcast_if_small, materialize
 
+log = logging.getLogger(__name__)
+
 EXTRACT_TYPES = {**TRIP_TYPES, "year": "int", "month": "int"}
 MAX_BROADCAST_FILES = 200_000
+CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 _WITHOUT_BYTE_ORDER_MARK = r"regexp_replace(line_text, r'\A\x{FEFF}', '')"
 _REJECTION = """CASE
@@ -30,10 +35,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of a CSV file, or of all below a folder, without shuffling them.
 
     Each task numbers the block it reads, and the blocks' sizes then say where each starts. The blocks are
-    checkpointed first, because a second scan could cut the files elsewhere once executors have come or gone.
+    checkpointed first, because a second scan could cut the files elsewhere once executors have come or gone. A file
+    whose name has none of the ``CSV_ENDINGS``, in any case, is skipped with a warning.
     """
+    files = []
+    for file in folders.data_files(spark, path):
+        if file.lower().endswith(CSV_ENDINGS):
+            files.append(folders.as_pattern(file))
+        else:
+            log.warning("Skipping %s, which is not named as a CSV file.", file)
     block = ["file_name", "block_start"]
-    scan = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv*").selectExpr(
+    scan = spark.read.text(files).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS serial",

@@ -1,10 +1,13 @@
 """Read-only questions about paths, on any file system that Spark can reach."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -59,12 +62,26 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or below an existing path."""
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted paths of the files that Spark would read at or below an existing path."""
+    listing = spark.read.text(as_pattern(path), recursiveFileLookup=True)
+    return sorted(map(unquote, listing.inputFiles()))
+
+
+def as_pattern(path: str) -> str:
+    """A path as Spark's readers need it, which would take some of its characters for wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def encoded(spark: SparkSession, path: str) -> str:
+    """A path from the root as it reads in a scan's ``_metadata``, where a space is ``%20``."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getFileCount()
+    return system.makeQualified(location).toUri().getRawPath()
 
 
-def encoded_name(spark: SparkSession, path: str) -> str:
-    """The last part of a path as it reads in a scan's ``_metadata``, where a space is ``%20``."""
-    return _locate(spark, path)[1].toUri().getRawPath().rpartition("/")[2]
+def parquet_layout(spark: SparkSession, file: str) -> str:
+    """The columns and types that a Parquet file declares, as text. Only its footer is read."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema_only = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, file)[1], schema_only)
+    return footer.getFileMetaData().getSchema().toString()

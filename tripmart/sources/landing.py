@@ -1,11 +1,13 @@
-"""Monthly trip files as they were delivered: in year folders, or already gathered in one table."""
+"""Monthly trip files as they were delivered: in year folders, or already gathered in a table."""
 
+import logging
 import re
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Protocol
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,57 +15,100 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.literals import is_in, lookup
+from tripmart.functions.literals import is_in, literal, lookup, quoted
 from tripmart.functions.times import Years, label_year
-from tripmart.schemas import RAW_TRIP_TYPES, TRIP_COLUMNS
+from tripmart.schemas import RAW_TRIP_TYPES
 from tripmart.sources import folders
-from tripmart.sources.files import replace_partitions, small_table
-from tripmart.sources.layouts import conform, nan_to_null
+from tripmart.sources.files import replace_partitions
+from tripmart.sources.layouts import union_conformed
 from tripmart.workspace import for_each
 
+log = logging.getLogger(__name__)
+
 READ_ERRORS = (PySparkException, Py4JJavaError)
 LANDED_TRIP_TYPES = {**RAW_TRIP_TYPES, "source_year": "int", "source_file": "string", "source_row": "bigint"}
 
 # Trips have no key, but their place in a delivered file tells even identical ones apart.
-ROW_IDENTITY = ("file_month", "source_file", "source_row")
+ROW_IDENTITY = ("source_file", "source_row")
 
+_PROVENANCE = ("file_month", "source_year", *ROW_IDENTITY)
 _YEAR_FOLDER = r"(?:source_year=)?([0-9]{4})"
 _MONTH_IN_NAME = r"([0-9]{4}-(?:0[1-9]|1[0-2]))"
-_PARENT_NAME = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
 
 
-class Landing(Protocol):
+class Scan(NamedTuple):
+    """The rows of the files that share a layout, with the columns that say where each is from, and their months."""
+
+    rows: DataFrame
+    months: frozenset[str]
+
+    @property
+    def columns(self) -> list[str]:
+        """The lower-case names of the columns that the files were delivered with."""
+        return [name.lower() for name in self.rows.columns if name.lower() not in _PROVENANCE]
+
+    def only(self, months: Collection[str]) -> "Scan":
+        """The part of the scan that belongs to those months."""
+        wanted = self.months.intersection(months)
+        return Scan(self.rows.where(is_in("file_month", sorted(wanted))), wanted)
+
+
+class Landing(ABC):
     """What an ingest needs to know about a set of monthly files."""
 
     locations: Mapping[str, str]
     """Where each month's file is."""
 
-    def read(self, months: Collection[str]) -> DataFrame:
-        """The rows of those months, with the columns of ``LANDED_TRIP_TYPES``."""
-
-    def column_count(self, month: str) -> int:
-        """How many columns a readable file was delivered with."""
+    @abstractmethod
+    def scans(self, months: Collection[str]) -> list[Scan]:
+        """The rows of those months, layout by layout."""
 
+    @abstractmethod
     def unreadable(self, months: Collection[str], read_rows: bool = False) -> dict[str, str]:
         """The error of each month that cannot be opened or, with ``read_rows``, read to its end."""
 
+    def read(self, months: Collection[str]) -> DataFrame:
+        """The rows of one or more months, conformed to ``LANDED_TRIP_TYPES``."""
+        return union_conformed([scan.rows for scan in self.scans(months)], LANDED_TRIP_TYPES)
+
+    def read_as_delivered(self, months: Collection[str]) -> tuple[DataFrame, dict[str, tuple[str, ...]]]:
+        """The rows of one or more months with every column that any of them has, and each month's own columns.
+
+        Nothing is filled in. Known columns get their declared types, and unknown ones are read as text.
+        """
+        scans, columns = self.scans(months), defaultdict(dict)
+        for scan in scans:
+            for month in scan.months:
+                columns[month] |= dict.fromkeys(scan.columns)
+        typed = (scan.rows.selectExpr(*(_as_delivered(*column) for column in scan.rows.dtypes)) for scan in scans)
+        rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), typed)
+        return rows, {month: tuple(columns[month]) for month in months}
+
 
-def with_row_identity(scan: DataFrame, file: str = "_metadata.file_path") -> DataFrame:
-    """Add ``source_file`` and ``source_row`` to a batch or streaming Parquet scan."""
-    return scan.selectExpr("*", f"{file} AS source_file", "_metadata.row_index AS source_row")
+def with_row_identity(scan: DataFrame, root: str) -> DataFrame:
+    """Add ``source_file`` and ``source_row`` to a batch or streaming scan of Parquet files at or below ``root``.
+
+    A file is named by its path below the root, so rows keep their identity when the whole folder is moved.
+    """
+    spark, file = scan.sparkSession, "_metadata.file_name"
+    if folders.is_folder(spark, root):
+        file = f"substring_index(_metadata.file_path, {literal(folders.encoded(spark, root).rstrip('/') + '/')}, -1)"
+    return scan.withColumns({"source_file": F.expr(file), "source_row": F.col("_metadata.row_index")})
 
 
-class LandingFolder:
+class LandingFolder(Landing):
     """Parquet files laid out as ``<year>/<any name holding yyyy-MM>``.
 
-    A month may be one file or a folder of parts, and each may have its own layout. Only the folders of the
+    A month may be one file or a folder of parts, and every file may have its own layout. Only the folders of the
     chosen years are listed, and a file is opened only when its month is asked for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, years: Years | None = None):
         self._spark = spark
+        self._folder = folder
         self._paths = _list_monthly_files(spark, folder, years)
-        self._layouts: dict[str, StructType] = {}
+        self._layouts_at: dict[str, dict[str, str]] = {}
+        self._schemas: dict[str, StructType] = {}
         self._description = f"{folder} for {years[0]} to {years[1]}" if years else folder
         self.locations = {month: ", ".join(paths) for month, paths in self._paths.items()}
 
@@ -73,43 +118,44 @@ class LandingFolder:
             raise FileNotFoundError(f"There are no monthly trip files in {self._description}.")
         return self.read(self._paths)
 
-    def read(self, months: Collection[str]) -> DataFrame:
+    def scans(self, months: Collection[str]) -> list[Scan]:
         """One scan per year and layout, with each row's month and year taken from its file's location."""
         month_at = {path: month for month in months for path in self._paths[month]}
-        alike = defaultdict(dict)
-        for path, layout in zip(month_at, for_each(self._spark, month_at, self._layout)):
+        files, entries = defaultdict(list), defaultdict(dict)
+        for path, layouts in zip(month_at, for_each(self._spark, month_at, self._layouts)):
             year = int(path.rpartition("/")[0][-4:])
-            alike[year, layout, folders.is_folder(self._spark, path)][path] = month_at[path]
-        scans = [self._scan(files, *kind) for kind, files in alike.items()]
-        return nan_to_null(reduce(DataFrame.union, scans or [small_table(self._spark, [], LANDED_TRIP_TYPES)]))
-
-    def column_count(self, month: str) -> int:
-        """How many columns the month's file declares."""
-        return max(len(self._layout(path)) for path in self._paths[month])
+            for file, layout in layouts.items():
+                files[year, layout].append(folders.as_pattern(file))
+                entries[year, layout][path] = month_at[path]
+        return [self._scan(files[kind], entries[kind], *kind) for kind in files]
 
     def unreadable(self, months: Collection[str], read_rows: bool = False) -> dict[str, str]:
         """Try each month by itself and return the errors."""
         errors = for_each(self._spark, months, lambda month: self._read_error(month, read_rows))
         return {month: error for month, error in zip(months, errors) if error}
 
-    def _layout(self, path: str) -> StructType:
-        if path not in self._layouts:
-            self._layouts[path] = self._spark.read.parquet(path).schema
-        return self._layouts[path]
-
-    def _scan(self, month_at: Mapping[str, str], year: int, layout: StructType, in_parts: bool) -> DataFrame:
-        month_by_name = {folders.encoded_name(self._spark, path): month for path, month in month_at.items()}
-        month = lookup(_PARENT_NAME if in_parts else "_metadata.file_name", month_by_name)
-        scan = self._spark.read.schema(layout).parquet(*month_at)
+    def _layouts(self, path: str) -> dict[str, str]:
+        """The layout of each file at a month's path. One without any content fails like a damaged file."""
+        if path not in self._layouts_at:
+            files = folders.is_folder(self._spark, path) and folders.data_files(self._spark, path) or [path]
+            self._layouts_at[path] = {file: folders.parquet_layout(self._spark, file) for file in files}
+        return self._layouts_at[path]
+
+    def _scan(self, files: Sequence[str], month_at: Mapping[str, str], year: int, layout: str) -> Scan:
+        if layout not in self._schemas:
+            self._schemas[layout] = self._spark.read.parquet(files[0]).schema
+        scan = with_row_identity(self._spark.read.schema(self._schemas[layout]).parquet(*files), self._folder)
+        by_name = {folders.encoded(self._spark, path).rpartition("/")[2]: month for path, month in month_at.items()}
+        month = lookup("substring_index(substring_index(source_file, '/', 2), '/', -1)", by_name)
         located = scan.withColumns({"file_month": F.expr(month), "source_year": F.lit(year)})
-        return conform(with_row_identity(located, "_metadata.file_name"), LANDED_TRIP_TYPES)
+        return Scan(located, frozenset(month_at.values()))
 
     def _read_error(self, month: str, read_rows: bool) -> str | None:
         try:
             for path in self._paths[month]:
-                layout = self._layout(path)
-                if read_rows:
-                    self._spark.read.schema(layout).parquet(path).write.format("noop").mode("append").save()
+                self._layouts(path)
+            for scan in self.scans([month]) if read_rows else ():
+                scan.rows.write.format("noop").mode("append").save()
         except READ_ERRORS as error:
             message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
             return message.partition("\n")[0]
@@ -117,26 +163,33 @@ class LandingFolder:
 
 
 @dataclass(frozen=True)
-class LandedTable:
-    """Monthly files whose rows were gathered in one Parquet table, told apart by ``file_month``."""
+class LandedTable(Landing):
+    """Monthly files whose rows were gathered in a Parquet table, told apart by ``file_month``."""
 
-    scan: DataFrame
+    parts: Sequence[Scan]
     locations: Mapping[str, str]
     damaged: Collection[str] = ()
 
-    def read(self, months: Collection[str]) -> DataFrame:
+    def scans(self, months: Collection[str]) -> list[Scan]:
         """The table's rows of those months."""
-        rows = with_row_identity(self.scan).where(is_in("file_month", months))
-        return nan_to_null(conform(rows.withColumn("source_year", F.expr(label_year("file_month"))), LANDED_TRIP_TYPES))
-
-    def column_count(self, month: str) -> int:
-        """All months of a table have the same trip columns."""
-        return len(TRIP_COLUMNS)
+        return [part.only(months) for part in self.parts if part.months.intersection(months)]
 
     def unreadable(self, months: Collection[str], read_rows: bool = False) -> dict[str, str]:
         """The months whose files could not be read into the table."""
         return {month: f"{self.locations[month]} is damaged" for month in months if month in self.damaged}
 
+    def updated_by(self, later: "LandedTable") -> "LandedTable":
+        """The files of both deliveries. Of a month that both have, the later one's counts."""
+        kept = self.locations.keys() - later.locations.keys()
+        damaged = kept.intersection(self.damaged).union(later.damaged)
+        return LandedTable([*self.scans(kept), *later.parts], {**self.locations, **later.locations}, damaged)
+
+
+def table_part(scan: DataFrame, path: str, months: Collection[str]) -> Scan:
+    """A scan of files of the table at ``path`` that hold those months, as a part of a ``LandedTable``."""
+    rows = with_row_identity(scan, path).withColumn("source_year", F.expr(label_year("file_month")))
+    return Scan(rows, frozenset(months))
+
 
 def write_monthly_files(trips: DataFrame, folder: str) -> None:
     """Lay trips out in year and month folders for ``LandingFolder``. Each task writes its own parts, unshuffled."""
@@ -144,14 +197,22 @@ def write_monthly_files(trips: DataFrame, folder: str) -> None:
     replace_partitions(dated, folder, ["source_year", "file_month"])
 
 
+def _as_delivered(name: str, kind: str) -> str:
+    value = f"IF(isnan({quoted(name)}), NULL, {quoted(name)})" if kind in ("float", "double") else quoted(name)
+    return f"try_cast({value} AS {LANDED_TRIP_TYPES.get(name.lower(), 'string')}) AS {quoted(name.lower())}"
+
+
 def _list_monthly_files(spark: SparkSession, folder: str, years: Years | None) -> dict[str, list[str]]:
     paths = defaultdict(list)
     for year_folder in folders.children(spark, folder):
         year = re.fullmatch(_YEAR_FOLDER, year_folder)
-        if not year or (years and not years[0] <= int(year[1]) <= years[1]):
-            continue
-        for name in folders.children(spark, f"{folder}/{year_folder}"):
-            month = re.search(_MONTH_IN_NAME, name)
-            if month and (name.endswith(".parquet") or "." not in name):
-                paths[month[1]].append(f"{folder}/{year_folder}/{name}")
+        if not year:
+            log.warning("Skipping %s/%s, which is not named for a year.", folder, year_folder)
+        elif not years or years[0] <= int(year[1]) <= years[1]:
+            for name in folders.children(spark, f"{folder}/{year_folder}"):
+                month, path = re.search(_MONTH_IN_NAME, name), f"{folder}/{year_folder}/{name}"
+                if month and (name.lower().endswith(".parquet") or "." not in name):
+                    paths[month[1]].append(path)
+                else:
+                    log.warning("Skipping %s, which is not named as a monthly Parquet file.", path)
     return dict(paths)

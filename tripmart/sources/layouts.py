@@ -1,12 +1,31 @@
 """Bring trip files to one layout. Publishers reorder, retype, respell and add columns over the years."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.literals import Constant, literal, quoted
 from tripmart.schemas import ABSENT_COLUMN_DEFAULTS, RAW_TRIP_TYPES
+from tripmart.sources import folders
+from tripmart.workspace import for_each
+
+
+def scan_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One scan for each layout among the Parquet files at a path.
+
+    A single scan would take its columns from one file, and lose or misread those of the others.
+    """
+    files = folders.data_files(spark, path) if folders.exists(spark, path) else []
+    if not files:
+        raise FileNotFoundError(f"There are no input files at {path}.")
+    alike = defaultdict(list)
+    for file, layout in zip(files, for_each(spark, files, lambda file: folders.parquet_layout(spark, file))):
+        alike[layout].append(folders.as_pattern(file))
+    if len(alike) == 1:
+        return [spark.read.parquet(path)]
+    return [spark.read.option("basePath", path).parquet(*group) for group in alike.values()]
 
 
 def conform(
@@ -30,7 +49,12 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in columns))
 
 
-def union_layouts(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Append trip tables of different layouts, keeping every row and naming its source in ``origin``."""
-    tagged = (conform(rows).selectExpr(f"{literal(origin)} AS origin", "*") for origin, rows in sources.items())
-    return nan_to_null(reduce(DataFrame.unionByName, tagged))
+def union_conformed(scans: Sequence[DataFrame], types: Mapping[str, str] = RAW_TRIP_TYPES) -> DataFrame:
+    """Append trips of different layouts in the declared one, keeping every row."""
+    return nan_to_null(reduce(DataFrame.union, (conform(scan, types) for scan in scans)))
+
+
+def union_layouts(sources: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+    """Append the scans of several sources, naming each row's source in ``origin``."""
+    tagged = (union_conformed(scans).selectExpr(f"{literal(name)} AS origin", "*") for name, scans in sources.items())
+    return reduce(DataFrame.union, tagged)

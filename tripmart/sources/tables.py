@@ -11,8 +11,8 @@ from tripmart.functions.times import Years, months_of
 from tripmart.schemas import DIMENSION_TYPES, RAW_TRIP_TYPES, ddl
 from tripmart.sources import folders
 from tripmart.sources.csv_extracts import read_lines
-from tripmart.sources.landing import LandedTable, Landing, LandingFolder
-from tripmart.sources.layouts import conform, nan_to_null
+from tripmart.sources.landing import LandedTable, Landing, LandingFolder, table_part
+from tripmart.sources.layouts import nan_to_null, scan_by_layout, union_conformed
 
 MONTHLY_FILES = "raw"
 CSV_EXTRACTS = "extracts"
@@ -47,12 +47,11 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema or, if its layout is free to drift, with its own."""
+    """Read a table with its declared schema."""
     path = table_path(data_dir, name)
     if not folders.has_data(spark, path):
         raise FileNotFoundError(f"There are no input files at {path}.")
-    reader = spark.read.schema(ddl(TABLE_TYPES[name])) if name in TABLE_TYPES else spark.read
-    return reader.parquet(path)
+    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(path)
 
 
 def scan_trips(spark: SparkSession, data_dir: str, years: Years | None = None) -> DataFrame:
@@ -72,8 +71,8 @@ def read_trips(spark: SparkSession, data_dir: str, years: Years | None = None) -
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later delivery ``incoming_trips``, brought to the layout of ``read_trips``."""
-    return nan_to_null(conform(read_table(spark, data_dir, "incoming_trips")))
+    """The later delivery ``incoming_trips``, brought file by file to the layout of ``read_trips``."""
+    return union_conformed(scan_by_layout(spark, table_path(data_dir, "incoming_trips")))
 
 
 def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +87,21 @@ def open_landing(spark: SparkSession, data_dir: str, years: Years | None = None)
     """The monthly files of the given years, or of all, for an ingest."""
     if _holds_monthly_files(spark, data_dir):
         return LandingFolder(spark, f"{data_dir}/{MONTHLY_FILES}", years)
-    scan = scan_trips(spark, data_dir, years)
-    return LandedTable(scan, dict.fromkeys(file_months(scan), table_path(data_dir, "raw_trips")))
+    return open_table(spark, table_path(data_dir, "raw_trips"), years)
+
+
+def open_delivery(spark: SparkSession, data_dir: str, years: Years | None = None) -> Landing:
+    """The monthly files of a later delivery: the folder's ``incoming_trips`` if it has them, else its raw trips."""
+    if has_table(spark, data_dir, "incoming_trips"):
+        return open_table(spark, table_path(data_dir, "incoming_trips"), years)
+    return open_landing(spark, data_dir, years)
+
+
+def open_table(spark: SparkSession, path: str, years: Years | None = None) -> LandedTable:
+    """The monthly files of the given years, or of all, that were gathered in a table, each with its own columns."""
+    parts = [table_part(scan, path, file_months(scan)) for scan in scan_by_layout(spark, path)]
+    months = {month for part in parts for month in part.months if not years or month in months_of(years)}
+    return LandedTable(parts, dict.fromkeys(sorted(months), path))
 
 
 def file_months(rows: DataFrame) -> list[str]:

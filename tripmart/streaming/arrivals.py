@@ -1,14 +1,15 @@
 """Arriving files as a stream of trips."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tripmart.schemas import RAW_TRIP_TYPES, ddl
 from tripmart.sources import folders
+from tripmart.sources.files import write
 from tripmart.sources.landing import LANDED_TRIP_TYPES, ROW_IDENTITY, with_row_identity
-from tripmart.sources.layouts import conform, nan_to_null
+from tripmart.sources.layouts import scan_by_layout, union_conformed
 from tripmart.workspace import new_folder
 
 ARRIVING_TRIP_TYPES = {**RAW_TRIP_TYPES, **{name: LANDED_TRIP_TYPES[name] for name in ROW_IDENTITY}}
@@ -17,23 +18,29 @@ _FILES_PER_REPLAYED_BATCH = 4
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, layout: StructType | str | None = None, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, layout: Mapping[str, str] = RAW_TRIP_TYPES, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow a folder of files that have the declared ``layout``, by default that of raw trips, and conform them."""
-    reader = spark.readStream.schema(layout or ddl(RAW_TRIP_TYPES)).option("maxFilesPerTrigger", files_per_batch)
-    # Spark would otherwise ignore a file whose modification time lies a week before the newest one's.
-    scan = reader.option("maxFileAge", "36500d").parquet(folder)
-    return nan_to_null(conform(with_row_identity(scan), ARRIVING_TRIP_TYPES))
+    """Follow a folder of files that have the declared ``layout``, and conform them."""
+    scan = _follow(spark, folder, layout, files_per_batch)
+    return union_conformed([with_row_identity(scan, folder)], ARRIVING_TRIP_TYPES)
 
 
-def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, path: str, layout: Mapping[str, str] = RAW_TRIP_TYPES, batches: int = 3) -> DataFrame:
     """Backfill a streaming job from a stored Parquet table, whose files arrive in about that many batches.
 
-    A table of too few files is first copied, unchanged, into smaller ones on shared storage.
+    A table of too few files, or with files that depart from the declared layout, is first conformed into small files
+    on shared storage. Its rows take their identity along, so the job sees the same trips either way.
     """
-    table = spark.read.parquet(path)
-    if folders.count_files(spark, path) <= batches:
-        path = new_folder(spark, "replay")
-        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_REPLAYED_BATCH))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return read_arrivals(spark, path, table.schema, math.ceil(folders.count_files(spark, path) / batches))
+    scans, files = scan_by_layout(spark, path), len(folders.data_files(spark, path))
+    if files > batches and all(dict(scan.dtypes) == layout for scan in scans):
+        return read_arrivals(spark, path, layout, math.ceil(files / batches))
+    trips = union_conformed([with_row_identity(scan, path) for scan in scans], ARRIVING_TRIP_TYPES)
+    copy = new_folder(spark, "replay")
+    write(trips, copy, maxRecordsPerFile=math.ceil(trips.count() / (batches * _FILES_PER_REPLAYED_BATCH)))
+    return _follow(spark, copy, ARRIVING_TRIP_TYPES, math.ceil(len(folders.data_files(spark, copy)) / batches))
+
+
+def _follow(spark: SparkSession, folder: str, layout: Mapping[str, str], files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(ddl(layout)).option("maxFilesPerTrigger", files_per_batch)
+    # Spark would otherwise ignore a file whose modification time lies a week before the newest one's.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
