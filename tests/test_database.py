@@ -1,11 +1,15 @@
 """Loads into an in-memory database inside the test's own JVM."""
 
+from collections import Counter
+
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from tests.builders import bag, frame, rows, trip
-from tripmart.errors import ReconciliationError
+from tests.builders import bag, frame, rows, trip, zones
+from tripmart.errors import IntegrityError, ReconciliationError
 from tripmart.operators.facts import as_stored, build_facts
-from tripmart.plans.database_load import load_database
+from tripmart.plans.database_load import create_schema, load_database
+from tripmart.queries.warehouse import create_database_schema
 from tripmart.schemas import FACT_TYPES
 from tripmart.sources.catalogues import read_dimensions
 from tripmart.sources.database import Database, session_database
@@ -58,3 +62,28 @@ def test_connection_comes_from_the_session_and_is_not_printed(spark):
     database = session_database(session)
     assert (database.url, database.options, database.connections) == (settings["url"], {"password": "made-up"}, 32)
     assert "made-up" not in repr(database)
+
+
+def test_the_schema_has_its_rules_and_the_database_enforces_them(spark, database, awkward_dir):
+    first, again = (bag(create_database_schema(spark, awkward_dir, database)) for _ in range(2))
+    assert first == again
+    assert Counter(rule[1] for rule in first) == {"primary_key": 5, "foreign_key": 5, "text_length": 6, "index": 6}
+    assert {
+        ("dim_zone", "text_length", "zone", None, 60, 265),
+        ("fact_trips", "foreign_key", "do_location_id", "dim_zone", None, 0),
+        ("fact_trips", "index", "year,month", None, None, 0),
+    } < set(first)
+    refusals = {
+        "duplicate key": "INSERT INTO dim_vendor VALUES (1, 'again')",
+        "foreign key": 'INSERT INTO fact_trips ("trip_id", "vendor_id") VALUES (1, 9)',
+        "truncation": f"INSERT INTO dim_vendor VALUES (3, '{'x' * 51}')",
+    }
+    for reason, statement in refusals.items():
+        with pytest.raises(Py4JJavaError, match=reason):
+            database.execute(statement)
+
+
+def test_text_that_does_not_fit_fails_the_job_even_if_only_spaces_would_be_cut(spark, database, awkward_dir):
+    dimensions = read_dimensions(spark, awkward_dir) | {"dim_zone": zones(spark, (1, "East".ljust(31), "A"))}
+    with pytest.raises(IntegrityError, match="do not fit dim_zone"):
+        create_schema(database, dimensions)

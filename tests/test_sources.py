@@ -1,19 +1,22 @@
 """Reading real files: drifting Parquet layouts, CSV folders, catalogues and exchange rates."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from tests.awkward import DELIVERY_TYPES
-from tests.builders import NAN, frame, rows, trip, values, write_table
+from tests.builders import NAN, bag, frame, rows, trip, values, write_table
+from tripmart.plans.fact_table import FactTable
+from tripmart.queries.ingestion import union_drifted_layouts
 from tripmart.schemas import PICKUP, TRIP_TYPES
 from tripmart.session import using
-from tripmart.sources.catalogues import read_dimensions, read_zones_if_any
+from tripmart.sources.catalogues import parse_zone_lines, read_dimensions, read_zones_if_any
 from tripmart.sources.csv_extracts import parse_extracts, read_lines
-from tripmart.sources.exchange_rates import current_quote, read_snapshots
+from tripmart.sources.exchange_rates import all_rates, current_quote, peso_rates_with_fallback, read_snapshots
 from tripmart.sources.landing import LandingFolder
 from tripmart.sources.layouts import conform
-from tripmart.sources.tables import TABLE_TYPES, read_extract_lines, read_trips
+from tripmart.sources.tables import TABLE_TYPES, open_delivery, read_delivery, read_extract_lines, read_trips
 
 
 def test_monthly_files_of_different_layouts_read_as_one_table(spark, tmp_path):
@@ -95,3 +98,49 @@ def test_a_faulty_latest_answer_gives_the_fallback_and_not_an_older_rate(spark):
     answers = [(2, datetime(2024, 1, 1), '{"rates": {}}'), (1, datetime(2024, 1, 2), '{"rates": {"MXN": 20}}')]
     quote = current_quote(frame(spark, answers, TABLE_TYPES["fx_snapshots"]))
     assert (quote.rate, quote.used_fallback, quote.body) == (17.5, True, '{"rates": {}}')
+
+
+def test_a_quote_inside_a_field_is_plain_text(spark):
+    lines = ["header", '1,North,Pier 5" Dock,Core', '2,No"rth,Do"cks,Core', '3,"N""o,"rth",x,""', '4,a,b"c,"d']
+    assert rows(parse_zone_lines(frame(spark, enumerate(lines, 1), TABLE_TYPES["zone_csv_lines"]))) == [
+        (2, 1, "North", 'Pier 5" Dock', "Core"),
+        (3, 2, 'No"rth', 'Do"cks', "Core"),
+        (4, 3, 'N"o,rth"', "x", None),
+    ]
+
+
+def test_a_repeated_currency_spoils_no_answer_but_anything_behind_the_answer_does(spark):
+    bodies = ['{"rates":{"MXN":20,"EUR":1,"EUR":2}}', '{"rates":{"MXN":20}}, "end"', '{"rates":{"MXN":20}}, "end"]']
+    snapshots = frame(spark, [(number, None, body) for number, body in enumerate(bodies)], TABLE_TYPES["fx_snapshots"])
+    assert values(peso_rates_with_fallback(snapshots).orderBy("fetch_id"), "usd_mxn_rate") == [20, 17.5, 17.5]
+    assert sorted(rows(all_rates(snapshots), "fetch_id", "currency", "rate")) == [(0, "EUR", 2), (0, "MXN", 20)]
+
+
+def test_file_endings_match_in_any_case_and_other_files_are_named_in_the_log(spark, tmp_path, caplog):
+    (tmp_path / "extracts").mkdir()
+    for name in ("A [1].CSV", "b.csv.bak"):
+        (tmp_path / "extracts" / name).write_text(name)
+    for name in ("trips_2023-01.PARQUET", "trips_2023-02.parquet.bak"):
+        write_table(tmp_path / "raw/2023" / name, [trip()], TRIP_TYPES)
+    assert values(read_extract_lines(spark, str(tmp_path)), "line_text") == ["A [1].CSV"]
+    assert values(read_trips(spark, str(tmp_path)), "file_month") == ["2023-01"]
+    assert "b.csv.bak" in caplog.text and "2023-02.parquet.bak" in caplog.text
+
+
+@pytest.mark.parametrize("folder", ["incoming_trips.parquet", "raw/2023/trips_2023-01"])
+def test_the_files_of_one_delivery_may_each_have_their_own_layout(spark, tmp_path, folder):
+    whole = {"passenger_count": 3, "ratecodeid": 1}
+    write_table(tmp_path / folder / "a.parquet", [trip(**whole)], DELIVERY_TYPES)
+    with_fee = DELIVERY_TYPES | {"Airport_fee": "double"}
+    write_table(tmp_path / folder / "b.parquet", [trip(Airport_fee=1.75, **whole)], with_fee)
+    write_table(tmp_path / folder / "c.parquet", [trip(passenger_count=2.0, airport_fee=None)])
+    expected = Counter([(3, 0), (3, 1.75), (2, None)])
+
+    delivery = open_delivery(spark, str(tmp_path)).read(["2023-01"]).select(*TABLE_TYPES["raw_trips"])
+    table = FactTable(spark, str(tmp_path / "warehouse"))
+    for load in (table.append_new_files, table.replace_files):
+        assert load(delivery) == ["2023-01"] and bag(table.read(), "passenger_count", "airport_fee") == expected
+    if folder.startswith("incoming"):
+        write_table(tmp_path / "raw_trips.parquet", [])
+        for read in (read_delivery, union_drifted_layouts):
+            assert bag(read(spark, str(tmp_path)), "passenger_count", "airport_fee") == expected

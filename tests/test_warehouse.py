@@ -1,20 +1,27 @@
 """Loading, appending to and refreshing the star schema, also after a stop."""
 
+import re
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bag, files_in, frame, rows, trip, zones
+from tests.builders import bag, files_in, frame, metered, rows, trip, write_table, zones
+from tests.comparison import assert_same_table, run_sql
 from tripmart.errors import IntegrityError
 from tripmart.operators.audits import star_schema_integrity
 from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.facts import build_facts
+from tripmart.operators.facts import assign_trip_ids, build_facts
 from tripmart.plans import fact_table
 from tripmart.plans.fact_table import FactTable, picked_up_between
+from tripmart.plans.stages import Stages
 from tripmart.plans.warehouse import StarSchema, Warehouse
+from tripmart.queries.reports import run_monthly_update
+from tripmart.queries.sql import expected_sql
 from tripmart.schemas import FACT_TABLE_TYPES
 from tripmart.sources.catalogues import read_dimensions
 
@@ -146,3 +153,44 @@ def test_integrity_counts_repeated_and_missing_trip_ids(spark, dimensions):
     ids = [1, 63, 63, 64, 65, -1, 2**40, None]
     facts = build_facts(frame(spark, [trip()])).withColumn("trip_id", F.explode(F.lit(ids)))
     assert rows(star_schema_integrity(facts, dimensions))[0] == ("fact_trips", 8, 6, 0, 80.0)
+
+
+def test_a_delivery_with_an_unknown_key_changes_nothing(spark, tmp_path, dimensions):
+    warehouse = Warehouse(spark, str(tmp_path))
+    two_zones = dimensions | {"dim_zone": zones(spark, (1, "East", "A"), (2, "East", "B"))}
+    warehouse.load(clean_trips(frame(spark, [trip(JANUARY)])), two_zones)
+    table, before = warehouse.current().fact_table, files_in(tmp_path)
+    for load in (table.append_new_files, table.replace_files):
+        with pytest.raises(IntegrityError, match=r"dolocationid 3 \(1 trips\)"):
+            load(frame(spark, [trip(JANUARY), trip(APRIL), trip(APRIL, dolocationid=3)]))
+    assert files_in(tmp_path) == before
+
+
+def test_a_file_that_gave_no_clean_trip_is_known_after_a_load(spark, tmp_path):
+    write_table(tmp_path / "raw_trips.parquet", [trip(JANUARY), trip(MARCH, fare_amount=None)])
+    (tmp_path / "zone_lookup.csv").write_text("id,borough,zone,service_zone\n1,East,A,Core\n2,East,B,Core\n")
+    stages = Stages(spark, str(tmp_path), str(tmp_path / "out"))
+    stages.run(["clean", "load"])
+    assert stages.warehouse.current().fact_table.append_new_files(frame(spark, [trip(MARCH)])) == []
+
+
+def test_a_refresh_reads_no_more_rows_for_more_reissued_files(spark, table):
+    reads = []
+    for pickups in ([JANUARY] * 2, [JANUARY, FEBRUARY]):
+        delivery, read = metered(frame(spark, map(trip, pickups)))
+        table.replace_files(delivery)
+        reads.append(read.value)
+    assert reads[0] == reads[1]
+    one_file = assign_trip_ids(build_facts(delivery)).rows.where("file_month = '2023-01'")
+    assert re.search(r"PartitionFilters: \[[^]]*= 2023-01", one_file._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_monthly_update_gives_the_reports_of_a_full_rebuild(spark, awkward_dir, tmp_path):
+    merged = shutil.copytree(awkward_dir, tmp_path / "merged")
+    latest = """SELECT * FROM raw_trips WHERE file_month NOT IN (SELECT file_month FROM incoming_trips)
+        UNION ALL BY NAME SELECT * FROM incoming_trips"""
+    pq.write_table(run_sql(latest, awkward_dir), merged / "raw_trips.parquet")
+    result = run_monthly_update(spark, awkward_dir)
+    for moment, folder in (("before", awkward_dir), ("after", merged)):
+        totals = result.selectExpr("report", f"rows_{moment} AS row_count", f"total_{moment} AS control_total")
+        assert_same_table(totals, run_sql(expected_sql("run_warehouse_reports"), folder))

@@ -8,7 +8,7 @@ from tripmart.functions.literals import literal
 from tripmart.functions.numeric import clamp, round_to_cents
 from tripmart.operators.cleaning import DEFAULT_RULES, TripRules, clean_trips
 from tripmart.operators.numbering import Numbered, number_rows
-from tripmart.schemas import FACT_TABLE_TYPES, FACT_TYPES, WAREHOUSE_NAMES
+from tripmart.schemas import FACT_TABLE_TYPES, FACT_TYPES, FOREIGN_KEYS, WAREHOUSE_NAMES
 
 # The range to which each ratio is clamped before it is stored.
 RATIO_LIMITS = {"tip_pct": (0.0, 99999.99), "price_per_mile": (0.0, 99999999.9999)}
@@ -35,12 +35,17 @@ def with_warehouse_names(rows: DataFrame) -> DataFrame:
 
 
 def conform_facts(clean: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """The clean trips with valid keys, as ``file_month`` and the fact columns.
+    """The clean trips with valid keys, as facts."""
+    return as_facts(clean.where(rules.has_valid_keys()))
+
+
+def as_facts(clean: DataFrame) -> DataFrame:
+    """Clean trips as ``file_month`` and the fact columns.
 
     Codes are whole numbers. Measures have their stored values but remain doubles, which are much cheaper to sort
     and sum; ``as_stored`` gives them their decimal types. An amount too large for its type is null.
     """
-    renamed = with_warehouse_names(clean.where(rules.has_valid_keys()))
+    renamed = with_warehouse_names(clean)
     return renamed.selectExpr("file_month", *(f"{_fact_value(name)} AS {name}" for name in FACT_TYPES))
 
 
@@ -51,7 +56,7 @@ def build_facts(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame
 
 def assign_trip_ids(facts: DataFrame, first_id: int = 1) -> Numbered:
     """Number facts in load order, so that each file owns one unbroken range of ``trip_id``."""
-    return number_rows(facts, LOAD_ORDER, "trip_id", first_id)
+    return number_rows(facts, LOAD_ORDER, "trip_id", first_id, partition_by=["file_month"])
 
 
 def as_stored(facts: DataFrame) -> DataFrame:
@@ -70,6 +75,8 @@ def _fact_value(name: str) -> str:
     kind = FACT_TYPES[name]
     if name in RATIO_LIMITS:
         return clamp(name, RATIO_LIMITS[name])
+    if name in FOREIGN_KEYS:
+        return f"try_cast({name} AS SMALLINT)"
     if kind == "smallint":
         return f"try_cast(coalesce({name}, 0) AS SMALLINT)"
     if amount := _DECIMAL.fullmatch(kind):

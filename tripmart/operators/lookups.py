@@ -1,7 +1,8 @@
 """Labels from the catalogues.
 
 These joins carry no hint. Spark broadcasts a catalogue after checking its size against
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits busy zones adaptively.
+``spark.sql.autoBroadcastJoinThreshold``, or if its reader has counted it and found it small. Otherwise it shuffles and
+splits busy zones adaptively.
 """
 
 from collections.abc import Mapping
@@ -38,6 +39,12 @@ def label_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return with_zone_names(facts, dimensions["dim_zone"], "pu_location_id", "do_location_id")
 
 
-def find_zones(zones: DataFrame, name: str) -> DataFrame:
+def find_zones(zones: DataFrame, name: str | None) -> DataFrame:
     """The rows of a zone catalogue or zone report with exactly this name. Several ids can share one."""
     return zones.where(F.col("zone") == name)
+
+
+def most_shared_name(zones: DataFrame) -> str | None:
+    """The zone name that most ids have, or of several such the first; None if no zone has a name."""
+    leader = zones.where("zone IS NOT NULL").groupBy("zone").count().orderBy(F.desc("count"), "zone").first()
+    return leader and leader.zone

@@ -1,15 +1,16 @@
 """The star schema (one fact table, four dimensions) and the reports that are stored from it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.errors import IntegrityError
 from tripmart.functions.literals import literal, quoted
 from tripmart.operators import warehouse_reports as reports
-from tripmart.operators.audits import star_schema_integrity
+from tripmart.operators.audits import foreign_key_violations, star_schema_integrity
 from tripmart.operators.cleaning import DEFAULT_RULES, TripRules
 from tripmart.operators.facts import conform_facts
 from tripmart.operators.lookups import label_facts
@@ -27,14 +28,16 @@ log = logging.getLogger(__name__)
 
 LABELLED_VIEW = "labelled_trips"
 
+_ORPHAN_KEYS_NAMED = 100
+
 
 class StarSchema:
-    """A folder that holds the five tables under their names."""
+    """A folder that holds the five tables under their names. It takes later facts only if their keys hold."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES):
         self._spark = spark
         self._folder = folder
-        self.fact_table = FactTable(spark, folder, rules)
+        self.fact_table = FactTable(spark, folder, rules, admit=self._refuse_orphans)
 
     def store_dimensions(self, dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace each dimension, giving it its declared types, and return the stored tables."""
@@ -70,6 +73,12 @@ class StarSchema:
             self._spark.sql(f"CREATE TABLE {table} ({ddl(types)}) USING parquet {layout} LOCATION {location}")
         self._spark.catalog.recoverPartitions(f"{quoted(database)}.{FACT_TABLE}")
 
+    def _refuse_orphans(self, clean: DataFrame) -> None:
+        violations = foreign_key_violations(clean, self.dimensions())
+        if worst := violations.orderBy(F.desc("trips"), "key_name", "key_value").take(_ORPHAN_KEYS_NAMED):
+            named = ", ".join(f"{key} {value} ({trips} trips)" for key, value, trips in worst)
+            raise IntegrityError(f"The delivery is refused, because the dimensions lack {named}.")
+
 
 class LoadResult(NamedTuple):
     """Row and key counts of the five tables as written, and any tables whose keys prevented publishing them."""
@@ -96,14 +105,17 @@ class Warehouse:
             raise FileNotFoundError(f"No load is recorded in {self._published}.")
         return self._sides[number % 2]
 
-    def load(self, clean: DataFrame, dimensions: Mapping[str, DataFrame]) -> LoadResult:
-        """Recreate all tables from clean trips and check them. If they pass, publish them and name them for SQL."""
+    def load(
+        self, clean: DataFrame, dimensions: Mapping[str, DataFrame], months: Collection[str] | None = None
+    ) -> LoadResult:
+        """Recreate all tables from clean trips and check them. If they pass, publish them and name them for SQL.
+
+        ``months`` names the files that were cleaned, so that those without a clean trip count as loaded too.
+        """
         number = last_run(self._spark, self._published) + 1
         idle = self._sides[number % 2]
         dimensions = idle.store_dimensions(dimensions)
-        # The facts are read three times, and the clean trips usually come from CSV, which is slow to parse.
-        conformed = materialize(conform_facts(clean, idle.fact_table.rules))
-        idle.fact_table.overwrite(conformed, file_months(conformed))
+        idle.fact_table.overwrite(conform_facts(clean, idle.fact_table.rules), months or file_months(clean))
 
         facts = idle.fact_table.read()
         checks = star_schema_integrity(facts, dimensions)

@@ -7,9 +7,9 @@ from tripmart.operators.derived import derive
 from tripmart.operators.lookups import label_trips
 from tripmart.plans.cleaning import export_clean_trips, quarantine, read_clean_trips
 from tripmart.queries.inputs import clean_of
-from tripmart.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
+from tripmart.schemas import DELIVERY_TYPES, DROPOFF, PICKUP, TRIP_COLUMNS
 from tripmart.sources.catalogues import read_codes, read_dimensions, read_zones, split_zone_lines
-from tripmart.sources.tables import read_table, read_trips, scan_trips
+from tripmart.sources.tables import read_delivery, read_table, read_trips, scan_trips
 from tripmart.workspace import new_folder
 
 _IDENTIFYING_COLUMNS = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid", "fare_amount")
@@ -72,5 +72,12 @@ def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _showing(audits.repeated_trips(read_trips(spark, data_dir)), "total_amount")
 
 
+def reissued_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that the later delivery's reissued files withdraw and add, and what that does to revenue."""
+    shared = [name for name in TRIP_COLUMNS if name in DELIVERY_TYPES]
+    changes = audits.reissue_changes(read_trips(spark, data_dir), read_delivery(spark, data_dir), shared)
+    return _showing(changes, "tip_amount", "total_amount")
+
+
 def _showing(findings: DataFrame, *columns: str) -> DataFrame:
     return findings.drop(*(name for name in TRIP_COLUMNS if name not in (*_IDENTIFYING_COLUMNS, *columns)))

@@ -1,19 +1,24 @@
 """The analytical reports on facts. Run singly, each conforms the facts while it scans the raw trips."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.errors import IntegrityError
 from tripmart.operators import outliers, warehouse_reports
 from tripmart.operators.currency import monthly_revenue_in_pesos
+from tripmart.plans.update import monthly_update
 from tripmart.plans.warehouse import StarSchema, store_reports
-from tripmart.queries.inputs import facts_of
-from tripmart.sources.catalogues import read_zones
+from tripmart.queries.inputs import facts_of, quote_of
+from tripmart.sources.catalogues import read_dimensions, read_zones
 from tripmart.sources.exchange_rates import peso_rates, read_snapshots
 from tripmart.sources.files import store
-from tripmart.sources.tables import scan_trips
-from tripmart.workspace import new_folder
+from tripmart.sources.tables import open_delivery, scan_trips
+from tripmart.workspace import for_each, materialize, new_folder
+
+log = logging.getLogger(__name__)
 
 # The column whose sum shows at a glance whether a stored report has changed.
 CONTROL_COLUMNS = {
@@ -36,14 +41,23 @@ def run_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     star = StarSchema(spark, f"{folder}/warehouse")
     star.store_dimensions({"dim_zone": read_zones(spark, data_dir)})
     star.fact_table.rebuild(scan_trips(spark, data_dir))
-    stored = store_reports(star, f"{folder}/reports")
-    controls = (
-        stored[name].selectExpr(
-            f"'{name}' AS report", "count(*) AS row_count", f"round(nvl(sum(double({column})), 0), 2) AS control_total"
-        )
-        for name, column in CONTROL_COLUMNS.items()
-    )
-    return reduce(DataFrame.union, controls)
+    store_reports(star, f"{folder}/reports")
+    return _control_totals(spark, f"{folder}/reports")
+
+
+def run_monthly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse and its reports, take in the later delivery, and compare each report before and after."""
+    folder = new_folder(spark, "monthly-update")
+    star = StarSchema(spark, f"{folder}/warehouse")
+    star.store_dimensions(read_dimensions(spark, data_dir))
+    star.fact_table.rebuild(scan_trips(spark, data_dir))
+    store_reports(star, f"{folder}/reports")
+    before = materialize(_control_totals(spark, f"{folder}/reports").toDF("report", "rows_before", "total_before"))
+    try:
+        monthly_update(spark, open_delivery(spark, data_dir), quote_of(spark, data_dir), star, folder)
+    except IntegrityError as refusal:
+        log.warning("%s", refusal)
+    return before.join(_control_totals(spark, f"{folder}/reports").toDF("report", "rows_after", "total_after"), "report")
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +138,11 @@ def monthly_revenue_mxn(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_tip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tip percentiles for every pickup zone and year."""
     return warehouse_reports.approx_tip_percentiles(facts_of(spark, data_dir))
+
+
+def _control_totals(spark: SparkSession, reports_dir: str) -> DataFrame:
+    def control(name: str) -> DataFrame:
+        total = f"round(nvl(sum(double({CONTROL_COLUMNS[name]})), 0), 2) AS control_total"
+        return spark.read.parquet(f"{reports_dir}/{name}").selectExpr(f"'{name}' AS report", "count(*) AS row_count", total)
+
+    return reduce(DataFrame.union, for_each(spark, CONTROL_COLUMNS, control))

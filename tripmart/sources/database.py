@@ -1,14 +1,17 @@
 """Bulk loads into a relational database, and parallel reads back, over JDBC."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from itertools import compress
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import ReconciliationError
-from tripmart.schemas import ddl
 from tripmart.workspace import runs_in_one_process
 
 log = logging.getLogger(__name__)
@@ -18,6 +21,15 @@ SETTINGS_PREFIX = "spark.tripmart.jdbc."
 _LOAD_ATTEMPTS = 3
 
 
+@dataclass(frozen=True)
+class Constraints:
+    """What the database is to enforce on a table. Foreign keys map a column to the table that it points to."""
+
+    primary_key: str | None = None
+    foreign_keys: Mapping[str, str] = field(default_factory=dict)
+    text_lengths: Mapping[str, int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with further Spark JDBC options, such as ``user``, and the most connections to open at once."""
@@ -28,20 +40,51 @@ class Database:
     connections: int = 8
     batch_rows: int = 10_000
 
-    def replace_table(self, name: str, rows: DataFrame, row_count: int) -> None:
+    def replace_table(self, name: str, rows: DataFrame, row_count: int, constraints: Constraints = Constraints()) -> None:
         """Drop the table, create it with the types of ``rows``, insert them in batches and count what arrived.
 
         Each task is one transaction, so a lost executor normally leaves nothing behind. If it is lost just after
-        its commit, the retry doubles its rows; the count shows that, and the table is loaded afresh.
+        its commit, the retry doubles its rows or breaks the primary key, and the table is loaded afresh.
         """
-        for _ in range(_LOAD_ATTEMPTS):
-            self._write(name, rows)
-            stored = self.count(name)
-            if stored == row_count:
+        if self._would_shift_times():
+            times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+            rows = rows.withColumns({column: F.col(column).cast("string") for column in times})
+            constraints = replace(constraints, text_lengths={**constraints.text_lengths, **dict.fromkeys(times, 26)})
+        for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
+            self.drop_table(name)
+            self._create_table(name, rows, constraints)
+            try:
+                self._append(name, rows)
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
+            if (stored := self.count(name)) == row_count:
                 return
             log.warning("%s holds %d rows, but %d were sent.", name, stored, row_count)
         raise ReconciliationError(f"{name} holds {stored} rows, but {row_count} were sent.")
 
+    def drop_table(self, name: str) -> None:
+        """Drop a table if there is one."""
+        if self.describe("getColumns", name, ["TABLE_NAME"], None):
+            self.execute(f"DROP TABLE {name}")
+
+    def create_index(self, table: str, columns: Sequence[str]) -> None:
+        """Index a table by some columns."""
+        self.execute(f"CREATE INDEX {'_'.join([table, *columns])} ON {table} ({', '.join(map(self._quoted, columns))})")
+
+    def execute(self, statement: str) -> None:
+        """Run one statement in the database."""
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
+
+    def describe(self, question: str, table: str, fields: Sequence[str], *arguments) -> list[tuple[str, ...]]:
+        """Some fields of the answer to a method of JDBC's ``DatabaseMetaData`` about a table."""
+        with self._connection() as connection:
+            catalogue = connection.getMetaData()
+            stored_name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
+            answer = getattr(catalogue, question)(connection.getCatalog(), connection.getSchema(), stored_name, *arguments)
+            return [tuple(map(answer.getString, fields)) for _ in iter(answer.next, False)]
+
     def count(self, name: str) -> int:
         """The rows in a table, counted by the database."""
         return int(self.read(f"(SELECT count(*) AS row_count FROM {name}) counted").first()[0])
@@ -56,22 +99,48 @@ class Database:
         bounds = {"lowerBound": low, "upperBound": max(low, high) + 1}
         return self.read(name, partitionColumn=key, numPartitions=self.connections, **bounds)
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        # Text and times take the type that Spark's dialect for the database names for them.
-        declared = {column: kind for column, kind in rows.dtypes if kind not in ("string", "timestamp_ntz")}
-        if self._would_shift_times():
-            times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
-            rows = rows.withColumns({column: F.col(column).cast("string") for column in times})
-            declared |= dict.fromkeys(times, "varchar(26)")
-        writer = rows.write.format("jdbc").mode("overwrite").options(url=self.url, dbtable=name, **self.options)
-        if declared:
-            writer = writer.option("createTableColumnTypes", ddl(declared))
-        writer.save(batchsize=self.batch_rows, numPartitions=self.connections)
+    @property
+    def _dialect(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
+    def _connection(self) -> closing:
+        """A connection made as Spark's own readers make theirs, so that the same options and jars apply."""
+        jvm = self.spark._jvm
+        options = jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": "unused", **self.options})
+        settings = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(options)
+        return closing(self._dialect.createConnectionFactory(settings).apply(-1))
+
+    def _create_table(self, name: str, rows: DataFrame, constraints: Constraints) -> None:
+        types = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+        definitions = []
+        for (column, kind), declared in zip(rows.dtypes, rows._jdf.schema().fields()):
+            if column in constraints.text_lengths:
+                kind = f"VARCHAR({constraints.text_lengths[column]})"
+            elif not kind.startswith(("smallint", "decimal")):
+                kind = types.getJdbcType(declared.dataType(), self._dialect).databaseTypeDefinition()
+            if column == constraints.primary_key:
+                kind += " NOT NULL PRIMARY KEY"
+            if column in constraints.foreign_keys:
+                kind += f" REFERENCES {constraints.foreign_keys[column]}"
+            definitions.append(f"{self._quoted(column)} {kind}")
+        self.execute(f"CREATE TABLE {name} ({', '.join(definitions)})")
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        for part in _without_null_texts(rows) if self._is_derby else [rows]:
+            writer = part.write.format("jdbc").mode("append").options(url=self.url, dbtable=name, **self.options)
+            writer.save(batchsize=self.batch_rows, numPartitions=self.connections)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     def _would_shift_times(self) -> bool:
         """Derby passes every timestamp through the JVM's time zone. Unless that is UTC, times are kept as ISO text."""
         zones = self.spark._jvm.java.util.TimeZone
-        return self.url.startswith("jdbc:derby:") and not zones.getDefault().hasSameRules(zones.getTimeZone("UTC"))
+        return self._is_derby and not zones.getDefault().hasSameRules(zones.getTimeZone("UTC"))
 
 
 def session_database(spark: SparkSession) -> Database:
@@ -92,4 +161,15 @@ def _in_process_url(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return "jdbc:derby:memory:tripmart;create=true"
+    return f"jdbc:derby:memory:tripmart-{spark._jsparkSession.sessionUUID()};create=true"
+
+
+def _without_null_texts(rows: DataFrame) -> Iterator[DataFrame]:
+    """Spark sends a null text as a CLOB, which Derby refuses for a VARCHAR. Such rows go without that column."""
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    if not texts:
+        yield rows
+        return
+    nulls = F.array(*map(F.isnull, texts))
+    for (pattern,) in rows.select(nulls).distinct().collect():
+        yield rows.where(nulls == F.lit(pattern)).drop(*compress(texts, pattern))
