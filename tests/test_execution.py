@@ -5,9 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.builders import trip, values, write_table
+from tests.builders import frame, metered, trip, values, write_table, zones
 from tripmart import workspace
 from tripmart.cli import named_queries
+from tripmart.plans.exploration import explore
 from tripmart.session import using
 
 QUERIES = named_queries()
@@ -89,3 +90,24 @@ def test_exploration_skips_only_the_top_zones_without_a_catalogue(spark, tmp_pat
     write_table(tmp_path / "raw_trips.parquet", [trip()])
     figures = set(values(QUERIES["explore_raw_trips"](spark, str(tmp_path)), "figure"))
     assert figures == {"histogram", "median", "heatmap", "trend", "correlation"}
+
+
+def test_exploration_scans_the_trips_four_times(spark, tmp_path):
+    trips, read = metered(frame(spark, [trip()] * 10))
+    explore(trips, zones(spark, (1, "East", "A")), str(tmp_path))
+    assert read.value == 4 * 10
+
+
+@pytest.mark.parametrize("name", ["enrich_trip_zones", "labelled_fact_view", "sliced_pivot"])
+def test_zones_from_a_csv_file_are_broadcast_from_the_start(spark, tmp_path, name):
+    write_table(tmp_path / "raw_trips.parquet", [trip()])
+    (tmp_path / "zone_lookup.csv").write_text("".join(f"{zone},East,Zone {zone},Core\n" for zone in range(600)))
+    plan = QUERIES[name](spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == plan.count("functions=[partial_")
+
+
+@pytest.mark.parametrize("name", ["repeated_trip_audit", "approx_tip_percentiles"])
+def test_trips_enter_a_plain_hash_aggregate_that_cannot_fall_back_to_sorting(spark, data_dir, name):
+    plan = QUERIES[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Aggregate", plan)[-2:] == ["HashAggregate"] * 2

@@ -1,6 +1,7 @@
 """Streaming jobs across restarts, late rows and batches that are run twice."""
 
 import os
+import shutil
 
 import pytest
 
@@ -9,7 +10,9 @@ from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import as_stored, build_facts
 from tripmart.operators.outliers import fare_baseline
 from tripmart.operators.tip_model import ForestSettings
+from tripmart.plans.samples import MonthlySamples
 from tripmart.plans.tip_training import fit_on_split
+from tripmart.sources.tables import open_table
 from tripmart.streaming import facts, profiles, revenue, scoring
 from tripmart.streaming.arrivals import read_arrivals, replay
 
@@ -137,3 +140,25 @@ def test_a_replayed_table_arrives_whole_in_several_batches(spark, feed, files):
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 2
     assert sorted(values(facts.read_facts(spark, feed.output_dir), "int(fare_amount)")) == list(range(60))
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_replayed_table_gives_the_sample_of_a_batch_ingest_wherever_it_lies(spark, feed, tmp_path, files):
+    for first in range(files):
+        feed.deliver(*(trip(fare_amount=float(fare)) for fare in range(first, 200, files)))
+    moved = shutil.copytree(feed.arrivals, tmp_path / "moved")
+    profiles.track_files(replay(spark, str(moved)), feed.output_dir, sample_size=20).awaitTermination()
+    in_batch = MonthlySamples(spark, str(tmp_path / "batch"))
+    in_batch.write(open_table(spark, str(feed.arrivals)).read(["2023-01"]), 1.0, size=20)
+    assert bag(profiles.read_samples(spark, feed.output_dir), "fare_amount") == bag(in_batch.read(), "fare_amount")
+
+
+def test_facts_and_revenue_read_a_batch_once_and_join_no_trip(spark, feed, tmp_path):
+    feed.deliver(trip(), trip(file_month="2023-02"))
+    loading = facts.load_facts(feed.stream(), feed.output_dir)
+    totalling = revenue.track_revenue(feed.stream(), zones(spark, (1, "East", "A")), str(tmp_path / "revenue"))
+    for query in (loading, totalling):
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == 2
+        plan = query._jsq.explainInternal(False).partition("== Initial Plan ==")[0]
+        assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -17,8 +17,6 @@ from tripmart.operators.quantiles import describe
 from tripmart.workspace import materialize
 
 TIP_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
-# An estimated percentile is off by at most 1 / RANK_ACCURACY in rank.
-RANK_ACCURACY = 1000
 
 _SUMS = {
     "trips": "count(*)",
@@ -204,19 +202,22 @@ def dashboard_totals(facts: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def monthly_borough_revenue(facts: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, revenue and tips per month and pickup borough, as one aggregation that also runs on a stream."""
-    boroughs = totals(look_up(facts, "pu_location_id", zones, borough="borough"), "year", "month", "borough")
+    """Trips, revenue and tips per month and pickup borough."""
+    boroughs = totals(_zone_totals(facts, zones, "year", "month", how="left"), "year", "month", "borough")
     return boroughs.selectExpr(_YEAR, _MONTH, "borough", "trips", f"{_REVENUE} AS revenue", "tip_sum / 100 AS tips")
 
 
 def approx_tip_percentiles(facts: DataFrame) -> DataFrame:
-    """Tip percentiles per pickup id and year, from mergeable sketches of bounded size."""
+    """Tip percentiles per pickup id and year, to the nearest cent.
+
+    Facts are first counted by tip, so the percentiles are taken from one row per amount however busy a zone is.
+    """
     levels = ", ".join(map(literal, TIP_PERCENTILES.values()))
-    groups = facts.groupBy("pu_location_id", "year").agg(
-        F.expr("count(*) AS trips"),
-        F.expr(f"percentile_approx(double(tip_amount), array({levels}), {RANK_ACCURACY}) AS estimates"),
+    by_tip = facts.groupBy("pu_location_id", "year", F.expr(f"{hundredths('tip_amount')} AS cents")).count()
+    groups = by_tip.groupBy("pu_location_id", "year").agg(
+        F.expr("sum(count) AS trips"), F.expr(f"percentile(cents, array({levels}), count) AS estimates")
     )
-    estimates = (f"estimates[{index}] AS {name}" for index, name in enumerate(TIP_PERCENTILES))
+    estimates = (f"{from_hundredths(f'estimates[{index}]')} AS {name}" for index, name in enumerate(TIP_PERCENTILES))
     return groups.selectExpr("int(pu_location_id) AS pu_location_id", _YEAR, "trips", *estimates)
 
 

@@ -18,12 +18,11 @@ def load_facts(
     arrivals: DataFrame, output_dir: str, rules: TripRules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
     """Append every fact among the arriving trips to ``facts``, partitioned by pickup year and month."""
-    facts = build_facts(arrivals, rules)
-    # Rows of the file's own month are written where they were read. Only the few of other months are shuffled
-    # together, since every task would otherwise leave a tiny file in each of those months.
+    # A task's rows of the file's own month stay together, so a busy month is shared among tasks. The few rows of other
+    # months are gathered by month, since every task would otherwise leave a tiny file in each of those.
     on_time = f"year = {label_year('file_month')} AND month = {label_month('file_month')}"
-    strays = facts.where(f"({on_time}) IS NOT TRUE").hint("rebalance", "year", "month")
-    placed = as_stored(facts.where(on_time).union(strays))
+    facts = build_facts(arrivals, rules).selectExpr("*", f"IF({on_time}, spark_partition_id(), -1) AS _source")
+    placed = as_stored(facts.repartition("year", "month", "_source").drop("_source"))
     return append_stream(placed, output_dir, "facts", interval, partition_by=["year", "month"])
 
 

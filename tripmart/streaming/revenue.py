@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.cleaning import DEFAULT_RULES, TripRules
 from tripmart.operators.facts import build_facts
-from tripmart.operators.warehouse_reports import monthly_borough_revenue
+from tripmart.operators.warehouse_reports import monthly_borough_revenue, totals
 from tripmart.session import using
 from tripmart.sources.files import read_or_empty
 from tripmart.streaming.sinks import rewrite_partitions, start
@@ -16,8 +16,8 @@ from tripmart.workspace import materialize
 
 _TYPES = {"year": "int", "month": "int", "borough": "string", "trips": "bigint", "revenue": "double", "tips": "double"}
 
-# The state has one row per month and borough. Spread over a cluster's usual thousands of shuffle partitions, it
-# would commit thousands of empty files with every batch.
+# The state has one row per month and zone, and only such sums are ever shuffled. Spread over a cluster's usual
+# thousands of partitions, it would commit thousands of nearly empty files with every batch.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
@@ -28,27 +28,27 @@ def track_revenue(
     rules: TripRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep running totals in Spark's state, and upsert those that a batch changed into ``revenue``."""
-    totals = monthly_borough_revenue(build_facts(arrivals, rules), zones)
-    writer = totals.writeStream.outputMode("update").foreachBatch(partial(upsert_totals, output_dir))
+    """Keep running totals by zone id in Spark's state, and upsert those of the boroughs into ``revenue``.
+
+    Trips are summed in the tasks that read them. The catalogue is joined to the sums alone.
+    """
+    by_zone = totals(build_facts(arrivals, rules), "year", "month", "pu_location_id")
+    writer = by_zone.writeStream.outputMode("complete").foreachBatch(partial(upsert_totals, output_dir, zones))
     with using(arrivals.sparkSession, _SMALL_STATE):
         return start(writer, output_dir, interval)
 
 
-def upsert_totals(output_dir: str, changed: DataFrame, batch_id: int) -> None:
+def upsert_totals(output_dir: str, zones: DataFrame, by_zone: DataFrame, batch_id: int) -> None:
     """Put changed totals in place of the stored ones, rewriting only the years that they fall in."""
-    spark = changed.sparkSession
+    spark = by_zone.sparkSession
     # Computing the batch is what commits the state, so it must happen even if the merge below is saved already.
-    changed = materialize(changed)
+    current = monthly_borough_revenue(materialize(by_zone), zones)
 
     def merged() -> DataFrame:
-        stored = read_revenue(spark, output_dir)
-        versions = changed.selectExpr("*", "true AS fresh").union(stored.selectExpr("*", "false AS fresh"))
-        current = versions.groupBy("year", "month", "borough").agg(
-            F.expr("max_by(struct(trips, revenue, tips), fresh) AS totals"), F.expr("bool_or(fresh) AS fresh")
-        )
-        years = current.selectExpr("*", "bool_or(fresh) OVER (PARTITION BY year) AS touched")
-        return years.where("touched").select("year", "month", "borough", "totals.*")
+        stored = read_revenue(spark, output_dir).selectExpr(f"struct({', '.join(_TYPES)}) AS stored")
+        compared = current.join(stored, F.expr(f"struct({', '.join(_TYPES)}) = stored"), "left")
+        years = compared.selectExpr("*", "bool_or(stored IS NULL) OVER (PARTITION BY year) AS touched")
+        return years.where("touched").select(*_TYPES)
 
     rewrite_partitions(spark, f"{output_dir}/revenue", "year", batch_id, merged)
 
