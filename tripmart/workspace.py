@@ -54,8 +54,10 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> list[Result]:
+def for_each(
+    spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Submit one independent Spark action per item, side by side, and return the results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
