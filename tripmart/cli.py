@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -9,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tripmart.errors import IntegrityError, ReconciliationError
+from tripmart.operators.cleaning import DEFAULT_RULES
 from tripmart.operators.tip_model import FULL_FOREST, ForestSettings
 from tripmart.plans.stages import MAIN_STAGES, STAGES, WAREHOUSE, Stages
 from tripmart.plans.warehouse import Warehouse
@@ -25,7 +27,6 @@ from tripmart.queries import (
     warehouse,
 )
 from tripmart.session import build_session
-from tripmart.sources.tables import read_trips
 
 _QUERY_MODULES = (ingestion, profiling, exploration, sampling, cleaning, warehouse, reports, operations, tips, streams)
 
@@ -68,26 +69,35 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    stages = Stages(spark, options.input, options.output, options.years)
-    table, delivery = stages.warehouse.current().fact_table, read_trips(spark, options.input, options.years)
-    months = table.append_new_files(delivery) if options.only_new else table.replace_files(delivery)
-    stages.report()
+    months = Stages(spark, options.input, options.output, options.years).update(options.only_new)
     print(f"Loaded: {', '.join(months) or 'nothing'}")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.input)
+    result = named_queries()[options.name](spark, options.input, **dict(options.set))
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=False)
 
 
+def _zone(spark: SparkSession, options: argparse.Namespace) -> None:
+    operations.lookup_zone_by_name(spark, options.input, options.name, options.years).show(options.rows, truncate=False)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     Warehouse(spark, f"{options.output}/{WAREHOUSE}").current().register_views()
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def _parameter(assignment: str) -> tuple[str, object]:
+    name, _, value = assignment.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description="Taxi trip analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -102,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.")
 
     run = add_command("run", _run, "Ingest, clean, train, load the warehouse and store the reports.")
-    refresh = add_command("refresh", _refresh, "Merge a later delivery into the warehouse and store the reports again.")
+    refresh = add_command("refresh", _refresh, "Ingest a later delivery, merge it into the warehouse and report again.")
     for command in (run, refresh):
         command.add_argument("input", help="the input folder")
         command.add_argument("output", help="the output folder")
@@ -118,6 +128,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="a name from the list command")
     query.add_argument("input", help="the input folder")
     query.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
+    query.add_argument(
+        "--set", nargs="+", default=[], type=_parameter, metavar="NAME=VALUE", help="parameters, as JSON or plain text"
+    )
+
+    zone = add_command("zone", _zone, "Report on the pickups of every zone that has one exact name.")
+    zone.add_argument("name", help="the zone's name")
+    zone.add_argument("input", help="the input folder")
+    zone.add_argument(
+        "--years", nargs=2, type=int, default=DEFAULT_RULES.years, metavar=("FIRST", "LAST"), help="the period"
+    )
 
     sql = add_command("sql", _sql, "Run SQL on the star schema of an earlier run.")
     sql.add_argument("output", help="the output folder of that run")
