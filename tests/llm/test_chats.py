@@ -48,7 +48,8 @@ def test_fingerprints_follow_the_fields_and_not_their_order_or_values(spark):
 
 
 def test_a_new_layout_takes_only_a_declaration(spark):
-    layouts = {"thread": (TurnList("data.posts[]", "author.kind", "body", {"asker": "user"}), Turn("assistant", ("best",)))}
+    posts = TurnList("data.posts[]", "author.kind", "body", {"asker": "user"})
+    layouts = {"thread": (posts, Turn("assistant", ("best",)))}
     thread = {"data": {"posts": [{"author": {"kind": "asker"}, "body": "Hi"}]}, "best": "Hello"}
     assert rows(to_canonical_turns(records(spark, thread), layouts), "turns") == [(EXCHANGE,)]
     with pytest.raises(ValueError, match="cannot be told apart"):
@@ -85,6 +86,6 @@ def test_odd_records_keep_their_rows(spark):
 
 
 def test_turn_rows_are_gathered_in_order(spark):
-    turns = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    turns = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     table = frame(spark, turns, {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
     assert rows(gather_turns(table)) == [(1, [("", ""), *(("user", text) for text in ("a", "a", "b", "last"))])]

@@ -1,5 +1,7 @@
 """Domain posteriors on held-out labels, and fitted rates against their targets."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -44,7 +46,7 @@ def test_odd_rows(spark):
     assert all(abs(row.copies - row.rate) < 1 for row in plan)
     mixed = mix_documents(docs, model, mixture)
     assert mixed.columns == docs.columns
-    assert bag(mixed, "doc_id") == bag(corpus(spark, [(row.doc_id,) for row in plan for _ in range(row.copies)]), "doc_id")
+    assert bag(mixed, "doc_id") == Counter((row.doc_id,) for row in plan for _ in range(row.copies))
 
 
 def test_without_labels_all_texts_stay_and_an_empty_table_stays_empty(spark):

@@ -56,7 +56,8 @@ def test_urls_get_one_spelling(spark):
 def test_the_payload_is_restored_and_only_permitted_headers_are_merged(spark):
     payload = bytes(range(256)) * 4000 + b"\r\n\r\nend"
     stored = ['ETag: "1"', "Content-Length: 7", "Set-Cookie: old", "Server: a", "X-Hop: kept"]
-    fresh = ['etag: W/"1"', "Content-Length: 0", "Set-Cookie: x", "Set-Cookie: y;\r\n z", "Connection: X-Hop", "X-Hop: no"]
+    fresh = ['etag: W/"1"', "Content-Length: 0", "Set-Cookie: x", "Set-Cookie: y;\r\n z"]
+    fresh += ["Connection: X-Hop", "X-Hop: no"]
     records = [response("r", 0, *stored, payload=payload), revisit("v", 1, *fresh, url="HTTP://example.com:80/a#x")]
     (row,) = resolved(spark, records).collect()
     assert (row.url, row.outcome, row.original_id, row.payload) == (URL, "resolved", "r", payload)

@@ -33,7 +33,7 @@ def plain_entities(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, holds in rules for hit in re.finditer(pattern, text) if holds(hit[0])]
+    return [(kind, *hit.span()) for kind, form, holds in rules for hit in re.finditer(form, text) if holds(hit[0])]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -83,6 +83,8 @@ def test_odd_rows(spark):
     texts_and_results = [
         (None, ""),
         ("", ""),
+        ("10.0.0.1", "[IP]"),
+        ("1 + 1", "1 + 1"),
         *[("call +4111 1111 1111 1111@x.org now", "call +[CARD] now")] * 2,
         (f"{LONG_TEXT} +1 (202) 555-0100", f"{LONG_TEXT} [PHONE]"),
     ]

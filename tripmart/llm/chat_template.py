@@ -38,8 +38,9 @@ def render(turns: Column, learned_role: str = "assistant") -> Column:
     def advance(state: Column, part: Column) -> Column:
         start = state["length"] + F.length(part["head"])
         end = start + F.length(part["body"])
-        spans = F.when(part["learned"], F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end"))))
-        return F.struct((end + len(TURN_END)).alias("length"), spans.otherwise(state["spans"]).alias("spans"))
+        extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
+        spans = F.when(part["learned"], extended).otherwise(state["spans"])
+        return F.struct((end + len(TURN_END)).alias("length"), spans.alias("spans"))
 
     def assembled(parts: Column) -> Column:
         text = F.array_join(F.transform(parts, lambda part: F.concat(part["head"], part["body"], F.lit(TURN_END))), "")

@@ -118,7 +118,7 @@ def _fit(table: pa.Table, counts: dict[str, int]) -> DomainModel:
 
 
 def _telling_features(examples: list[Features], truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each domain the features whose presence correlates most with it, and each one's largest squared correlation."""
+    """For each domain the features that correlate most with it, and each one's largest squared correlation."""
     features, codes = np.unique(np.concatenate([indices for indices, _ in examples]), return_inverse=True)
     owners = np.repeat(np.arange(len(examples)), [len(indices) for indices, _ in examples])
     usage = np.bincount(codes) / len(examples)

@@ -20,6 +20,7 @@ from tripmart.sources.files import read_or_empty, write
 from tripmart.streaming.sinks import start
 from tripmart.workspace import new_folder
 
+_DOCUMENTS = "doc_id long, text string"
 _LEDGER_TYPES = {"doc_id": "bigint", "digest": "binary", "file": "string", "row": "bigint", "variant": "string"}
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,6 +41,7 @@ def follow_documents(
     source: str,
     output_dir: str,
     interval: str | None = None,
+    files_per_batch: int = 1000,
     digest: Callable[[Column], Column] = sha256,
 ) -> StreamingQuery:
     """Enter the documents that arrive at ``source``, a Parquet file or folder, in the ledger of the output folder.
@@ -48,7 +50,9 @@ def follow_documents(
     must stay in place, since locators point into them. The state is an aggregate, so a task sends one row per digest
     however many copies it reads. A batch that is run twice replaces its own part of the ledger.
     """
-    located = _located(spark.readStream.schema("doc_id long, text string").parquet(_as_stream_source(spark, source)))
+    # Without the age limit, Spark would ignore a file whose modification time lies a week before the newest one's.
+    reader = spark.readStream.schema(_DOCUMENTS).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    located = _located(reader.parquet(_as_stream_source(spark, source)))
     arrivals = located.select(digest(F.col("text")).alias("digest"), "doc_id", "file", "row")
     retained = (
         arrivals.withColumn("seen_at", F.current_timestamp())
@@ -59,10 +63,8 @@ def follow_documents(
     events = retained.withColumn("retained", F.lit(True)).union(arrivals.withColumn("retained", F.lit(False)))
 
     def enter(batch: DataFrame, batch_id: int) -> None:
-        write(batch, f"{output_dir}/last_batch")
         with Scratch(spark) as scratch:
-            saved = spark.read.schema(batch.schema).parquet(f"{output_dir}/last_batch")
-            write(_verified(saved, source, scratch), f"{output_dir}/ledger/batch={batch_id}")
+            write(_verified(scratch.save(batch), source, scratch), f"{output_dir}/ledger/batch={batch_id}")
 
     with using(spark, _DISK_BACKED_STATE):
         return start(events.writeStream.outputMode("update").foreachBatch(enter), output_dir, interval)
@@ -143,5 +145,5 @@ def _verified(events: DataFrame, source: str, scratch: Scratch) -> DataFrame:
 def _fetch(locators: DataFrame, source: str) -> DataFrame:
     """The texts at the locators. Only the files that they name are opened."""
     files = [entry.file for entry in locators.select("file").distinct().collect()]
-    stored = _located(locators.sparkSession.read.schema("doc_id long, text string").parquet(source)).drop("doc_id")
+    stored = _located(locators.sparkSession.read.schema(_DOCUMENTS).parquet(source)).drop("doc_id")
     return stored.where(is_in("file", files)).join(lookup_side(locators), ["file", "row"], "left_semi")

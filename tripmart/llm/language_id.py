@@ -5,14 +5,14 @@ the candidate with most wins is chosen. A machine that sees only two close relat
 separates them, and the number of machines follows the size of the families and not that of the language list.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import combinations
 from math import ceil, exp
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.columns import whole_text, with_fields
@@ -104,8 +104,8 @@ def train_language_model(
     sample = sample_per_label(rows, "text", counts, examples_per_language, seed)
     examples = featurized(sample, lambda texts: (_ngram_features(text.as_py()) for text in texts))
     machines = iter(_fit_machines(examples, duels, examples_per_language, cost, seed) if duels else ())
-    family, *within = (Choice(list(level), np.array([next(machines) for _ in combinations(level, 2)])) for level in levels)
-    return LanguageModel(family, dict(zip(members, within)))
+    choices = [Choice(list(level), np.array([next(machines) for _ in combinations(level, 2)])) for level in levels]
+    return LanguageModel(choices[0], dict(zip(members, choices[1:])))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,21 +114,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0. An exact tie goes to the first language in the
     alphabet, with a score of at most one half. Repeated rows get equal results and an empty table stays empty.
     """
-    return with_fields(docs, _predictor(model)(whole_text()), ["lang_pred", "score"])
+    return with_fields(docs, _prediction(model), ["lang_pred", "score"])
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose language is identified with a score above ``min_score``."""
-    return docs.where(_predictor(model)(whole_text())["score"] > min_score)
+    return docs.where(_prediction(model)["score"] > min_score)
 
 
-def _predictor(model: LanguageModel):
+def _prediction(model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         found = [model.predict(text.as_py()) for text in texts]
         return pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
-    return predict
+    return predict(whole_text())
 
 
 def _ngram_features(text: str) -> Features:

@@ -1,4 +1,4 @@
-"""Ready-made corpus queries. Each takes a session and an input folder with ``documents`` and, for mixing, ``labels``."""
+"""Ready-made corpus queries. Each takes a session and a folder with ``documents`` and, for mixing, ``labels``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +58,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_domains(docs: DataFrame, data_dir: str) -> DomainModel:
     """Learn from the folder's ``labels`` (doc_id, quality, toxic) to tell clean, low-quality and toxic text apart."""
     labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
-    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality > toxic THEN 'clean' END"
+    domain = """CASE
+        WHEN toxic = 1 THEN 'toxic'
+        WHEN quality = 0 THEN 'low_quality'
+        WHEN quality = 1 AND toxic = 0 THEN 'clean'
+    END"""
     return train_domain_model(docs, labels.selectExpr("doc_id", f"{domain} AS domain"))
 
 
@@ -117,7 +121,8 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_domains(docs, data_dir)
     shares = {domain: F.col("posterior")[place] for place, domain in enumerate(model.domains)}
     posteriors = [shares.get(domain, F.lit(0.0)).alias(f"p_{domain}") for domain in DOMAIN_WEIGHTS]
-    return plan_mixture(docs, model, Mixture(DOMAIN_WEIGHTS)).select("doc_id", "n_tokens", *posteriors, "rate", "copies")
+    plan = plan_mixture(docs, model, Mixture(DOMAIN_WEIGHTS))
+    return plan.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
 
 
 def _of_kinds(spans: Column, *kinds: str) -> Column:
@@ -125,4 +130,5 @@ def _of_kinds(spans: Column, *kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

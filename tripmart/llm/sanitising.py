@@ -26,6 +26,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 _TERMS_PER_FLUSH = 300_000
 _SPANS = "array<struct<kind string, start long, end long>>"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_MENTIONS = pa.schema(
+    {"digest": pa.binary(), "copies": pa.int64(), "entities": pa.list_(pa.string()), "terms": pa.list_(pa.string())}
+)
 
 
 def sanitise(docs: DataFrame, disclosure: float = 0.9, min_texts: int = 3) -> DataFrame:
@@ -41,26 +44,26 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_texts: int = 3) -> Da
     repeated rows get equal results, and an empty table stays empty.
     """
     others = [quoted(name) for name in docs.columns if name.lower() not in ("spans", "sanitised")]
-    rows = docs.select(F.struct(*others).alias("row"), whole_text().alias("text"))
-    suspect = may_hold_entities(F.col("text"))
+    rows, text = docs.select(F.struct(*others).alias("row")), whole_text("row.text")
+    texts, suspect = rows.select(text.alias("text")), may_hold_entities(text)
     with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.save(_mentions(rows.where(suspect)))
-        telling = scratch.save(_telling_terms(rows.select("text"), mentions, disclosure, min_texts, scratch))
+        mentions = scratch.save(_mentions(rows.where(suspect).select(text.alias("text"))))
+        telling = scratch.save(_telling_terms(texts, mentions, disclosure, min_texts, scratch))
         by_text = mentions.select("digest", F.explode("entities").alias("entity")).join(telling, "entity")
         hidden = keep(by_text.groupBy("digest").agg(F.collect_set("term").alias("terms")), "telling-terms")
 
     treated = (
         rows.where(suspect)
-        .withColumn("digest", _digest())
+        .withColumn("digest", _digest(text))
         .join(hidden, "digest", "left")
-        .select("row", F.inline(F.array(_rewriter()("text", "terms"))))
+        .select("row", F.inline(F.array(_rewritten(text, F.col("terms")))))
     )
-    untouched = rows.where(~suspect).select("row", F.array().cast(_SPANS), "text")
+    untouched = rows.where(~suspect).select("row", F.array().cast(_SPANS), text)
     return treated.union(untouched).select("row.*", "spans", "sanitised")
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def _stem(word: str) -> str:
@@ -84,10 +87,9 @@ def _mentions(texts: DataFrame) -> DataFrame:
                     text = row.pop("text")
                     if entities := {entity_name(text, span) for span in find_entities(text)}:
                         found.append({**row, "entities": sorted(entities), "terms": list(_terms(text))})
-                if found:
-                    yield pa.RecordBatch.from_pylist(found)
+                yield pa.RecordBatch.from_pylist(found, _MENTIONS)
 
-    different = texts.groupBy("text").agg(F.count("*").alias("copies")).select(_digest().alias("digest"), "*")
+    different = texts.groupBy("text").agg(F.count("*").alias("copies")).select(_digest("text").alias("digest"), "*")
     return different.mapInArrow(read, "digest binary, copies long, entities array<string>, terms array<string>")
 
 
@@ -129,13 +131,13 @@ def _telling_terms(
     return scored.where((lift > 1) & (F.log(lift) >= disclosure * F.log(rarity))).select("entity", "term")
 
 
-def _rewriter():
+def _rewritten(text: Column, telling_terms: Column) -> Column:
     @F.arrow_udf(f"spans {_SPANS}, sanitised string")
     def rewrite(texts: pa.Array, telling: pa.Array) -> pa.Array:
         rows = [_rewrite(text.as_py(), set(terms.as_py() or ())) for text, terms in zip(texts, telling)]
         return pa.array(rows, pa.struct({"spans": pa.list_(_SPAN_TYPE), "sanitised": pa.string()}))
 
-    return rewrite
+    return rewrite(text, telling_terms)
 
 
 def _rewrite(text: str, telling: set[str]) -> tuple[list[Span], str]:

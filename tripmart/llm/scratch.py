@@ -10,6 +10,7 @@ from tripmart.workspace import new_folder
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+_BYTES_PER_KEY = 48
 # Once a table is written, nothing reads the shuffles that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -31,20 +32,22 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and continue from the stored table."""
-        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}")
+        return _write_and_read(self._spark, rows, f"{self._folder}/{next(self._numbers)}")
 
 
 def keep(rows: DataFrame, label: str) -> DataFrame:
     """Store a result that outlives the working tables it was computed from."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, label))
 
 
 def lookup_side(keys: DataFrame) -> DataFrame:
-    """Stored rows of a few numbers each, marked for broadcast if a count shows them few; else they join by shuffle."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    """Stored rows of numbers and strings, marked for broadcast if they measure small; else they join by shuffle."""
+    strings = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in keys.dtypes if kind == "string")
+    size = keys.agg(F.sum(sum(strings, F.lit(_BYTES_PER_KEY)))).first()[0] or 0
+    return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS * _BYTES_PER_KEY else keys
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     with using(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -26,7 +26,10 @@ def canonical_url(url: Column) -> Column:
         ordered = let(F.array_join(F.sort_array(kept), "&"), lambda joined: F.when(joined != "", joined))
         return F.concat_ws("?", F.concat(origin, let(path, _without_dot_segments)), ordered)
 
-    return let(F.trim(url), lambda given: F.when(given.rlike(_PARTS), let(_with_plain_escapes(given), rebuilt)).otherwise(given))
+    def canonical(given: Column) -> Column:
+        return F.when(given.rlike(_PARTS), let(_with_plain_escapes(given), rebuilt)).otherwise(given)
+
+    return let(F.trim(url), canonical)
 
 
 def _with_plain_escapes(url: Column) -> Column:
@@ -34,7 +37,8 @@ def _with_plain_escapes(url: Column) -> Column:
 
     def mended(piece: Column, index: Column) -> Column:
         code, rest = F.substring(piece, 1, 2), F.substr(piece, F.lit(3))
-        escape = F.when(piece.rlike(_UNRESERVED), F.unhex(code).cast("string")).otherwise(F.concat(F.lit("%"), F.upper(code)))
+        decoded = F.when(piece.rlike(_UNRESERVED), F.unhex(code).cast("string"))
+        escape = decoded.otherwise(F.concat(F.lit("%"), F.upper(code)))
         return F.when(index == 0, piece).otherwise(F.concat(escape, rest))
 
     pieces = F.transform(F.split(url, r"%(?=\p{XDigit}{2})"), mended)
