@@ -57,7 +57,8 @@ def run_monthly_update(spark: SparkSession, data_dir: str) -> DataFrame:
         monthly_update(spark, open_delivery(spark, data_dir), quote_of(spark, data_dir), star, folder)
     except IntegrityError as refusal:
         log.warning("%s", refusal)
-    return before.join(_control_totals(spark, f"{folder}/reports").toDF("report", "rows_after", "total_after"), "report")
+    after = _control_totals(spark, f"{folder}/reports").toDF("report", "rows_after", "total_after")
+    return before.join(after, "report")
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +144,7 @@ def approx_tip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _control_totals(spark: SparkSession, reports_dir: str) -> DataFrame:
     def control(name: str) -> DataFrame:
         total = f"round(nvl(sum(double({CONTROL_COLUMNS[name]})), 0), 2) AS control_total"
-        return spark.read.parquet(f"{reports_dir}/{name}").selectExpr(f"'{name}' AS report", "count(*) AS row_count", total)
+        stored = spark.read.parquet(f"{reports_dir}/{name}")
+        return stored.selectExpr(f"'{name}' AS report", "count(*) AS row_count", total)
 
     return reduce(DataFrame.union, for_each(spark, CONTROL_COLUMNS, control))

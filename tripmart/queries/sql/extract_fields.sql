@@ -1,5 +1,5 @@
-SELECT * EXCLUDE (line), if(regexp_full_match(line, '(?:(?:(?:"[^"]*")+(?:[^",][^,]*)?|[^",][^,]*|),)*'), list_transform(
-    regexp_extract_all(line, '((?:(?:"[^"]*")+(?:[^",][^,]*)?|[^",][^,]*|)),', 1),
+SELECT * EXCLUDE (line), if(regexp_full_match(line, '(("[^"]*")*([^",][^,]*)?,)*'), list_transform(
+    regexp_extract_all(line, '(("[^"]*")*([^",][^,]*)?),', 1),
     lambda field: if(field LIKE '"%', replace(regexp_extract(field, '^(?:"[^"]*")+')[2:-2], '""', '"')
             || regexp_replace(field, '^(?:"[^"]*")+', ''), field)
 ), NULL) AS fields

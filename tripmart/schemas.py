@@ -127,7 +127,14 @@ DIMENSION_TYPES = {
 }
 
 # The most characters that each text column of the dimensions may hold.
-TEXT_LIMITS = {"vendor_name": 50, "payment_desc": 30, "ratecode_desc": 40, "borough": 30, "zone": 60, "service_zone": 30}
+TEXT_LIMITS = {
+    "vendor_name": 50,
+    "payment_desc": 30,
+    "ratecode_desc": 40,
+    "borough": 30,
+    "zone": 60,
+    "service_zone": 30,
+}
 
 # Each foreign key of the fact table and the dimension it points to.
 FOREIGN_KEYS = {

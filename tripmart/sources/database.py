@@ -40,7 +40,9 @@ class Database:
     connections: int = 8
     batch_rows: int = 10_000
 
-    def replace_table(self, name: str, rows: DataFrame, row_count: int, constraints: Constraints = Constraints()) -> None:
+    def replace_table(
+        self, name: str, rows: DataFrame, row_count: int, constraints: Constraints = Constraints()
+    ) -> None:
         """Drop the table, create it with the types of ``rows``, insert them in batches and count what arrived.
 
         Each task is one transaction, so a lost executor normally leaves nothing behind. If it is lost just after
@@ -82,7 +84,8 @@ class Database:
         with self._connection() as connection:
             catalogue = connection.getMetaData()
             stored_name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
-            answer = getattr(catalogue, question)(connection.getCatalog(), connection.getSchema(), stored_name, *arguments)
+            place = connection.getCatalog(), connection.getSchema(), stored_name
+            answer = getattr(catalogue, question)(*place, *arguments)
             return [tuple(map(answer.getString, fields)) for _ in iter(answer.next, False)]
 
     def count(self, name: str) -> int:
