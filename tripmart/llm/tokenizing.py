@@ -6,8 +6,9 @@ therefore has each distinct word encoded once and assembles the texts from those
 
 import json
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain, count, repeat
+from itertools import count, repeat
 from pathlib import Path
 from string import ascii_letters
 from typing import NamedTuple
@@ -28,6 +29,7 @@ _SPLIT_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 _WORDWISE_STEPS = [[_BYTE_LEVEL], [*_FOLDING, _SPLIT_WORDS, {**_BYTE_LEVEL, "use_regex": False}]]
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class Vocabulary(NamedTuple):
@@ -73,11 +75,11 @@ class TextEncoder:
     """Encodes texts through a bounded memory of the words seen so far."""
 
     def __init__(self, vocabulary: Vocabulary):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._vocabulary = vocabulary
+        self._vocabulary, self._model = vocabulary, self._tokenizer.model
+        self._prepared = [self._prepare(chr(code)) for code in range(256)] if vocabulary.word_ends else []
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,15 +109,25 @@ class TextEncoder:
         slots[slots < 0] = len(self._slots) + np.arange(len(unseen))
         self._slots.update(zip(unseen, count(len(self._slots))))
 
-        encoded = [
-            encoding.ids
-            for start in range(0, len(unseen), 1024)
-            for encoding in self._tokenizer.encode_batch_fast(unseen[start : start + 1024], add_special_tokens=False)
-        ]
-        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(list(map(len, encoded)))])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), ID_TYPE)])
+        ids, ends = [], []
+        for word in unseen:
+            ids += self._encode_word(word)
+            ends.append(len(ids))
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.array(ends, np.int64)])
+        self._ids = np.concatenate([self._ids, np.array(ids, ID_TYPE)])
         return slots
 
+    def _encode_word(self, word: str) -> list[int]:
+        """A plain word is prepared letter by letter and needs no splitting, so it can go straight to the model."""
+        if self._vocabulary.word_ends and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._prepared))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _prepare(self, character: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        normal = normalizer.normalize_str(character) if normalizer else character
+        return "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
 
 def _word_ends(definition: dict) -> bytes:
     """The ASCII characters that always start a new token after a letter; none unless the tokenizer is wordwise."""
@@ -126,7 +138,8 @@ def _word_ends(definition: dict) -> bytes:
     added = definition["added_tokens"]
     reserved = ascii_letters + "".join(token["content"] for token in added)
     loose = any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip", "normalized"))
-    if steps not in _WORDWISE_STEPS or loose or " " in reserved or definition["model"].get("dropout"):
+    wordlike = " " in reserved or any(token["content"].isalpha() for token in added)
+    if steps not in _WORDWISE_STEPS or loose or wordlike or definition["model"].get("dropout"):
         return b""
     return bytes(code for code in range(128) if chr(code) not in reserved)
 
