@@ -36,9 +36,11 @@ def pack_documents(
         raise ValueError("A sequence must hold at least one token.")
     texts = ids_and_texts(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "ids"), F.lit(ceil(total_bytes / group_bytes)))
-    groups = tokenize(texts, vocabulary).withColumn("group", group).groupBy("group")
-    return groups.applyInArrow(lambda members: _pack_group(members, capacity), PIECES)
+    groups = ceil(total_bytes / group_bytes)
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "ids"), F.lit(groups)).cast("int")
+    dealt = tokenize(texts, vocabulary).withColumn("group", group).repartitionById(tasks, "group")
+    return dealt.groupBy("group").applyInArrow(lambda members: _pack_group(members, capacity), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
