@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.builders import bag, frame, rows
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import LONG_TEXT, all_similar_pairs, corpus, edited_copies, shingles, smallest_reachable
-from tripmart.llm import queries, scratch
+from tripmart.llm import queries, scratch, tiles
 from tripmart.llm.components import label_components
 from tripmart.llm.jaccard_join import drop_near_copies, jaccard_join
 from tripmart.llm.tiles import overlap_counts
@@ -43,6 +43,12 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch, wid
     assert sorted(rows(result)) == [(doc, len(sets[doc]), labels[doc], degrees[doc]) for doc in sets]
 
 
+def test_a_crowd_of_near_copies_is_linked_and_counted_without_multiplying_it(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "overlap_counts", None)
+    crowd = spark.range(5000).selectExpr("id AS doc_id", f"'{counted(1, 60)} visitor' || id AS text")
+    assert bag(jaccard_join(crowd), "component_id", "n_links") == {(0, 4999): 5000}
+
+
 def test_odd_rows(spark):
     texts_and_results = [
         (None, (1, 0, 1, 0)),

@@ -6,7 +6,8 @@ product can be ruled out from sizes alone, and the rest is computed in tiles of
 1. Equal sets become one row.
 2. A row with more n-grams of its own than its size allows links with nothing.
 3. The remaining rows enter blocks by their size and rarest n-grams. A large block is cut into strips.
-4. A task multiplies two strips and keeps only each row's number of links and a spanning forest of them.
+4. In a large block, the rows so close to its consensus that they must all link are counted and not multiplied.
+5. A task multiplies two strips and keeps only each row's number of links and a spanning forest of them.
 
 No step loses a link, and no list of pairs leaves a task. N-grams are compared by 64-bit hashes.
 """
@@ -28,10 +29,8 @@ from tripmart.llm.columns import ids_and_texts
 from tripmart.llm.components import label_components
 from tripmart.llm.scratch import Scratch, keep, lookup_side
 from tripmart.llm.set_blocks import candidate_blocks, copy_links, distinct_sets, exact_share
-from tripmart.llm.tiles import TILE_LINKS, link_tile
+from tripmart.llm.tiles import STRIP_ROWS, multiply_blocks
 
-STRIP_ROWS = 1024
-STRIP_ENTRIES = 500_000
 COLUMN_BLOCK_ENTRIES = 500_000
 
 _LOWEST_HASH = -(1 << 63)
@@ -57,7 +56,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, strip_
         sets = scratch.save(distinct_sets(rows.where("doc_id IS NOT NULL")))
         hopeful = scratch.save(_without_loners(sets, rows, share, screened))
         matrix = scratch.save(_whole_rows(hopeful, texts, width))
-        links = scratch.save(_multiply(matrix, candidate_blocks(matrix, share, scratch), share, strip_rows))
+        links = multiply_blocks(matrix, candidate_blocks(matrix, share, scratch), share, strip_rows, scratch)
 
         partners = sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         counts = scratch.save(partners.selectExpr("digest", "copies - 1 + coalesce(links, 0) AS n_links"))
@@ -162,33 +161,3 @@ def _whole_rows(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     wanted = texts.join(lookup_side(sets.select("doc_id")), "doc_id", "left_semi")
     elements = _incidence(wanted, width, Fraction(1)).select("digest", "elements").dropDuplicates(["digest"])
     return sets.join(elements, "digest").drop("digest")
-
-
-def _multiply(matrix: DataFrame, members: DataFrame, threshold: Fraction, strip_rows: int) -> DataFrame:
-    """Send each row to the tiles of its strip, in each of its blocks, and multiply the tiles."""
-    strips = F.ceil(F.greatest(F.count("*") / strip_rows, F.sum("size") / STRIP_ENTRIES))
-    blocks = members.groupBy("block").agg(F.count("*").alias("rows"), strips.alias("strips")).where("rows > 1")
-    places = (
-        members.join(blocks.hint("rebalance"), "block")
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct("block", "strips")).alias("places"))
-    )
-    tiled = (
-        matrix.join(places, "set_id")
-        .select("*", F.inline("places"))
-        .withColumn("strip", F.pmod(F.xxhash64("set_id"), F.col("strips")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-        .selectExpr(
-            "block",
-            "least(strip, facing) AS left_strip",
-            "greatest(strip, facing) AS right_strip",
-            "strip",
-            "set_id",
-            "doc_id",
-            "copies",
-            "elements",
-            "filter(places.block, other -> other < block) AS earlier_blocks",
-        )
-    )
-    tiles = tiled.groupBy("block", "left_strip", "right_strip")
-    return tiles.applyInArrow(lambda tile: link_tile(tile, threshold), TILE_LINKS)

@@ -1,26 +1,117 @@
-"""The work of one task of the Jaccard join: multiply two strips of the incidence matrix and reduce the links."""
+"""The product of the incidence matrix with its transpose, block by block and in tiles that each fit a task."""
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.llm.batches import ranges, tally
+from tripmart.llm.scratch import Scratch, lookup_side
 
-TILE_LINKS = "set_id long, doc_id long, other_id long, links long"
+STRIP_ROWS = 1024
+STRIP_ENTRIES = 500_000
 
 # A column with more holders than this goes into a dense panel, which bounds the products formed one by one.
 _SPARSE_HOLDERS = 8
 _PANEL_COLUMNS = 1024
 
 
-def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+def multiply_blocks(
+    matrix: DataFrame, members: DataFrame, threshold: Fraction, strip_rows: int, scratch: Scratch
+) -> DataFrame:
+    """The links between the rows (set_id, doc_id, size, copies, elements) that share a block.
+
+    Returns rows of set_id, doc_id, other_id and links. A set's ``links`` add up to the number of documents with another
+    set that it is linked with, and the pairs of ids connect all that the links connect.
+    """
+    cliques = _cliques(matrix, members, threshold, strip_rows, scratch)
+    totals = cliques.groupBy("clique").agg(F.min("doc_id").alias("other_id"), F.sum("copies").alias("documents"))
+    counted = cliques.join(_splittable(totals), "clique")
+    placed = members.join(cliques.select("set_id", "clique"), "set_id", "left")
+    multiplied = (
+        _tiles(matrix, placed, strip_rows)
+        .groupBy("block", "left_strip", "right_strip")
+        .applyInArrow(lambda tile: _link_tile(tile, threshold), "set_id long, doc_id long, other_id long, links long")
+    )
+    return scratch.save(multiplied.union(counted.selectExpr("set_id", "doc_id", "other_id", "documents - copies")))
+
+
+def _splittable(totals: DataFrame) -> DataFrame:
+    """Spark splits a crowded key of a join only if both sides come straight from a shuffle."""
+    return totals.hint("rebalance")
+
+
+def _cliques(matrix: DataFrame, members: DataFrame, threshold: Fraction, crowd: int, scratch: Scratch) -> DataFrame:
+    """The rows of crowded blocks that are proven to link with all others of their ``clique``.
+
+    Let C be the columns that most rows of a crowd hold. Two rows overlap in at least their two overlaps with C, less
+    the size of C. So if each holds half of C and t / (1 + t) of its own size besides, they reach the threshold t.
+    """
+    crowded = scratch.save(members.groupBy("block").count().where(F.col("count") > crowd))
+    if crowded.isEmpty():
+        return matrix.selectExpr("set_id", "doc_id", "copies", "0L AS clique").limit(0)
+    largest = F.max_by("block", F.struct("count", "block")).alias("clique")
+    homes = scratch.save(members.join(lookup_side(crowded), "block").groupBy("set_id").agg(largest))
+    rows = scratch.save(matrix.join(lookup_side(homes), "set_id"))
+
+    votes = rows.select("clique", F.explode("elements").alias("element")).groupBy("clique", "element").count()
+    voters = rows.groupBy("clique").agg(F.count("*").alias("voters"))
+    held_by_most = _splittable(votes).join(_splittable(voters), "clique").where("2 * count > voters")
+    consensus = scratch.save(held_by_most.groupBy("clique").agg(F.collect_list("element").alias("consensus")))
+    surplus = 2 * F.size(F.array_intersect("elements", "consensus")).cast("long") - F.size("consensus")
+    is_close = surplus * (threshold.numerator + threshold.denominator) >= 2 * threshold.numerator * F.col("size")
+    return scratch.save(rows.join(consensus, "clique").where(is_close).select("set_id", "doc_id", "copies", "clique"))
+
+
+def _tiles(matrix: DataFrame, members: DataFrame, strip_rows: int) -> DataFrame:
+    """A copy of each row for every tile of its strip, in each of its blocks.
+
+    A block's largest clique gets inner strips of its own, which face the outer strips but not each other.
+    """
+
+    def strips(rows: Column, entries: Column) -> Column:
+        return F.ceil(F.greatest(rows / strip_rows, entries / STRIP_ENTRIES))
+
+    parts = members.groupBy("block", "clique").agg(F.count("*").alias("rows"), F.sum("size").alias("entries"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("rows", "entries", "clique")))
+    inner_rows, inner_entries = (F.coalesce(largest[name], F.lit(0)) for name in ("rows", "entries"))
+    blocks = parts.groupBy("block").agg(
+        F.sum("rows").alias("all_rows"),
+        largest["clique"].alias("inner_clique"),
+        strips(inner_rows, inner_entries).alias("inner_strips"),
+        strips(F.sum("rows") - inner_rows, F.sum("entries") - inner_entries).alias("outer_strips"),
+    )
+    place = """IF(clique = inner_clique,
+        struct(block, outer_strips + pmod(xxhash64(set_id), inner_strips) AS strip, outer_strips AS faces),
+        struct(block, pmod(xxhash64(set_id), outer_strips) AS strip, outer_strips + inner_strips AS faces))"""
+    places = (
+        members.join(_splittable(blocks.where("all_rows > 1 AND outer_strips > 0")), "block")
+        .groupBy("set_id", "clique")
+        .agg(F.collect_list(F.expr(place)).alias("places"))
+    )
+    return (
+        matrix.join(places, "set_id")
+        .select("*", F.inline("places"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faces") - 1)))
+        .selectExpr(
+            *("block", "strip", "set_id", "doc_id", "copies", "elements"),
+            "least(strip, facing) AS left_strip",
+            "greatest(strip, facing) AS right_strip",
+            "coalesce(clique, set_id) AS clique",
+            "filter(places.block, other -> other < block) AS earlier_blocks",
+        )
+    )
+
+
+def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each linked row, the number of documents it links with and the smallest id connected to it in the tile.
 
-    Two rows may meet in several blocks. Their link counts only in the first.
+    Two rows may meet in several blocks. Their link counts only in the first, and not at all within a clique.
     """
-    strip, doc_ids, copies = (tile[name].to_numpy() for name in ("strip", "doc_id", "copies"))
+    strip, doc_ids, copies, clique = (tile[name].to_numpy() for name in ("strip", "doc_id", "copies", "clique"))
     elements, earlier = tile["elements"].combine_chunks(), tile["earlier_blocks"].combine_chunks()
     left_strip, right_strip = tile["left_strip"][0].as_py(), tile["right_strip"][0].as_py()
     left, right = np.flatnonzero(strip == left_strip), np.flatnonzero(strip == right_strip)
@@ -28,7 +119,7 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     sizes = pc.list_value_length(elements).to_numpy().astype(np.int64)
     overlap = overlap_counts(elements.take(left), elements.take(right))
     union = sizes[left, None] + sizes[right] - overlap
-    linked = overlap * threshold.denominator >= union * threshold.numerator
+    linked = (overlap * threshold.denominator >= union * threshold.numerator) & (clique[left, None] != clique[right])
     if left_strip == right_strip:
         linked &= left[:, None] < right
     if len(earlier.values):
