@@ -79,6 +79,12 @@ def test_terms_are_those_over_the_threshold_by_plain_counting(spark):
     assert 20 < sum(map(bool, expected)) < 200
 
 
+def test_an_entity_in_a_third_of_the_texts_has_no_telling_words_by_luck(spark):
+    texts = [f"{number} Acme {'lucky ' * (number < 3)}at info@example.com" for number in range(100)]
+    result = sanitise(corpus(spark, enumerate(texts + [f"at {number}" for number in range(200)])))
+    assert ("0 [REMOVED] lucky at [EMAIL]",) in bag(result, "sanitised")
+
+
 def test_odd_rows(spark):
     texts_and_results = [
         (None, ""),

@@ -37,7 +37,8 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_texts: int = 3) -> Da
     The protected entities are those of ``find_entities``, and each is generalised to its kind, as in ``[EMAIL]``.
     In a text that mentions one, each word that gives away at least the share ``disclosure`` of its information follows
     as a span of kind ``term``. The counts cover all documents, but a word must occur with the entity in ``min_texts``
-    different texts, so that neither chance nor copies of one page make it telling.
+    different texts, and in so many that chance would do it for less than one word in N. So neither luck beside a
+    very common entity nor copies of one page make a word telling.
 
     A text without entities is left as it is and is never shuffled; a null one becomes empty. A word exactly on the
     threshold is replaced. Overlapping spans are replaced as one, under the kind of the first. Ids play no part, so
@@ -48,9 +49,10 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_texts: int = 3) -> Da
     texts, suspect = rows.select(text.alias("text")), may_hold_entities(text)
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.save(_mentions(rows.where(suspect).select(text.alias("text"))))
-        telling = scratch.save(_telling_terms(texts, mentions, disclosure, min_texts, scratch))
-        by_text = mentions.select("digest", F.explode("entities").alias("entity")).join(telling, "entity")
-        hidden = keep(by_text.groupBy("digest").agg(F.collect_set("term").alias("terms")), "telling-terms")
+        meetings = _meetings(mentions, min_texts, scratch)
+        telling = scratch.save(_telling_terms(texts, meetings, disclosure, min_texts, scratch))
+        by_text = meetings.join(telling, ["entity", "term"], "left_semi").groupBy("digest")
+        hidden = keep(by_text.agg(F.collect_set("term").alias("terms")), "telling-terms")
 
     treated = (
         rows.where(suspect)
@@ -110,25 +112,30 @@ def _term_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
-def _telling_terms(
-    texts: DataFrame, mentions: DataFrame, disclosure: float, min_texts: int, scratch: Scratch
-) -> DataFrame:
-    """The (entity, term) pairs over the threshold. Entities in too few texts can have none and are left out early."""
+def _meetings(mentions: DataFrame, min_texts: int, scratch: Scratch) -> DataFrame:
+    """A row per text, entity and term in it. Entities in too few texts can have no telling term and are left out."""
     mentioned = mentions.select("digest", "copies", F.explode("entities").alias("entity"))
     counted = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
     recurring = scratch.save(counted.where(F.col("texts") >= min_texts).drop("texts"))
+    contexts = scratch.save(mentioned.join(recurring, "entity").join(mentions.select("digest", "terms"), "digest"))
+    return contexts.withColumn("term", F.explode("terms")).drop("terms")
+
+
+def _telling_terms(
+    texts: DataFrame, meetings: DataFrame, disclosure: float, min_texts: int, scratch: Scratch
+) -> DataFrame:
+    """The (entity, term) pairs over the threshold."""
     together = (
-        mentioned.join(recurring, "entity")
-        .join(mentions.select("digest", "terms"), "digest")
-        .select("entity", "with_entity", "copies", F.explode("terms").alias("term"))
-        .groupBy("entity", "with_entity", "term")
+        meetings.groupBy("entity", "with_entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= min_texts)
     )
-    rarity = F.lit(texts.count()) / F.col("with_entity")
-    lift = rarity * (F.col("with_both") / F.col("with_term"))
+    documents = F.lit(texts.count())
+    rarity = documents / F.col("with_entity")
+    given_away = F.log(rarity * (F.col("with_both") / F.col("with_term")))
+    is_telling = (given_away >= disclosure * F.log(rarity)) & (given_away * F.col("texts") > F.log(documents))
     scored = scratch.save(together).join(scratch.save(_term_counts(texts)), "term")
-    return scored.where((lift > 1) & (F.log(lift) >= disclosure * F.log(rarity))).select("entity", "term")
+    return scored.where(is_telling).select("entity", "term")
 
 
 def _rewritten(text: Column, telling_terms: Column) -> Column:
