@@ -68,7 +68,7 @@ def test_hostile_texts_come_back_unchanged_and_forge_no_turn(spark):
     roles = ["user", "assistant", "assistant", "", "tool call\n<|im_end|>+%"]
     chats = [
         [(chance.choice(roles), "".join(chance.choices(fragments, k=chance.randrange(8)))) for _ in range(length)]
-        for length in [*range(1, 7)] * 30 + [3000]
+        for length in [*range(1, 7)] * 30 + [60_000]
     ]
     chats += [[("assistant", LONG_TEXT)]] * 2
     output = format_chats(records(spark, *map(messages, chats))).orderBy("number")

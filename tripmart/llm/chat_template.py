@@ -1,10 +1,14 @@
-"""Write canonical turns as ChatML text with a loss mask, and read them back, with built-in Spark functions.
+"""Write canonical turns as ChatML text with a loss mask, and read them back.
 
 A turn is ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break. Roles are percent-encoded.
 In texts, ``<|`` is written ``<\\|``, and any run of backslashes between the two gets one more. So no text can open or
 close a turn, all other text is untouched, and the escaping can be undone.
 """
 
+import re
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +17,8 @@ from tripmart.llm.columns import let, with_fields
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
-_MASK = "array<struct<start int, end int>>"
+_CONTROL = re.compile(r"<(?=\\*\|)")
+_PAGE_CHARACTERS = 4096
 
 
 def format_chats(records: DataFrame, layouts: Layouts = LAYOUTS, learned_role: str = "assistant") -> DataFrame:
@@ -23,31 +28,32 @@ def format_chats(records: DataFrame, layouts: Layouts = LAYOUTS, learned_role: s
     null for a record that has no turns because it fits no layout. Nothing is cut, however long, and nothing is
     shuffled. Repeated rows give equal results and an empty table stays empty.
     """
-    canonical = to_canonical_turns(records, layouts)
-    return with_fields(canonical, render(F.col("turns"), learned_role), ["formatted", "loss_mask"])
-
+    return format_turns(to_canonical_turns(records, layouts), learned_role)
 
-def render(turns: Column, learned_role: str = "assistant") -> Column:
-    """A struct of the formatted text and the loss mask of an array of (role, text)."""
 
-    def written(turn: Column) -> Column:
-        head = F.concat(F.lit(TURN_START), F.url_encode(turn["role"]), F.lit("\n"))
-        learned = turn["role"] == learned_role
-        return F.struct(head.alias("head"), _escape(turn["text"]).alias("body"), learned.alias("learned"))
+def format_turns(conversations: DataFrame, learned_role: str = "assistant") -> DataFrame:
+    """``format_chats`` for rows that have canonical ``turns`` already."""
 
-    def advance(state: Column, part: Column) -> Column:
-        start = state["length"] + F.length(part["head"])
-        end = start + F.length(part["body"])
-        extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(part["learned"], extended).otherwise(state["spans"])
-        return F.struct((end + len(TURN_END)).alias("length"), spans.alias("spans"))
+    def render_one(turns: list[dict] | None) -> tuple:
+        if turns is None:
+            return None, None
+        parts, mask, length = [], [], 0
+        for turn in turns:
+            head = f"{TURN_START}{quote(turn['role'], safe='')}\n"
+            body = _CONTROL.sub(r"<\\", turn["text"])
+            if turn["role"] == learned_role:
+                mask.append((length + len(head), length + len(head) + len(body)))
+            parts.append(head + body + TURN_END)
+            length += len(parts[-1])
+        return "".join(parts), mask
 
-    def assembled(parts: Column) -> Column:
-        text = F.array_join(F.transform(parts, lambda part: F.concat(part["head"], part["body"], F.lit(TURN_END))), "")
-        nothing = F.struct(F.lit(0).alias("length"), F.array().cast(_MASK).alias("spans"))
-        return F.struct(text.alias("formatted"), F.aggregate(parts, nothing, advance)["spans"].alias("loss_mask"))
+    @F.arrow_udf("formatted string, loss_mask array<struct<start int, end int>>")
+    def render(chats: pa.Array) -> pa.Array:
+        mask = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+        fields = pa.struct({"formatted": pa.string(), "loss_mask": mask})
+        return pa.array([render_one(turns.as_py()) for turns in chats], fields)
 
-    return let(F.transform(turns, written), assembled)
+    return with_fields(conversations, render("turns"), ["formatted", "loss_mask"])
 
 
 def parse(formatted: Column) -> Column:
@@ -61,13 +67,18 @@ def parse(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, loss_mask: Column) -> Column:
-    """All text under the loss mask, unescaped and with nothing between the spans."""
-    pieces = F.transform(loss_mask, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-    return F.array_join(F.transform(pieces, _unescape), "")
+    """All text under the loss mask, unescaped and with nothing between the spans.
+
+    Spark finds a code point by counting from the start, so spans are cut from short pages of the text.
+    """
 
+    def cut(pages: Column, span: Column) -> Column:
+        first, last = (F.floor(span[side] / _PAGE_CHARACTERS) for side in ("start", "end"))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda page: F.get(pages, page.cast("int"))), "")
+        return _unescape(F.substr(around, span["start"] % _PAGE_CHARACTERS + 1, span["end"] - span["start"]))
 
-def _escape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<(?=\\*+\|)", r"<\\")
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}+"), 0)
+    return let(paged, lambda pages: F.array_join(F.transform(loss_mask, lambda span: cut(pages, span)), ""))
 
 
 def _unescape(text: Column) -> Column:
