@@ -43,6 +43,8 @@ def test_state_outlives_a_restart_and_a_repeated_batch_counts_once(feed):
     feed.deliver("a", (9, "same"), (1, "Same"), (4, "same "))
     expected = [(2, 9, 3, False), (5, 9, 3, False), (9, 9, 3, True), (1, 3, 2, False), (3, 3, 2, True), (4, 4, 1, True)]
     assert feed.decisions() == Counter(expected)
+    hits = feed.spark.read.parquet(str(feed.output / "ledger")).dropna(subset="hit_id")
+    assert dict(rows(hits, "doc_id", "hit_id")) == {5: 2, 9: 2, 1: 3}
 
 
 def test_texts_with_one_digest_are_told_apart_by_their_bytes(feed):

@@ -21,7 +21,14 @@ from tripmart.streaming.sinks import start
 from tripmart.workspace import new_folder
 
 _DOCUMENTS = "doc_id long, text string"
-_LEDGER_TYPES = {"doc_id": "bigint", "digest": "binary", "file": "string", "row": "bigint", "variant": "string"}
+_LEDGER_TYPES = {
+    "doc_id": "bigint",
+    "digest": "binary",
+    "file": "string",
+    "row": "bigint",
+    "hit_id": "bigint",
+    "variant": "string",
+}
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -129,9 +136,9 @@ def _located(scan: DataFrame) -> DataFrame:
 
 
 def _verified(events: DataFrame, source: str, scratch: Scratch) -> DataFrame:
-    """A batch's ledger rows. ``variant`` is null, or the whole text if it differs from the retained one."""
+    """A batch's ledger rows. A hit has the retained document's ``hit_id``, and as ``variant`` any differing text."""
     arrivals = events.where("NOT retained")
-    retained = events.where("retained").selectExpr("digest", "file AS first_file", "row AS first_row")
+    retained = events.where("retained").drop("retained").toDF("digest", "hit_id", "first_file", "first_row")
     hits = scratch.save(arrivals.join(retained, "digest").where("file != first_file OR row != first_row"))
     wanted = hits.select("file", "row").union(hits.select("first_file", "first_row").distinct())
     texts = scratch.save(_fetch(scratch.save(wanted), source))
@@ -140,8 +147,8 @@ def _verified(events: DataFrame, source: str, scratch: Scratch) -> DataFrame:
     compared = hits.join(texts, ["file", "row"]).join(first_texts, ["first_file", "first_row"], "left")
     gone = F.raise_error(F.concat(F.lit("A retained document is no longer in "), "first_file"))
     differs = F.col("text").cast("binary") != F.coalesce(F.col("first_text").cast("binary"), gone)
-    variants = compared.where(differs).selectExpr("file", "row", "text AS variant")
-    return arrivals.join(variants, ["file", "row"], "left").select(*_LEDGER_TYPES)
+    verdicts = compared.select("file", "row", "hit_id", F.when(differs, F.col("text")).alias("variant"))
+    return arrivals.join(verdicts, ["file", "row"], "left").select(*_LEDGER_TYPES)
 
 
 def _fetch(locators: DataFrame, source: str) -> DataFrame:
