@@ -32,6 +32,7 @@ from tripmart.llm.set_blocks import candidate_blocks, copy_links, distinct_sets,
 from tripmart.llm.tiles import STRIP_ROWS, multiply_blocks
 
 COLUMN_BLOCK_ENTRIES = 500_000
+ROW_BLOCK_ROWS = 4096
 
 _LOWEST_HASH = -(1 << 63)
 _MULTIPLIER = 0x2545F4914F6CDD1D
@@ -117,7 +118,8 @@ def _without_loners(sets: DataFrame, rows: DataFrame, threshold: Fraction, colum
     """Discard the sets that are proven to have too many elements which no other set has.
 
     For an ordinary text, twice the share of the columns that a partner may lack is enough for the proof. A set for
-    which it is not simply stays. A task sends each column once, however many of its rows hold it.
+    which it is not simply stays. A task sends each column once, however many of its rows hold it, to its block of
+    columns, and the counts travel back by blocks of rows.
     """
     entries = (sets.agg(F.sum("size")).first()[0] or 0) * column_share
     blocks = max(ceil(entries / COLUMN_BLOCK_ENTRIES), 4)
@@ -127,28 +129,38 @@ def _without_loners(sets: DataFrame, rows: DataFrame, threshold: Fraction, colum
         for batch in batches:
             holders = np.repeat(batch["set_id"].to_numpy(), pc.list_value_length(batch["elements"]).to_numpy())
             columns, holders = _sole_holders(batch["elements"].flatten().to_numpy(), holders)
-            block = columns // block_width
-            runs = run_offsets(block)
-            cells = {"block": block[runs[:-1]], "columns": as_lists(columns, runs), "holders": as_lists(holders, runs)}
-            yield pa.record_batch(cells)
+            yield pa.record_batch(_cells(columns // block_width, columns=columns, holders=holders))
 
     def count_own(cells: pa.Table) -> pa.Table:
         _, holders = _sole_holders(*(pc.list_flatten(cells[name]).to_numpy() for name in ("columns", "holders")))
-        return pa.table(list(tally(holders[holders != _SEVERAL_HOLDERS])), ["set_id", "own"])
+        holders, counts = tally(holders[holders != _SEVERAL_HOLDERS])
+        return pa.table(_cells(holders // ROW_BLOCK_ROWS, holders=holders, counts=counts))
+
+    def add_up(cells: pa.Table) -> pa.Table:
+        holders, counts = (pc.list_flatten(cells[name]).to_numpy() for name in ("holders", "counts"))
+        totals = np.bincount(holders % ROW_BLOCK_ROWS, counts).astype(np.int64)
+        places = np.flatnonzero(totals)
+        return pa.table({"set_id": cells["block"][0].as_py() * ROW_BLOCK_ROWS + places, "own": totals[places]})
 
     own = (
         rows.join(lookup_side(sets.select("set_id")), "set_id", "left_semi")
         .select("set_id", "elements")
         .mapInArrow(transpose, "block long, columns array<long>, holders array<long>")
         .groupBy("block")
-        .applyInArrow(count_own, "set_id long, own long")
-        .groupBy("set_id")
-        .agg(F.sum("own").alias("own"))
+        .applyInArrow(count_own, "block long, holders array<long>, counts array<long>")
+        .groupBy("block")
+        .applyInArrow(add_up, "set_id long, own long")
     )
     may_link = f"(size - coalesce(own, 0)) * {threshold.denominator} >= size * {threshold.numerator}"
     return sets.join(own, "set_id", "left").where(may_link).drop("own")
 
 
+def _cells(block: np.ndarray, **entries: np.ndarray) -> dict[str, pa.Array]:
+    """Entries that are ordered by block, as one row of lists per block."""
+    runs = run_offsets(block)
+    return {"block": pa.array(block[runs[:-1]]), **{name: as_lists(values, runs) for name, values in entries.items()}}
+
+
 def _sole_holders(columns: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(columns)
     runs = run_offsets(columns[order])
