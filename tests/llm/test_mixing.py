@@ -34,6 +34,12 @@ def test_a_target_out_of_reach_gets_the_nearest_mix(spark):
         fitted(spark, np.array([1, 1]), np.eye(2), Mixture({"c": 1}))
 
 
+@pytest.mark.parametrize(("may_fall_short", "rates"), [((), [0.1, 1]), (("b",), [0.55, 1])])
+def test_a_scarce_domain_limits_the_mix_unless_it_may_fall_short(spark, may_fall_short, rates):
+    mixture = Mixture({"a": 1, "b": 1}, max_rate=1, may_fall_short=may_fall_short)
+    assert fitted(spark, np.array([1000, 100]), np.eye(2), mixture) == pytest.approx(rates, abs=0.01)
+
+
 def test_odd_rows(spark):
     texts = [(1, "sun sea"), (2, "tax law court"), (3, None), (4, " "), (5, LONG_TEXT), *[(None, "sun sea")] * 2]
     docs = corpus(spark, texts)

@@ -30,13 +30,15 @@ _LEAST_GAIN = 0.02
 class Mixture(NamedTuple):
     """The wanted mix. Weights are relative, and a domain that has none is unwanted.
 
-    Without ``total_tokens``, the mix is as large as the corpus, or as large as its scarcest domain allows. The fit
-    ends when every domain is within ``tolerance`` of that total from its target, or no step comes notably closer.
+    Without ``total_tokens``, the mix is as large as the corpus, or as large as its scarcest domain allows; the domains
+    that ``may_fall_short`` do not limit it. The fit ends when every domain is within ``tolerance`` of that total from
+    its target, or no step comes notably closer.
     """
 
     weights: Mapping[str, float]
     total_tokens: float | None = None
     max_rate: float = 4.0
+    may_fall_short: tuple[str, ...] = ()
     tolerance: float = 1e-3
     max_steps: int = 50
     seed: int = 42
@@ -101,7 +103,8 @@ def fit_rates(members: DataFrame, domains: list[str], mixture: Mixture) -> Rates
     supply = np.array([max(tokens or 0.0, 1e-9) for tokens in members.agg(*sums).first()])
     total = mixture.total_tokens
     if total is None:
-        total = min(supply.sum(), *(mixture.max_rate * supply[weights > 0] / weights[weights > 0]))
+        limiting = (weights > 0) & [domain not in mixture.may_fall_short for domain in domains]
+        total = np.min(mixture.max_rate * supply[limiting] / weights[limiting], initial=supply.sum())
 
     start = min(total / supply.sum(), float(mixture.max_rate))
     rates = Rates(start, mixture.max_rate, (), start * supply, total * weights)
