@@ -35,9 +35,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that exceed their target share of tokens, and repeat no document.
 
-    The domains are learned from the folder's ``labels``. Texts without tokens go; without labels all others stay.
+    The domains are learned from the folder's ``labels``. A lack of poor text costs no clean text. Texts without tokens
+    go; without labels all others stay.
     """
-    return mix_documents(docs, quality_domains(docs, sf_dir), Mixture(DOMAIN_WEIGHTS, max_rate=1.0))
+    mixture = Mixture(DOMAIN_WEIGHTS, max_rate=1.0, may_fall_short=("low_quality", "toxic"))
+    return mix_documents(docs, quality_domains(docs, sf_dir), mixture)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
