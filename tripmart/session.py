@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 # The JVM only interprets methods above 8,000 bytes, and a stage that converts every column of a trip generates one.
 # With this limit Spark compiles such a stage operator by operator, which runs several times faster.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Where a filter dismisses nearly all rows it pays to keep the stage whole, since it then never unpacks their columns.
+FEW_ROWS_KEPT = {"spark.sql.codegen.hugeMethodLimit": "65535"}
 
 SETTINGS = {
     **WIDE_ROWS,

@@ -33,9 +33,11 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], types: Mapping
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def write(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> None:
+def write(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), settings: Mapping[str, str] = WIDE_ROWS, **options
+) -> None:
     """Write a table, as Parquet unless the options name another ``format``, in place of any at the path."""
-    with using(rows.sparkSession, WIDE_ROWS):
+    with using(rows.sparkSession, settings):
         rows.write.save(path, mode="overwrite", partitionBy=list(partition_by), **{"format": "parquet", **options})
 
 

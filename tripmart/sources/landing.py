@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.literals import is_in, literal, lookup, quoted
+from tripmart.functions.literals import is_in, literal, quoted
 from tripmart.functions.times import Years, label_year
 from tripmart.schemas import RAW_TRIP_TYPES
 from tripmart.sources import folders
@@ -119,15 +119,17 @@ class LandingFolder(Landing):
         return self.read(self._paths)
 
     def scans(self, months: Collection[str]) -> list[Scan]:
-        """One scan per year and layout, with each row's month and year taken from its file's location."""
+        """One scan per year, form of name and layout, with each row's month and year taken from its path."""
         month_at = {path: month for month in months for path in self._paths[month]}
-        files, entries = defaultdict(list), defaultdict(dict)
+        files, held = defaultdict(list), defaultdict(set)
         for path, layouts in zip(month_at, for_each(self._spark, month_at, self._layouts)):
-            year = int(path.rpartition("/")[0][-4:])
+            year_folder, name = folders.encoded(self._spark, path).split("/")[-2:]
+            month_position = len(year_folder) + name.index(month_at[path]) + 2
             for file, layout in layouts.items():
-                files[year, layout].append(folders.as_pattern(file))
-                entries[year, layout][path] = month_at[path]
-        return [self._scan(files[kind], entries[kind], *kind) for kind in files]
+                kind = int(year_folder[-4:]), month_position, layout
+                files[kind].append(folders.as_pattern(file))
+                held[kind].add(month_at[path])
+        return [Scan(self._scan(files[kind], *kind), frozenset(held[kind])) for kind in files]
 
     def unreadable(self, months: Collection[str], read_rows: bool = False) -> dict[str, str]:
         """Try each month by itself and return the errors."""
@@ -141,14 +143,12 @@ class LandingFolder(Landing):
             self._layouts_at[path] = {file: folders.parquet_layout(self._spark, file) for file in files}
         return self._layouts_at[path]
 
-    def _scan(self, files: Sequence[str], month_at: Mapping[str, str], year: int, layout: str) -> Scan:
+    def _scan(self, files: Sequence[str], year: int, month_position: int, layout: str) -> DataFrame:
         if layout not in self._schemas:
             self._schemas[layout] = self._spark.read.parquet(files[0]).schema
         scan = with_row_identity(self._spark.read.schema(self._schemas[layout]).parquet(*files), self._folder)
-        by_name = {folders.encoded(self._spark, path).rpartition("/")[2]: month for path, month in month_at.items()}
-        month = lookup("substring_index(substring_index(source_file, '/', 2), '/', -1)", by_name)
-        located = scan.withColumns({"file_month": F.expr(month), "source_year": F.lit(year)})
-        return Scan(located, frozenset(month_at.values()))
+        month = F.substring("source_file", month_position, len("yyyy-MM"))
+        return scan.withColumns({"file_month": month, "source_year": F.lit(year)})
 
     def _read_error(self, month: str, read_rows: bool) -> str | None:
         try:
