@@ -2,15 +2,21 @@
 
 import json
 import random
+from collections import Counter
+from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, rows
 from tests.llm.corpora import LONG_TEXT, corpus
+from tripmart.llm.chat_digests import digest_chats
 from tripmart.llm.chat_layouts import LAYOUTS, Turn, TurnList, gather_turns, to_canonical_turns
 from tripmart.llm.chat_template import format_chats, masked_text, parse
+from tripmart.llm.scratch import keep
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
+TURN_TYPES = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 
 
 def records(spark, *items):
@@ -87,5 +93,30 @@ def test_odd_records_keep_their_rows(spark):
 
 def test_turn_rows_are_gathered_in_order(spark):
     turns = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
-    table = frame(spark, turns, {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
-    assert rows(gather_turns(table)) == [(1, [("", ""), *(("user", text) for text in ("a", "a", "b", "last"))])]
+    parts = rows(gather_turns(frame(spark, turns, TURN_TYPES)).orderBy("part"), "conv_id", "turns")
+    assert parts == [(1, [("", ""), *(("user", text) for text in "aab")]), (1, [("user", "last")])]
+
+
+def test_a_crowded_conversation_is_formatted_in_bounded_parts_and_read_back_whole(spark):
+    chats = {
+        1: [(turn, ("user", "assistant")[turn % 2], f"<|é {turn}") for turn in range(-70, 400)],
+        2: [(5, "assistant", "same")] * 60 + [(None, "user", f"{number:03}") for number in range(60)],
+        3: [(0, "user", "Hi"), (1, "assistant", LONG_TEXT)],
+        None: [(0, "user", ""), (10**15, "assistant", "far")],
+    }
+    turns = [(conv_id, *turn) for conv_id, chat in chats.items() for turn in reversed(chat)]
+    table = corpus(spark, turns, TURN_TYPES).withColumns(dict.fromkeys(("part", "block", "start"), F.lit("extra")))
+    parts = gather_turns(table, block_turns=50, part_bytes=500)
+    assert parts.where("size(turns) > 20").isEmpty() and parts.where("conv_id = 3").count() == 1
+
+    def described(conv_id, chat):
+        lines = "".join(f"{role}\n{text}\n" for _, role, text in chat)
+        learned = "".join(text for _, role, text in chat if role == "assistant")
+        formatted_chars = len(lines) + lines.count("<|") + len(chat) * len("<|im_start|><|im_end|>")
+        turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (lines, learned))
+        return conv_id, len(chat), turns_digest, len(learned), loss_digest, formatted_chars, "turns"
+
+    layouts = {"turns": (TurnList("turns[]", "role", "text"),)}
+    output = keep(format_chats(parts.withColumn("record", F.to_json(F.struct("turns"))), layouts), "chats")
+    assert Counter(rows(digest_chats(output))) == Counter(described(*chat) for chat in chats.items())
+    assert rows(digest_chats(output.limit(0))) == []

@@ -11,7 +11,7 @@ from itertools import combinations
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.columns import whole_text, with_fields
@@ -19,6 +19,12 @@ from tripmart.llm.columns import whole_text, with_fields
 TURNS = "array<struct<role string, text string>>"
 # Other names for the canonical roles. Any role that is not listed keeps its name.
 ROLE_NAMES = {"human": "user", "prompter": "user", "bot": "assistant", "gpt": "assistant", "model": "assistant"}
+BLOCK_TURNS = 4096
+PART_BYTES = 2 << 20
+
+# About what the marks around a turn take, so that empty turns fill a part too.
+_BYTES_PER_TURN = 24
+_LAST_BLOCK = (1 << 63) - 1
 
 
 class Turn(NamedTuple):
@@ -104,16 +110,30 @@ def to_canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFr
     return with_fields(records, convert(whole_text("record")), ["schema_fingerprint", "layout", "turns"])
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """From a row per turn (conv_id, turn, role, text), a row per conversation with its ``turns``.
+def gather_turns(rows: DataFrame, block_turns: int = BLOCK_TURNS, part_bytes: int = PART_BYTES) -> DataFrame:
+    """From a row per turn (conv_id, turn, role, text), rows of conv_id, ``part`` and ``turns``.
+
+    An ordinary conversation is one part. A very long one goes to different tasks in blocks of ``block_turns`` turn
+    numbers, and a block is cut between turns into parts of about ``part_bytes``. No turn is lost or cut, and the
+    formatted parts in order of ``part`` are the formatted conversation.
 
     Turns without a number come last, and equal numbers are ordered by role and text. Repeated rows are all kept. A
     null role or text is empty, and the rows without a conv_id form one conversation.
     """
-    fields = [whole_text(name).alias(name) for name in ("role", "text")]
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("unnumbered"), "turn", *fields)))
-    turns = F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn"))
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+    if min(block_turns, part_bytes) < 1:
+        raise ValueError("A block needs at least one turn and a part at least one byte.")
+    block = F.expr(f"coalesce(turn div {block_turns}, {_LAST_BLOCK})").alias("block")
+    turns = rows.select("conv_id", block, "turn", *(whole_text(name).alias(name) for name in ("role", "text")))
+    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    size = F.octet_length("role") + F.octet_length("text") + _BYTES_PER_TURN
+    placed = turns.withColumn("start", F.sum(size).over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - size)
+
+    ordered = F.sort_array(F.collect_list(F.struct("start", "role", "text")))
+    return (
+        placed.groupBy("conv_id", "block", F.expr(f"start div {part_bytes}").alias("piece"))
+        .agg(F.transform(ordered, lambda turn: turn.dropFields("start")).alias("turns"))
+        .select("conv_id", F.struct("block", "piece").alias("part"), "turns")
+    )
 
 
 def field_paths(value: Any, path: str = "") -> Iterator[str]:
