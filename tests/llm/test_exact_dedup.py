@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag, rows, write_table
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import DOCUMENT_TYPES, LONG_TEXT, corpus
-from tripmart.llm import queries
+from tripmart.llm import exact_dedup, queries
 from tripmart.llm.exact_dedup import drop_copies, follow_documents, read_decisions
 
 
@@ -55,6 +55,16 @@ def test_texts_with_one_digest_are_told_apart_by_their_bytes(feed):
     assert feed.decisions() == Counter(expected)
 
 
+def test_hits_are_compared_when_their_files_are_too_many_to_list(feed, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_LISTED_FILES", 1)
+    for doc_id in (1, 2):
+        write_table(feed.source / f"{doc_id}.parquet", [(doc_id, "same")], DOCUMENT_TYPES)
+    feed.deliver("3", (3, "same"), (4, "other"), digest=lambda text: F.lit(b"one digest"))
+    assert feed.decisions() == Counter([(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True), (4, 4, 1, True)])
+    hits = feed.spark.read.parquet(str(feed.output / "ledger")).dropna(subset="hit_id")
+    assert dict(rows(hits, "doc_id", "hit_id")) == {2: 1, 3: 1, 4: 1}
+
+
 def test_a_hit_whose_original_is_gone_stops_the_stream(feed):
     feed.deliver("a", (1, "text"))
     (feed.source / "a.parquet").unlink()

@@ -20,6 +20,8 @@ from tripmart.sources.files import read_or_empty, write
 from tripmart.streaming.sinks import start
 from tripmart.workspace import new_folder
 
+MAX_LISTED_FILES = 20_000
+
 _DOCUMENTS = "doc_id long, text string"
 _LEDGER_TYPES = {
     "doc_id": "bigint",
@@ -152,7 +154,9 @@ def _verified(events: DataFrame, source: str, scratch: Scratch) -> DataFrame:
 
 
 def _fetch(locators: DataFrame, source: str) -> DataFrame:
-    """The texts at the locators. Only the files that they name are opened."""
-    files = [entry.file for entry in locators.select("file").distinct().collect()]
+    """The texts at the locators. Only the files that they name are opened, unless these are too many to list."""
+    files = [entry.file for entry in locators.select("file").distinct().take(MAX_LISTED_FILES + 1)]
     stored = _located(locators.sparkSession.read.schema(_DOCUMENTS).parquet(source)).drop("doc_id")
-    return stored.where(is_in("file", files)).join(lookup_side(locators), ["file", "row"], "left_semi")
+    if len(files) <= MAX_LISTED_FILES:
+        stored = stored.where(is_in("file", files))
+    return stored.join(lookup_side(locators), ["file", "row"], "left_semi")
