@@ -44,6 +44,16 @@ def test_only_the_chosen_year_folders_are_opened_and_they_give_the_source_year(s
     assert rows(trips, "file_month", "source_year") == [("2022-12", 2023)]
 
 
+def test_years_of_one_layout_share_a_scan_and_keep_their_source_year(spark, tmp_path):
+    year_folders = {"2022-01": "2022", "2022-12": "2023", "2024-01": "source_year=2024"}
+    for month, year_folder in year_folders.items():
+        write_table(tmp_path / f"{year_folder}/trips_{month}.parquet", [trip()], TRIP_TYPES)
+    landing = LandingFolder(spark, str(tmp_path))
+    assert [scan.months for scan in landing.scans(year_folders)] == [{"2022-01", "2022-12"}, {"2024-01"}]
+    found = dict(rows(landing.read_all(), "file_month", "source_year"))
+    assert found == {"2022-01": 2022, "2022-12": 2023, "2024-01": 2024}
+
+
 def test_missing_input_fails_clearly(spark, tmp_path):
     (tmp_path / "raw_trips.parquet").mkdir()
     (tmp_path / "raw_trips.parquet/_SUCCESS").touch()

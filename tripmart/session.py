@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # One run of all stages generates several hundred classes, and those evicted are compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without a stage's number in its class name, equal stages share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -119,14 +119,18 @@ class LandingFolder(Landing):
         return self.read(self._paths)
 
     def scans(self, months: Collection[str]) -> list[Scan]:
-        """One scan per year, form of name and layout, with each row's month and year taken from its path."""
+        """One scan per form of path and layout, with each row's month and year taken from its path.
+
+        Years share a scan, because every scan's generated code runs slowly until the JVM has compiled it.
+        """
         month_at = {path: month for month in months for path in self._paths[month]}
         files, held = defaultdict(list), defaultdict(set)
         for path, layouts in zip(month_at, for_each(self._spark, month_at, self._layouts)):
             year_folder, name = folders.encoded(self._spark, path).split("/")[-2:]
+            year_position = len(year_folder) - len("yyyy") + 1
             month_position = len(year_folder) + name.index(month_at[path]) + 2
             for file, layout in layouts.items():
-                kind = int(year_folder[-4:]), month_position, layout
+                kind = year_position, month_position, layout
                 files[kind].append(folders.as_pattern(file))
                 held[kind].add(month_at[path])
         return [Scan(self._scan(files[kind], *kind), frozenset(held[kind])) for kind in files]
@@ -143,12 +147,13 @@ class LandingFolder(Landing):
             self._layouts_at[path] = {file: folders.parquet_layout(self._spark, file) for file in files}
         return self._layouts_at[path]
 
-    def _scan(self, files: Sequence[str], year: int, month_position: int, layout: str) -> DataFrame:
+    def _scan(self, files: Sequence[str], year_position: int, month_position: int, layout: str) -> DataFrame:
         if layout not in self._schemas:
             self._schemas[layout] = self._spark.read.parquet(files[0]).schema
         scan = with_row_identity(self._spark.read.schema(self._schemas[layout]).parquet(*files), self._folder)
         month = F.substring("source_file", month_position, len("yyyy-MM"))
-        return scan.withColumns({"file_month": month, "source_year": F.lit(year)})
+        year = F.substring("source_file", year_position, len("yyyy")).cast("int")
+        return scan.withColumns({"file_month": month, "source_year": year})
 
     def _read_error(self, month: str, read_rows: bool) -> str | None:
         try:
