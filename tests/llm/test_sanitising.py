@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -55,7 +56,26 @@ def test_telling_words_are_generalised_or_removed_and_other_texts_are_left_alone
     spans = [("email", 31, 45), ("term", 4, 11), ("term", 12, 15)]
     assert found[0] == [spans, "Ask mar* [REMOVED] in the hall at [EMAIL]"]
     assert [found[3 + hour] for hour in range(40)] == [[[], text] for text in others]
-    assert found[43][1] == "Quorn wrote from [IP]"
+    assert found[43][1] == "[REMOVED] [REMOVED] [REMOVED] [IP]"
+
+
+@pytest.mark.parametrize("days", [[1], [1, 2], [1] * 2000], ids=["one text", "two texts", "copies"])
+def test_a_name_seen_only_beside_its_address_is_replaced(spark, days):
+    about = [f"Quorn wrote from 10.0.0.1 on day {day}" for day in days]
+    others = [f"We wrote a quote from home on day {day}" for day in range(500)]
+    expected = [f"quo* wrote from [IP] on day {day}" for day in days] + others
+    assert bag(sanitise(corpus(spark, enumerate(about + others))), "sanitised") == Counter(zip(expected))
+
+
+def test_every_name_of_a_long_list_is_replaced(spark):
+    names = ["".join(chr(ord("a") + int(digit)) for digit in f"{number:04}") for number in range(5000)]
+    listed = " ".join(f"{name} at {number}@example.com" for number, name in enumerate(names))
+    result = sanitise(corpus(spark, enumerate([listed, "at home", "at work"])))
+    assert (" ".join(["[REMOVED] at [EMAIL]"] * 5000),) in bag(result, "sanitised")
+
+
+def test_an_entity_in_every_text_has_no_telling_words(spark):
+    assert rows(sanitise(corpus(spark, [(1, "Ask at pm@example.com")])), "sanitised") == [("Ask at [EMAIL]",)]
 
 
 def test_terms_are_those_over_the_threshold_by_plain_counting(spark):
@@ -70,8 +90,9 @@ def test_terms_are_those_over_the_threshold_by_plain_counting(spark):
 
     def is_telling(word, entity):
         both = [text for text in texts if {word, entity} <= set(text.split())]
-        given_away = math.log(len(texts) * len(both) / (holders[word] * holders[entity]))
-        return len(set(both)) >= 3 and given_away >= 0.9 * math.log(len(texts) / holders[entity])
+        smoothed = holders[word] + 1 - len(both) / holders[entity]
+        given_away = math.log(len(texts) * len(both) / (smoothed * holders[entity]))
+        return given_away >= 0.9 * math.log(len(texts) / holders[entity])
 
     expected = [[w for w in text.split()[:-1] if "." in text and is_telling(w, text.split()[-1])] for text in texts]
     found = sorted(rows(sanitise(corpus(spark, enumerate(texts))), "doc_id", "text", "spans"))
@@ -91,8 +112,8 @@ def test_odd_rows(spark):
         ("", ""),
         ("10.0.0.1", "[IP]"),
         ("1 + 1", "1 + 1"),
-        *[("call +4111 1111 1111 1111@x.org now", "call +[CARD] now")] * 2,
-        (f"{LONG_TEXT} +1 (202) 555-0100", f"{LONG_TEXT} [PHONE]"),
+        *[("call +4111 1111 1111 1111@x.org now", "[REMOVED] +[CARD] [REMOVED]")] * 2,
+        (f"{LONG_TEXT} +1 (202) 555-0100", re.sub("[a-z]+", "[REMOVED]", LONG_TEXT) + " [PHONE]"),
     ]
     docs = corpus(spark, [(None, text) for text, _ in texts_and_results]).withColumnRenamed("lang", "Spans")
     result = sanitise(docs)

@@ -4,11 +4,14 @@ Masking an address does not protect its owner if the text still holds a name tha
 N documents, of which n(x) mention x, an entity e carries IC(e) = log(N / n(e)) of information, and a term t gives
 away PMI(e, t) = log(N n(e, t) / (n(e) n(t))) of it. A term that gives away too much is generalised to its first
 letters, or removed if even those do.
+
+A rare term may meet a common entity by luck, so the PMI is smoothed: n(t) gains the share of e's documents that lack t,
+which is less than one document. That weighs only on thin evidence, and not at all on a term that always comes with e.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,14 +34,14 @@ _MENTIONS = pa.schema(
 )
 
 
-def sanitise(docs: DataFrame, disclosure: float = 0.9, min_texts: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """Add ``spans`` (kind, start, end) and ``sanitised``, the text with all spans replaced.
 
     The protected entities are those of ``find_entities``, and each is generalised to its kind, as in ``[EMAIL]``.
     In a text that mentions one, each word that gives away at least the share ``disclosure`` of its information follows
-    as a span of kind ``term``. The counts cover all documents, but a word must occur with the entity in ``min_texts``
-    different texts, and in so many that chance would do it for less than one word in N. So neither luck beside a
-    very common entity nor copies of one page make a word telling.
+    as a span of kind ``term``. Every entity is scored, even one in a single text, against the counts of all documents,
+    copies included. Counts cannot tell a name from another word that occurs only beside the entity, so both go. An
+    entity that is in every document carries no information and has no telling words.
 
     A text without entities is left as it is and is never shuffled; a null one becomes empty. A word exactly on the
     threshold is replaced. Overlapping spans are replaced as one, under the kind of the first. Ids play no part, so
@@ -47,10 +50,11 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_texts: int = 3) -> Da
     others = [quoted(name) for name in docs.columns if name.lower() not in ("spans", "sanitised")]
     rows, text = docs.select(F.struct(*others).alias("row")), whole_text("row.text")
     texts, suspect = rows.select(text.alias("text")), may_hold_entities(text)
+    is_telling = _telling_rule(texts.count(), disclosure)
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.save(_mentions(rows.where(suspect).select(text.alias("text"))))
-        meetings = _meetings(mentions, min_texts, scratch)
-        telling = scratch.save(_telling_terms(texts, meetings, disclosure, min_texts, scratch))
+        meetings = _meetings(mentions, scratch.save(_term_counts(texts)), is_telling, scratch)
+        telling = scratch.save(_telling_terms(meetings, is_telling))
         by_text = meetings.join(telling, ["entity", "term"], "left_semi").groupBy("digest")
         hidden = keep(by_text.agg(F.collect_set("term").alias("terms")), "telling-terms")
 
@@ -79,7 +83,7 @@ def _terms(text: str) -> set[str]:
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """A row for each different text with entities: digest, copies, entities and terms."""
+    """A row for each different text with entities: digest, copies, entities, terms and a short text_id."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +96,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, _MENTIONS)
 
     different = texts.groupBy("text").agg(F.count("*").alias("copies")).select(_digest("text").alias("digest"), "*")
-    return different.mapInArrow(read, "digest binary, copies long, entities array<string>, terms array<string>")
+    mentions = different.mapInArrow(read, "digest binary, copies long, entities array<string>, terms array<string>")
+    return mentions.withColumn("text_id", F.monotonically_increasing_id())
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
@@ -112,30 +117,45 @@ def _term_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
-def _meetings(mentions: DataFrame, min_texts: int, scratch: Scratch) -> DataFrame:
-    """A row per text, entity and term in it. Entities in too few texts can have no telling term and are left out."""
-    mentioned = mentions.select("digest", "copies", F.explode("entities").alias("entity"))
-    counted = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
-    recurring = scratch.save(counted.where(F.col("texts") >= min_texts).drop("texts"))
-    contexts = scratch.save(mentioned.join(recurring, "entity").join(mentions.select("digest", "terms"), "digest"))
-    return contexts.withColumn("term", F.explode("terms")).drop("terms")
+def _telling_rule(documents: int, disclosure: float) -> Callable[[Column], Column]:
+    """Whether a term is over the threshold, from ``with_entity``, ``with_term`` and the documents that hold both."""
+
+    def is_telling(with_both: Column) -> Column:
+        rarity = F.lit(documents) / F.col("with_entity")
+        smoothed = F.col("with_term") + (1 - with_both / F.col("with_entity"))
+        given_away = F.log(rarity * (with_both / smoothed))
+        return (given_away >= disclosure * F.log(rarity)) & (given_away > 0)
+
+    return is_telling
+
+
+def _counted_entities(mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """A row per text and entity in it, with the entity's number of documents.
+
+    The entities that only one text holds have the same counts for every term and share a row, so a long list of names
+    and addresses does not pair each name with each address.
+    """
+    mentioned = mentions.select("text_id", "digest", "copies", F.explode("entities").alias("entity"))
+    counted = scratch.save(mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
+    shared_name = F.expr("if(with_entity = copies, concat('text:', text_id), entity)")
+    return mentioned.join(counted, "entity").withColumn("entity", shared_name).distinct()
 
 
-def _telling_terms(
-    texts: DataFrame, meetings: DataFrame, disclosure: float, min_texts: int, scratch: Scratch
+def _meetings(
+    mentions: DataFrame, term_counts: DataFrame, is_telling: Callable[[Column], Column], scratch: Scratch
 ) -> DataFrame:
+    """A row per text, entity and term in it, unless the two stay under the threshold even if they always meet."""
+    entities = scratch.save(_counted_entities(mentions, scratch))
+    contexts = entities.select("text_id", "with_entity").distinct().join(mentions.select("text_id", "terms"), "text_id")
+    terms = scratch.save(contexts).select("text_id", "with_entity", F.explode("terms").alias("term"))
+    within_reach = terms.join(term_counts, "term").where(is_telling(F.least("with_entity", "with_term")))
+    return scratch.save(within_reach.join(entities, ["text_id", "with_entity"]))
+
+
+def _telling_terms(meetings: DataFrame, is_telling: Callable[[Column], Column]) -> DataFrame:
     """The (entity, term) pairs over the threshold."""
-    together = (
-        meetings.groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
-    )
-    documents = F.lit(texts.count())
-    rarity = documents / F.col("with_entity")
-    given_away = F.log(rarity * (F.col("with_both") / F.col("with_term")))
-    is_telling = (given_away >= disclosure * F.log(rarity)) & (given_away * F.col("texts") > F.log(documents))
-    scored = scratch.save(together).join(scratch.save(_term_counts(texts)), "term")
-    return scored.where(is_telling).select("entity", "term")
+    together = meetings.groupBy("entity", "with_entity", "term", "with_term").agg(F.sum("copies").alias("with_both"))
+    return together.where(is_telling(F.col("with_both"))).select("entity", "term")
 
 
 def _rewritten(text: Column, telling_terms: Column) -> Column:
