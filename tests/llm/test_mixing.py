@@ -12,6 +12,7 @@ from tripmart.llm.domains import membership, train_domain_model
 from tripmart.llm.mixing import Mixture, fit_rates, mix_documents, plan_mixture
 
 LABEL_TYPES = {"doc_id": "bigint", "domain": "string"}
+THINNING = Mixture({"a": 0.92, "b": 0.06, "c": 0.02}, max_rate=1, may_fall_short=("b", "c"))
 
 
 def fitted(spark, sizes, posteriors, mixture):
@@ -34,12 +35,35 @@ def test_a_target_out_of_reach_gets_the_nearest_mix(spark):
         fitted(spark, np.array([1, 1]), np.eye(2), Mixture({"c": 1}))
 
 
-@pytest.mark.parametrize(("may_fall_short", "rates"), [((), [0.1, 1]), (("b",), [0.55, 1])])
+@pytest.mark.parametrize(("may_fall_short", "rates"), [((), [0.1, 1]), (("b",), [1, 1])])
 def test_a_scarce_domain_limits_the_mix_unless_it_may_fall_short(spark, may_fall_short, rates):
     mixture = Mixture({"a": 1, "b": 1}, max_rate=1, may_fall_short=may_fall_short)
     assert fitted(spark, np.array([1000, 100]), np.eye(2), mixture) == pytest.approx(rates, abs=0.01)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "mixture", "tokens"),
+    [
+        ([850_000, 149_900, 100], THINNING, [850_000, 850_000 * 6 / 92, 100]),
+        ([990_000, 9_900, 100], THINNING, [990_000, 9_900, 100]),
+        ([850_000, 149_900, 100], THINNING._replace(total_tokens=490_100), [460_000, 30_000, 100]),
+        ([850_000, 149_900, 100], THINNING._replace(total_tokens=900_000, may_fall_short=()), [828_000, 54_000, 100]),
+    ],
+)
+def test_a_tiny_domain_keeps_no_other_from_its_target(spark, sizes, mixture, tokens):
+    assert fitted(spark, np.array(sizes), np.eye(3), mixture) * sizes == pytest.approx(tokens, rel=0.001)
+
+
+def test_a_fit_that_cannot_meet_its_targets_ends_where_a_step_moves_nothing(spark):
+    random = np.random.default_rng(4)
+    sizes, posteriors = random.integers(1, 500, 300), random.dirichlet([0.17, 0.03], 300) * 0.9999
+    posteriors = np.column_stack([posteriors, np.full(300, 0.0001)])
+    supply = sizes @ posteriors
+    rates = fitted(spark, sizes, posteriors, THINNING)
+    missing = [supply[0], supply[0] * 6 / 92, supply[2]] - (rates * sizes) @ posteriors
+    assert np.clip(rates + posteriors @ (missing / supply), 0, 1) == pytest.approx(rates, abs=1e-4)
+
+
 def test_odd_rows(spark):
     texts = [(1, "sun sea"), (2, "tax law court"), (3, None), (4, " "), (5, LONG_TEXT), *[(None, "sun sea")] * 2]
     docs = corpus(spark, texts)

@@ -24,15 +24,19 @@ from tripmart.llm.scratch import Scratch, keep
 # the same pass; they help when many rates sit at a bound.
 _STEP_LENGTHS = (1, 2, 4, 8, 16, 32)
 _MOMENTA = (0, 0.5, 1)
-_LEAST_GAIN = 0.02
+# So are steps scaled by the loss's damped curvature, which help when only a few rates are still free to move.
+_DAMPINGS = (1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
+# The rates stand still when those of each domain's tokens change by no more than this on average.
+_STILL = 1e-6
 
 
 class Mixture(NamedTuple):
     """The wanted mix. Weights are relative, and a domain that has none is unwanted.
 
     Without ``total_tokens``, the mix is as large as the corpus, or as large as its scarcest domain allows; the domains
-    that ``may_fall_short`` do not limit it. The fit ends when every domain is within ``tolerance`` of that total from
-    its target, or no step comes notably closer.
+    that ``may_fall_short`` do not limit it, and the share that they cannot fill goes to the others by weight. The fit
+    ends when every domain is within the share ``tolerance`` of its own target, or the projected step no longer moves
+    the rates. It takes as many steps as that needs, unless ``max_steps`` is given.
     """
 
     weights: Mapping[str, float]
@@ -40,7 +44,7 @@ class Mixture(NamedTuple):
     max_rate: float = 4.0
     may_fall_short: tuple[str, ...] = ()
     tolerance: float = 1e-3
-    max_steps: int = 50
+    max_steps: int | None = None
     seed: int = 42
 
 
@@ -101,28 +105,49 @@ def fit_rates(members: DataFrame, domains: list[str], mixture: Mixture) -> Rates
     weights = weights / weights.sum() if len(domains) > 1 else np.ones(1)
     sums = [F.sum(F.col("n_tokens") * F.col("posterior")[domain]) for domain in range(len(domains))]
     supply = np.array([max(tokens or 0.0, 1e-9) for tokens in members.agg(*sums).first()])
-    total = mixture.total_tokens
-    if total is None:
-        limiting = (weights > 0) & [domain not in mixture.may_fall_short for domain in domains]
-        total = np.min(mixture.max_rate * supply[limiting] / weights[limiting], initial=supply.sum())
-
-    start = min(total / supply.sum(), float(mixture.max_rate))
-    rates = Rates(start, mixture.max_rate, (), start * supply, total * weights)
-    for _ in range(mixture.max_steps):
-        missing = rates.targets - rates.expected
-        if np.abs(missing).max() <= mixture.tolerance * total:
+    targets = _targets(supply, weights, np.array([domain in mixture.may_fall_short for domain in domains]), mixture)
+
+    start = min(targets.sum() / supply.sum(), float(mixture.max_rate))
+    rates = Rates(start, mixture.max_rate, (), start * supply, targets)
+    curvature = np.zeros((len(domains), len(domains)))
+    while mixture.max_steps is None or len(rates.steps) < mixture.max_steps:
+        missing = targets - rates.expected
+        if (np.abs(missing) <= mixture.tolerance * targets).all():
             break
         last = rates.steps[-1] if rates.steps else 0
-        trials = np.array([length * missing / supply + share * last for share in _MOMENTA for length in _STEP_LENGTHS])
-        outcomes = _expected_tokens(members, rates, trials)
-        losses = ((outcomes - rates.targets) ** 2 / supply).sum(axis=1)
+        plain = [length * missing / supply + share * last for share in _MOMENTA for length in _STEP_LENGTHS]
+        scaled = [np.linalg.solve(curvature + damping * np.diag(supply), missing) for damping in _DAMPINGS]
+        trials = np.array(plain + scaled)
+        outcomes, moved, curvatures = _try_steps(members, rates, trials)
+        losses = ((outcomes - targets) ** 2 / supply).sum(axis=1)
         best = losses.argmin()
-        if losses[best] > (1 - _LEAST_GAIN) * (missing**2 / supply).sum():
+        descends = losses[best] < (missing**2 / supply).sum()
+        if descends:
+            rates = rates._replace(steps=(*rates.steps, trials[best]), expected=outcomes[best])
+        if not descends or (moved[best] <= _STILL * supply).all():
             break
-        rates = rates._replace(steps=(*rates.steps, trials[best]), expected=outcomes[best])
+        curvature = curvatures[best]
     return rates
 
 
+def _targets(supply: np.ndarray, weights: np.ndarray, may_fall_short: np.ndarray, mixture: Mixture) -> np.ndarray:
+    """The tokens wanted of each domain. One that falls short gives all it can, and the others share the rest."""
+    most = mixture.max_rate * supply
+    total, largest_scale = mixture.total_tokens, np.inf
+    if total is None:
+        limiting = (weights > 0) & ~may_fall_short
+        total, largest_scale = supply.sum(), np.min(most[limiting] / weights[limiting], initial=np.inf)
+
+    short = np.zeros(len(weights), bool)
+    while weights[~short].any():
+        scale = min((total - most[short].sum()) / weights[~short].sum(), largest_scale)
+        lacking = may_fall_short & ~short & (scale * weights > most)
+        if not lacking.any():
+            return np.where(short, most, scale * weights)
+        short |= lacking
+    return most * short
+
+
 def _draw(seed: int) -> Column:
     return uniform_draw(seed, F.col("doc_id").cast("long"), whole_text())
 
@@ -136,17 +161,23 @@ def _as_matrix(posteriors: pa.Array) -> np.ndarray:
     return posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
 
 
-def _expected_tokens(members: DataFrame, rates: Rates, trials: np.ndarray) -> np.ndarray:
-    """The expected tokens of each domain after each trial step, from one pass."""
+def _try_steps(members: DataFrame, rates: Rates, trials: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From one pass, for each trial step: each domain's expected tokens, its tokens moved, and the loss's curvature."""
+    shape = (*trials.shape, 2 + trials.shape[1])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros_like(trials)
+        totals = np.zeros(shape)
         for batch in batches:
             sizes, posteriors = batch["n_tokens"].to_numpy(), _as_matrix(batch["posterior"])
-            tried = np.clip(rates.of(sizes, posteriors) + trials @ posteriors.T, 0, rates.max_rate)
-            totals += (tried * sizes) @ posteriors
-        yield pa.record_batch({"tokens": [totals.ravel()]})
-
-    partial = members.select("n_tokens", "posterior").mapInArrow(add_up, "tokens array<double>")
-    sums = ", ".join(f"nvl(sum(tokens[{cell}]), 0)" for cell in range(trials.size))
-    return np.reshape(partial.selectExpr(f"array({sums})").first()[0], trials.shape)
+            current, tokens = rates.of(sizes, posteriors), posteriors.T * sizes
+            for total, trial in zip(totals, trials):
+                tried = np.clip(current + posteriors @ trial, 0, rates.max_rate)
+                free = (tried > 0) & (tried < rates.max_rate)
+                total += tokens @ np.column_stack([tried, np.abs(tried - current), posteriors * free[:, None]])
+        yield pa.record_batch({"cell": np.arange(totals.size), "tokens": totals.ravel()})
+
+    partial = members.select("n_tokens", "posterior").mapInArrow(add_up, "cell long, tokens double")
+    sums = np.zeros(shape)
+    for cell, tokens in partial.groupBy("cell").sum("tokens").collect():
+        sums.flat[cell] = tokens
+    return sums[..., 0], sums[..., 1], sums[..., 2:]
