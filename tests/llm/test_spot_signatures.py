@@ -16,9 +16,10 @@ WORDS = [*(f"w{number}" for number in range(12)), "the", "The", "of", "und,", "l
 def plain_signatures(text, spots=Spots()) -> set:
     words = regex.split(r"[^\p{L}\p{M}\p{N}]+", (text or "").lower())
     content = [place for place, word in enumerate(words) if word and word not in ANCHORS]
+    unanchored = all(after == place + 1 for place, after in zip(content, content[1:]))
     found = set()
     for index, place in enumerate(content):
-        if index == 0 or content[index - 1] != place - 1:
+        if unanchored or index == 0 or content[index - 1] != place - 1:
             chain = content[index + spots.distance - 1 : index + spots.distance * spots.chain_length : spots.distance]
             found.add((words[place - 1] if place else None, *(words[link] for link in chain)))
     return found or ({text} if text else set())
@@ -48,6 +49,14 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(rows(result)) == [(doc, len(sets[doc]), labels[doc]) for doc in sets]
 
 
+def test_texts_without_anchors_are_told_apart_beyond_their_opening(spark):
+    items = [f"item{number}" for number in range(60)]
+    lists = [items, [*items[:-1], "changed"], items[:2] + [f"other{number}" for number in range(58)]]
+    texts = [", ".join(words) for words in lists] + ["The price list: pears, plums", "The price list: nails, bolts"]
+    result = match_fingerprints(corpus(spark, enumerate(texts)))
+    assert sorted(rows(result)) == [(0, 60, 0), (1, 60, 0), (2, 60, 2), (3, 4, 3), (4, 4, 4)]
+
+
 def test_odd_rows(spark):
     four_chains = "the b c the d e the f g the h i"
     texts_and_results = [

@@ -41,14 +41,21 @@ def signatures(text: Column, spots: Spots = Spots()) -> Column:
     Words are lower-cased runs of letters and digits. Of several common words in a row, the last is the anchor. The
     start of the text anchors a chain too, and the end cuts chains short. A text without content words has one
     signature of its whole self, and an empty one has none.
+
+    Where no anchor stands between the content words, as in lists, tables and other languages, each of them starts a
+    chain with the word before it as the anchor, so the fingerprint covers the whole text and not just its opening.
     """
     steps = [spots.distance * link - 1 for link in range(1, spots.chain_length + 1)]
 
     def chains(words: Column, content: Column) -> Column:
+        unanchored = F.get(content, F.size(content) - 1) - F.get(content, 0) < F.size(content)
+
         def signature(place: Column, index: Column) -> Column:
             chain = [F.get(words, F.get(content, index + step)) for step in steps]
             follows_anchor = ~F.get(content, index - 1).eqNullSafe(place - 1)
-            return F.when(follows_anchor, F.xxhash64(F.get(words, place - 1), *chain))
+            parts = [F.get(words, place - 1), *chain]
+            # The hash skips nulls; the blank keeps a text's last words from counting as its first.
+            return F.when(follows_anchor, F.xxhash64(*parts)).when(unanchored, F.xxhash64(F.lit(" "), *parts))
 
         found = F.sort_array(F.array_distinct(F.array_compact(F.transform(content, signature))))
         return F.when(F.size(content) > 0, found).otherwise(F.array(F.xxhash64(text)))
