@@ -10,6 +10,7 @@ from tripmart import workspace
 from tripmart.cli import named_queries
 from tripmart.plans.exploration import explore
 from tripmart.session import using
+from tripmart.sources.landing import write_monthly_files
 
 QUERIES = named_queries()
 
@@ -111,3 +112,15 @@ def test_zones_from_a_csv_file_are_broadcast_from_the_start(spark, tmp_path, nam
 def test_trips_enter_a_plain_hash_aggregate_that_cannot_fall_back_to_sorting(spark, data_dir, name):
     plan = QUERIES[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"\w+Aggregate", plan)[-2:] == ["HashAggregate"] * 2
+
+
+@pytest.mark.parametrize(("session_limit", "most_rows"), [("1g", 4), ("8m", 2)])
+def test_a_task_that_sorts_trips_into_folders_scans_little(spark, tmp_path, session_limit, most_rows):
+    # Spark counts each of these files as 4 MB.
+    for number in range(12):
+        write_table(tmp_path / "trips" / f"{number}.parquet", [trip()])
+    with using(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": session_limit}):
+        write_monthly_files(spark.read.parquet(str(tmp_path / "trips")), str(tmp_path / "raw"))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == session_limit
+    sizes = values(spark.read.parquet(str(tmp_path / "raw")).groupBy("_metadata.file_path").count(), "count")
+    assert (sum(sizes), max(sizes)) == (12, most_rows)
