@@ -8,6 +8,7 @@ import pytest
 from tests.builders import frame, metered, trip, values, write_table, zones
 from tripmart import workspace
 from tripmart.cli import named_queries
+from tripmart.operators import audits
 from tripmart.plans.exploration import explore
 from tripmart.session import using
 from tripmart.sources.landing import write_monthly_files
@@ -124,3 +125,13 @@ def test_a_task_that_sorts_trips_into_folders_scans_little(spark, tmp_path, sess
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == session_limit
     sizes = values(spark.read.parquet(str(tmp_path / "raw")).groupBy("_metadata.file_path").count(), "count")
     assert (sum(sizes), max(sizes)) == (12, most_rows)
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_only_trips_whose_hash_repeats_are_compared_whole(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(audits, "row_hash", lambda columns: "vendorid")
+    trips = frame(spark, [trip(fare_amount=float(fare)) for fare in [*range(50), 7, 7]])
+    repeated = audits.repeated_trips(trips)
+    assert "LeftSemi" in executed_plan(repeated)
+    assert [(group.fare_amount, group.copies) for group in repeated.collect()] == [(7, 3)]
