@@ -16,7 +16,8 @@ from tripmart.errors import IntegrityError
 from tripmart.operators.audits import star_schema_integrity
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import assign_trip_ids, build_facts
-from tripmart.plans import fact_table
+from tripmart.operators.tip_model import ForestSettings
+from tripmart.plans import cleaning, fact_table
 from tripmart.plans.fact_table import FactTable, picked_up_between
 from tripmart.plans.stages import Stages
 from tripmart.plans.warehouse import StarSchema, Warehouse
@@ -194,3 +195,25 @@ def test_a_monthly_update_gives_the_reports_of_a_full_rebuild(spark, awkward_dir
     for moment, folder in (("before", awkward_dir), ("after", merged)):
         totals = result.selectExpr("report", f"rows_{moment} AS row_count", f"total_{moment} AS control_total")
         assert_same_table(totals, run_sql(expected_sql("run_warehouse_reports"), folder))
+
+
+@pytest.fixture
+def parsed_rows(monkeypatch):
+    """A function that tells how many rows have been parsed from exports of clean trips."""
+    meters, read_csv = [], cleaning.read_csv
+
+    def read_metered(*arguments):
+        export, meter = metered(read_csv(*arguments))
+        meters.append(meter)
+        return export
+
+    monkeypatch.setattr(cleaning, "read_csv", read_metered)
+    return lambda: sum(meter.value for meter in meters)
+
+
+def test_training_and_loading_share_one_parse_of_the_export(spark, tmp_path, parsed_rows):
+    write_table(tmp_path / "raw_trips.parquet", [trip()] * 30)
+    (tmp_path / "zone_lookup.csv").write_text("id,borough,zone,service_zone\n1,East,A,Core\n2,East,B,Core\n")
+    stages = Stages(spark, str(tmp_path), str(tmp_path / "out"), forest=ForestSettings(trees=1, max_depth=1))
+    stages.run(["clean", "train", "load"])
+    assert parsed_rows() == stages.warehouse.current().facts().count() == 30
