@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag, files_in, frame, metered, rows, trip, write_table, zones
 from tests.comparison import assert_same_table, run_sql
 from tripmart.errors import IntegrityError
+from tripmart.operators import numbering
 from tripmart.operators.audits import star_schema_integrity
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import assign_trip_ids, build_facts
@@ -217,3 +218,26 @@ def test_training_and_loading_share_one_parse_of_the_export(spark, tmp_path, par
     stages = Stages(spark, str(tmp_path), str(tmp_path / "out"), forest=ForestSettings(trees=1, max_depth=1))
     stages.run(["clean", "train", "load"])
     assert parsed_rows() == stages.warehouse.current().facts().count() == 30
+
+
+@pytest.fixture
+def large_file(spark, monkeypatch):
+    """Makes a file of five times the trips that all cores may sort at once, and checks that no task got too many."""
+    sorted_rows, store = [], numbering.store
+
+    def store_measured(*arguments):
+        staged = store(*arguments)
+        sorted_rows.extend(size for _, size in rows(staged.groupBy("_metadata.file_path").count()))
+        return staged
+
+    monkeypatch.setattr(numbering, "_ROWS_PER_RANGE", 20)
+    monkeypatch.setattr(numbering, "store", store_measured)
+    size = 100 * spark.sparkContext.defaultParallelism
+    yield lambda pickup: frame(spark, [trip(pickup, 600 + number / 10) for number in range(size)])
+    assert 0 < max(sorted_rows) < 40
+
+
+def test_a_large_rebuild_is_sorted_in_small_ranges(spark, tmp_path, large_file):
+    table, trips = FactTable(spark, str(tmp_path)), large_file(JANUARY)
+    table.rebuild(trips)
+    assert rows(table.read(), "count(DISTINCT trip_id)", "max(trip_id)") == [(trips.count(),) * 2]
