@@ -241,3 +241,9 @@ def test_a_large_rebuild_is_sorted_in_small_ranges(spark, tmp_path, large_file):
     table, trips = FactTable(spark, str(tmp_path)), large_file(JANUARY)
     table.rebuild(trips)
     assert rows(table.read(), "count(DISTINCT trip_id)", "max(trip_id)") == [(trips.count(),) * 2]
+
+
+def test_a_large_reissued_file_is_sorted_in_small_ranges(table, large_file):
+    trips = large_file(JANUARY)
+    assert table.replace_files(trips) == ["2023-01"]
+    assert table.read().where("file_month = '2023-01'").count() == trips.count()
