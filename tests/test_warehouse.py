@@ -24,6 +24,7 @@ from tripmart.plans.stages import Stages
 from tripmart.plans.warehouse import StarSchema, Warehouse
 from tripmart.queries.reports import run_monthly_update
 from tripmart.queries.sql import expected_sql
+from tripmart.queries.warehouse import load_star_schema
 from tripmart.schemas import FACT_TABLE_TYPES
 from tripmart.sources.catalogues import read_dimensions
 
@@ -247,3 +248,11 @@ def test_a_large_reissued_file_is_sorted_in_small_ranges(table, large_file):
     trips = large_file(JANUARY)
     assert table.replace_files(trips) == ["2023-01"]
     assert table.read().where("file_month = '2023-01'").count() == trips.count()
+
+
+def test_a_large_export_is_parsed_once_and_sorted_in_small_ranges(spark, tmp_path, large_file, parsed_rows):
+    trips = large_file(JANUARY)
+    trips.write.parquet(str(tmp_path / "raw_trips.parquet"))
+    (tmp_path / "zone_lookup.csv").write_text("id,borough,zone,service_zone\n1,East,A,Core\n2,East,B,Core\n")
+    facts = load_star_schema(spark, str(tmp_path)).where("table_name = 'fact_trips'").first()
+    assert facts.distinct_keys == parsed_rows() == trips.count()
