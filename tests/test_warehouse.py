@@ -256,3 +256,10 @@ def test_a_large_export_is_parsed_once_and_sorted_in_small_ranges(spark, tmp_pat
     (tmp_path / "zone_lookup.csv").write_text("id,borough,zone,service_zone\n1,East,A,Core\n2,East,B,Core\n")
     facts = load_star_schema(spark, str(tmp_path)).where("table_name = 'fact_trips'").first()
     assert facts.distinct_keys == parsed_rows() == trips.count()
+
+
+def test_a_large_offer_is_checked_whole_and_sorted_in_small_ranges(spark, tmp_path, large_file):
+    checked, clean = [], clean_trips(large_file(MARCH))
+    table = FactTable(spark, str(tmp_path), admit=lambda offered: checked.append(offered.count()))
+    table.offer(clean, ["2023-03"])
+    assert checked == [table.read().count()] == [clean.count()]
