@@ -263,3 +263,9 @@ def test_a_large_offer_is_checked_whole_and_sorted_in_small_ranges(spark, tmp_pa
     table = FactTable(spark, str(tmp_path), admit=lambda offered: checked.append(offered.count()))
     table.offer(clean, ["2023-03"])
     assert checked == [table.read().count()] == [clean.count()]
+
+
+def test_a_large_new_file_is_sorted_in_small_ranges(table, large_file):
+    before, trips = table.read().count(), large_file(APRIL)
+    assert table.append_new_files(trips) == ["2023-04"]
+    assert rows(table.read(), "count(DISTINCT trip_id)", "max(trip_id)") == [(before + trips.count(),) * 2]
